@@ -68,3 +68,37 @@ def plan_size_bytes(df: DataFrame) -> int | None:
         return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
     except Exception:
         return None
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Pandas UDFs pickle references to functions of this package; executors need the
+    package itself. It is zipped below the checkpoint root and added with ``addPyFile``.
+    """
+    import importlib.util
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    if importlib.util.find_spec("strata") is not None and sc.master.startswith("local") \
+            and os.environ.get("PYTHONPATH", "").find(os.path.dirname(os.path.dirname(__file__))) >= 0:
+        _SHIPPED.add(app)
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = scratch_path(spark, "strata-package")
+    os.makedirs(target, exist_ok=True)
+    archive = os.path.join(target, "strata.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith((".py", ".sql", ".json")):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
