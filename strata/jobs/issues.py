@@ -189,3 +189,10 @@ def seed_issues(spark: SparkSession, folder: str) -> DataFrame:
         F.when(done, n2).otherwise(0).cast("int").alias("planned_done"),
         F.coalesce("moved_in_progress", zero).cast("int").alias("moved_in_progress"),
         F.coalesce("moved_done", zero).cast("int").alias("moved_done"))
+
+
+def issue_descriptions(spark: SparkSession, folder: str) -> DataFrame:
+    """The rich-text description document of every generated issue, as JSON."""
+    generated = I.issue_generate(_requests(spark, folder))
+    return generated.select("issue_key", F.to_json(I.rich_text(F.col("paragraph"), F.col("criteria")))
+                            .alias("description"))
