@@ -1,6 +1,9 @@
 """Reference SQL per job name, for comparing each Spark job with DuckDB."""
 
 from . import markets_sql as M
+from . import issues_sql as I
+from . import telemetry_sql as T
+from . import text_sql as X
 
 ORACLES = {
     "wide_to_long": M.HOME_PANEL_LONG_SQL,
@@ -28,4 +31,37 @@ ORACLES = {
     "market_history_backtest": M.HISTORY_BACKTEST_SQL,
     "state_market_summary": M.STATE_SUMMARY_SQL,
     "panel_coverage": M.PANEL_COVERAGE_SQL,
+    "telemetry_ingest": T.CLEAN_TRACE_SQL,
+    "central_gradient": T.GRADIENT_SQL,
+    "table_profile": T.TABLE_PROFILE_SQL,
+    "geo_centroid": T.CENTROID_SQL,
+    "heat_grid": T.HEAT_GRID_SQL,
+    "trajectory_path": T.TRAJECTORY_SQL,
+    "series_head_tail": T.HEAD_TAIL_SQL,
+    "standard_scale": T.STANDARD_SCALE_SQL,
+    "goal_progress": T.GOAL_PROGRESS_SQL,
+    "cumulative_sum": T.ODOMETER_SQL,
+    "trip_summary": T.TRIP_SUMMARY_SQL,
+    "vehicle_daily_activity": T.DAILY_ACTIVITY_SQL,
+    "late_arrival_report": T.LATE_ARRIVALS_SQL,
+    "issue_pages_flatten": I.FLATTEN_SQL,
+    "issue_union": I.FLATTEN_SQL,
+    "project_summary": I.PROJECT_SUMMARY_SQL,
+    "project_status_counts": I.PROJECT_STATUS_COUNTS_SQL,
+    "project_resolve": I.PROJECT_RESOLVE_SQL,
+    "transition_resolve": I.TRANSITION_RESOLVE_SQL,
+    "quota_assign": I.QUOTA_SQL,
+    "status_apply": I.STATUS_APPLY_SQL,
+    "status_randomize_run": I.STATUS_RUN_SQL,
+    "status_summary": I.STATUS_SUMMARY_SQL,
+    "link_fan_out": I.FAN_OUT_SQL,
+    "link_fan_in": I.FAN_IN_SQL,
+    "text_corpus_scan": X.SCAN_SQL,
+    "text_normalize": X.NORMALIZE_SQL,
+    "char_vocab": X.VOCAB_SQL,
+    "char_encode": X.ENCODE_SQL,
+    "char_decode": X.DECODE_SQL,
+    "token_split": X.SPLIT_SQL,
+    "corpus_char_prep": X.PREP_SQL,
+    "dataset_split_scan": X.DATASET_FIRST_SQL,
 }

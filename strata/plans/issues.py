@@ -165,9 +165,10 @@ def quota_assign(issues: DataFrame, p1: Column, p2: Column, seed: Column,
 
 
 def _route(resolved: DataFrame, alias: str) -> DataFrame:
-    return resolved.select(F.lower("current_status").alias(f"{alias}_from"),
-                           F.lower("target_status").alias(f"{alias}_target"),
-                           F.col("to_status").alias(f"{alias}_to"))
+    """One destination per case-folded (current, target) pair."""
+    return (resolved.groupBy(F.lower("current_status").alias(f"{alias}_from"),
+                             F.lower("target_status").alias(f"{alias}_target"))
+            .agg(F.min("to_status").alias(f"{alias}_to")))
 
 
 def status_apply(issues: DataFrame, resolved: DataFrame, status_col: str = "status") -> DataFrame:
