@@ -178,7 +178,7 @@ def ranked_snapshot(snapshot: DataFrame, group_cols: Sequence[str] = ()) -> Data
     keys = list(group_cols) + [KEY]
     snapshot = materialize(snapshot, "market_snapshot")
     ranks = pct_rank(snapshot, RANKED_METRICS, [KEY], group_cols=group_cols)
-    return snapshot.join(ranks, keys)
+    return snapshot.join(ranks, keys, "left")
 
 
 def score_snapshot(snapshot: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
@@ -274,7 +274,7 @@ def panel_coverage(panel: DataFrame, source: str, pattern: str = MONTH_PATTERN)
     types = dict((f.name, f.dataType) for f in panel.schema.fields)
     values = ",".join((f"try_cast(`{c}` AS DOUBLE)" if isinstance(types[c], T.StringType)
                        else f"CAST(`{c}` AS DOUBLE)") for c, _ in months)
-    dates = "transform(split('" + ",".join(d.isoformat() for _, d in months) + "', ','), s -> to_date(s))"
+    dates = "array(" + ",".join(f"DATE'{d.isoformat()}'" for _, d in months) + ")"
     ok = "(c.v IS NOT NULL AND NOT isnan(c.v) AND abs(c.v) != double('inf'))"
     staged = panel.select("region_id", "state_name", F.expr(
         f"transform(arrays_zip({dates}, array({values})), z -> named_struct('d', z['0'], 'v', z['1'])) AS _cells"))

@@ -55,8 +55,8 @@ def _quote(name: str) -> str:
 
 
 def _dates_literal(dates: Sequence[dt.date]) -> str:
-    """One SQL expression for an array of dates (a single literal, cheap to plan)."""
-    return "transform(split('" + ",".join(d.isoformat() for d in dates) + "', ','), s -> to_date(s))"
+    """One SQL expression for an array of date literals; Catalyst folds it to a constant."""
+    return "array(" + ",".join(f"DATE'{d.isoformat()}'" for d in dates) + ")"
 
 
 def _value_type(df: DataFrame, names: Sequence[str]) -> T.DataType:

@@ -53,7 +53,8 @@ def test_pct_change_fills_gaps_and_nulls_zero_divisors(spark):
 
 def test_percentile_rank_averages_ties(spark):
     df = spark.createDataFrame([(1, 10.0), (2, 20.0), (3, 20.0), (4, 30.0), (5, None)], "id long, x double")
-    got = {r["id"]: r["r"] for r in pct_rank(df, {"x": "r"}, ["id"], n_buckets=3).collect()}
+    ranks = df.select("id").join(pct_rank(df, {"x": "r"}, ["id"], n_buckets=3), "id", "left")
+    got = {r["id"]: r["r"] for r in ranks.collect()}
     assert got == {1: 0.25, 2: 0.625, 3: 0.625, 4: 1.0, 5: None}
 
 
