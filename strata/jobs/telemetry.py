@@ -100,3 +100,10 @@ def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_activity(spark: SparkSession, folder: str) -> DataFrame:
     return P.vehicle_daily_activity(_trace(spark, folder))
+
+
+def synthetic_traces(spark: SparkSession, folder: str) -> DataFrame:
+    """A synthetic trace per vehicle of the sample table, as long as its real one."""
+    from ..sources.telemetry import generate_trace
+    counts = _samples(spark, folder).groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("n"))
+    return generate_trace(counts)

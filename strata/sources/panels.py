@@ -140,6 +140,16 @@ def last_month(df: DataFrame, pattern: str = MONTH_PATTERN) -> dt.date:
     return require_months(df, pattern)[-1][1]
 
 
-def read_panel_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headed wide panel CSV with every cell as text (cleaned later by the melt)."""
-    return spark.read.option("header", True).option("inferSchema", False).csv(path)
+def read_panel_csv(spark: SparkSession, path: str, id_types: dict[str, str] | None = None) -> DataFrame:
+    """Read a headed wide panel CSV (file or folder).
+
+    Month cells stay text and are cleaned by the melt (a bad number becomes NULL);
+    ``id_types`` casts region columns, by default ``region_id`` and ``size_rank`` to bigint.
+    """
+    from ..sinks import CSV_OPTIONS
+    df = spark.read.options(**CSV_OPTIONS).option("inferSchema", False).csv(path)
+    types = id_types if id_types is not None else {"region_id": "bigint", "size_rank": "bigint"}
+    for name, kind in types.items():
+        if name in df.columns:
+            df = df.withColumn(name, F.col(name).cast(kind))
+    return df

@@ -122,3 +122,18 @@ def test_grey_and_alpha_pictures_become_rgb():
     assert decode_png(_png(2, 2, rgba, color=6)).shape == (2, 2, 4)
     with pytest.raises(ValueError):
         decode_png(_png(2, 2, rgba, color=6)[:-20])
+
+
+def test_synthetic_trace_walk_and_gradient(spark):
+    from strata.sources.telemetry import generate_trace
+    counts = spark.createDataFrame([(1, 5000), (2, 3), (3, 1)], "vehicle_id long, n long")
+    small = generate_trace(counts, chunk=700, bucket=300).toPandas().sort_values(["vehicle_id", "step"])
+    whole = generate_trace(counts, chunk=10_000, bucket=10**9).toPandas().sort_values(["vehicle_id", "step"])
+    assert small.groupby("vehicle_id").size().to_dict() == {1: 5000, 2: 3, 3: 1}
+    assert np.allclose(small["latitude"].to_numpy(), whole["latitude"].to_numpy(), rtol=0, atol=1e-9)
+    v = small[small.vehicle_id == 1]
+    assert np.allclose(np.gradient(v["speed_kmh"].to_numpy()), v["acceleration_ms2"].to_numpy())
+    steps = np.diff(v["latitude"].to_numpy())
+    assert 0.00008 < steps.std() < 0.00012 and abs(v["speed_kmh"].mean() - 30) < 0.5
+    assert small[small.vehicle_id == 3]["acceleration_ms2"].isna().all()
+    assert (v["timestamp"].diff().dropna().dt.total_seconds() == 1).all()
