@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,22 +37,19 @@ def quarantined(samples: DataFrame) -> DataFrame:
     return samples.where(~F.coalesce(valid_clock(), F.lit(False)))
 
 
-def earliest_arrivals(samples: DataFrame) -> DataFrame:
-    """One row per ``(trip_id, ts)``: the one that arrived first.
+def clean_samples(samples: DataFrame) -> DataFrame:
+    """Valid-clock samples, one per ``(trip_id, ts)`` (the earliest arrival), no acceleration.
 
-    A grouped ``min_by`` lets Spark drop repeats map-side before the shuffle.
+    The repeat check runs inside a ``trip_id`` window ordered by time and arrival, the
+    same partitioning and order the per-trip gradient needs next, so cleaning and the
+    gradient share one exchange and one sort.
     """
-    cols = [c for c in samples.columns if c not in ("trip_id", "ts")]
-    picked = samples.groupBy("trip_id", "ts").agg(
-        F.min_by(F.struct(*cols), F.struct("received_at", *[c for c in cols if c != "received_at"]))
-        .alias("_row"))
-    return picked.select("trip_id", "ts", "_row.*")
-
-
-def clean_samples(samples: DataFrame) -> DataFrame:
-    """Valid-clock samples, one per ``(trip_id, ts)``, without acceleration."""
     kept = samples.where(valid_clock())
-    return earliest_arrivals(kept).select(*GPS_SCHEMA.fieldNames())
+    others = [c for c in GPS_SCHEMA.fieldNames() if c not in ("trip_id", "ts", "received_at")]
+    w = Window.partitionBy("trip_id").orderBy("ts", "received_at", *others)
+    prev = F.lag("ts").over(w)
+    first = kept.withColumn("_prev_ts", prev).where(F.col("_prev_ts").isNull() | (F.col("_prev_ts") != F.col("ts")))
+    return first.select(*GPS_SCHEMA.fieldNames())
 
 
 # Synthetic trace defaults: start time, origin and the walk and speed distributions.

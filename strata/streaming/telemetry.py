@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.telemetry import late_arrivals, with_acceleration
-from ..sources.telemetry import GPS_SCHEMA, earliest_arrivals, valid_clock
+from ..sources.telemetry import GPS_SCHEMA, clean_samples, valid_clock
 
 
 def stream_path(path: str) -> str:
@@ -66,7 +66,7 @@ def read_staged(spark: SparkSession, staging: str) -> DataFrame:
 
 def trace_from_staged(spark: SparkSession, staging: str) -> DataFrame:
     """The clean trace: earliest arrival per ``(trip_id, ts)`` plus acceleration."""
-    kept = earliest_arrivals(read_staged(spark, staging)).select(*GPS_SCHEMA.fieldNames())
+    kept = clean_samples(read_staged(spark, staging))
     return with_acceleration(kept).select(
         "vehicle_id", "trip_id", "ts", "latitude", "longitude", "speed_kmh", "acceleration_ms2", "received_at")
 
