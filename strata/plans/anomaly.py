@@ -5,7 +5,9 @@ the per-tree sample), every tree draws its own ``max_samples`` rows from the poo
 without replacement, and ``groupBy(tree).applyInPandas`` grows the trees in
 parallel. The fitted forest (at most ``2 * max_samples`` nodes per tree) is the only
 thing collected; it is broadcast to an Arrow-batched pandas UDF that scores every
-row. The label cut is an approximate 90th percentile, a bounded aggregate.
+row. The label cut is an approximate 90th percentile, a bounded aggregate; rows tied
+exactly on the cut are split by a seeded draw so that the anomaly share matches the
+contamination.
 """
 
 from __future__ import annotations
@@ -157,12 +159,18 @@ def isolation_forest(df: DataFrame, features: Sequence[str] = ("speed_z", "accel
     scored = score_rows(df, features, nodes, psi)
     scored = materialize(scored, "anomaly_scores")
     cut = scored.agg(F.percentile_approx("anomaly_score", 1.0 - contamination, accuracy)).first()[0]
-    # Identical feature points share a score; when such a tie sits on the cut, the tied
-    # rows go to whichever side brings the anomaly share closer to the contamination.
-    shares = scored.agg(F.avg((F.col("anomaly_score") > F.lit(cut)).cast("double")).alias("above"),
-                        F.avg((F.col("anomaly_score") >= F.lit(cut)).cast("double")).alias("at_or_above")).first()
-    inclusive = abs(shares["at_or_above"] - contamination) < abs(shares["above"] - contamination)
-    flagged = F.col("anomaly_score") >= F.lit(cut) if inclusive else F.col("anomaly_score") > F.lit(cut)
+    # Identical feature points share a score, and a large group of them can sit exactly
+    # on the cut. Rows above the cut are anomalies; rows on it are split by a seeded
+    # draw of their key so that the share lands on the contamination. No Normal row
+    # ever scores above an Anomaly row.
+    counts = scored.agg(F.count(F.lit(1)).alias("n"),
+                        F.count_if(F.col("anomaly_score") > F.lit(cut)).alias("above"),
+                        F.count_if(F.col("anomaly_score") == F.lit(cut)).alias("tied")).first()
+    need = min(max(contamination * counts["n"] - counts["above"], 0.0), float(counts["tied"]))
+    share_of_ties = need / counts["tied"] if counts["tied"] else 0.0
+    key = F.concat_ws("|", *[F.col(k).cast("string") for k in key_cols])
+    tie_pick = uniform_draw(F.lit(seed), F.lit("tie"), key) < F.lit(share_of_ties)
+    flagged = (F.col("anomaly_score") > F.lit(cut)) | ((F.col("anomaly_score") == F.lit(cut)) & tie_pick)
     return scored.withColumn("anomaly", F.when(flagged, F.lit("Anomaly")).otherwise(F.lit("Normal")))
 
 

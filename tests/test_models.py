@@ -33,6 +33,20 @@ def test_forest_finds_planted_outliers(spark):
         {r["trip_id"] for r in again.collect() if r["anomaly"] == "Anomaly"}
 
 
+def test_forest_splits_a_tie_on_the_cut(spark):
+    rng = np.random.default_rng(4)
+    pts = rng.normal(0, 1, size=(2000, 2))
+    pts[:150] = [2.2, 2.2]
+    df = spark.createDataFrame([(i, i, float(x), float(y)) for i, (x, y) in enumerate(pts)],
+                               "trip_id long, ts long, speed_z double, acceleration_z double")
+    out = A.isolation_forest(df, n_trees=50, seed=3).collect()
+    share = sum(r["anomaly"] == "Anomaly" for r in out) / len(out)
+    assert 0.09 <= share <= 0.11
+    lo = min(r["anomaly_score"] for r in out if r["anomaly"] == "Anomaly")
+    hi = max(r["anomaly_score"] for r in out if r["anomaly"] == "Normal")
+    assert lo >= hi
+
+
 def test_average_path_length():
     assert A.average_path(np.array([1.0, 2.0]))[0] == 0.0
     assert A.average_path(np.array([2.0]))[0] == 1.0
