@@ -26,3 +26,26 @@ def clean_number(x: Column, data_type: T.DataType) -> Column:
         parsed = F.when(x.rlike(NUMBER_PATTERN), F.trim(x).try_cast("double"))
         return finite_or_null(parsed)
     return finite_or_null(x)
+
+
+def coerce_types(df, dates=(), timestamps=(), numbers=(), date_format: str | None = None,
+                 timestamp_format: str | None = None):
+    """Parse text columns: times strictly, numbers leniently.
+
+    A date or timestamp that does not parse raises an error (whatever the ANSI setting);
+    a number that does not parse, or is not finite, becomes NULL.
+    """
+    types = dict((f.name, f.dataType) for f in df.schema.fields)
+    out = {}
+    for c in dates:
+        parsed = F.try_to_date(F.col(c), F.lit(date_format)) if date_format else F.col(c).try_cast("date")
+        out[c] = F.when(F.col(c).isNull() | parsed.isNotNull(), parsed).otherwise(
+            F.raise_error(F.concat(F.lit(f"bad date in {c}: "), F.col(c).cast("string"))).cast("date"))
+    for c in timestamps:
+        parsed = (F.try_to_timestamp(F.col(c), F.lit(timestamp_format)) if timestamp_format
+                  else F.col(c).try_cast("timestamp")).cast("timestamp_ntz")
+        out[c] = F.when(F.col(c).isNull() | parsed.isNotNull(), parsed).otherwise(
+            F.raise_error(F.concat(F.lit(f"bad timestamp in {c}: "), F.col(c).cast("string"))).cast("timestamp_ntz"))
+    for c in numbers:
+        out[c] = clean_number(F.col(c), types[c])
+    return df.withColumns(out)

@@ -150,18 +150,19 @@ def quota_assign(issues: DataFrame, p1: Column, p2: Column, seed: Column,
     group is spread over many tasks. ``p1``, ``p2`` and ``seed`` may be columns of
     ``issues`` (per-group parameters) or literals.
     """
-    groups = list(group_cols)
+    groups = list(group_cols) or ["_all"]
     staged = issues.withColumn("_h", hash_order(seed, F.lit("quota"), F.col(key)))
+    if not group_cols:
+        staged = staged.withColumn("_all", F.lit(0))
     bucket = F.shiftright("_h", 46)
     placed = prefix_sum(staged, ["_h", key], F.lit(1), "_before", bucket, partition_cols=groups)
-    sizes = staged.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n")) if groups else \
-        staged.agg(F.count(F.lit(1)).alias("_n"))
-    joined = placed.join(broadcast_if_small(sizes), groups) if groups else placed.join(F.broadcast(sizes))
+    sizes = staged.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
+    joined = placed.join(broadcast_if_small(sizes), groups)
     n1, n2 = planned_counts(F.col("_n"), p1, p2)
     pos = F.col("_before") + 1
     target = (F.when(pos <= n1, F.lit(IN_PROGRESS))
               .when(pos <= F.least(F.col("_n"), n1 + n2), F.lit(DONE)))
-    return joined.withColumn("target_status", target).drop("_h", "_before", "_n")
+    return joined.withColumn("target_status", target).drop("_h", "_before", "_n", "_all")
 
 
 def _route(resolved: DataFrame, alias: str) -> DataFrame:

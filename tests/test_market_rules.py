@@ -142,3 +142,16 @@ def test_regions_without_state_are_not_ranked(spark):
     report = S.market_screener(h, h).collect()
     assert [x["region_id"] for x in report] == [1]
     assert report[0]["momentum_score"] is not None
+
+
+def test_coerce_types_is_strict_for_times_and_lenient_for_numbers(spark):
+    from strata.functions.numbers import coerce_types
+    df = spark.createDataFrame([("2024-01-31", "2024-01-01 12:00:00", "12.5"), (None, None, ""),
+                                ("2024-02-29", "2024-01-01 12:00:01", "x"), ("2024-03-31", None, "NaN"),
+                                ("2024-04-30", None, "1d")], "d string, t string, v string")
+    got = coerce_types(df, dates=["d"], timestamps=["t"], numbers=["v"]).collect()
+    assert [r["v"] for r in got] == [12.5, None, None, None, None]
+    assert got[0]["d"] == dt.date(2024, 1, 31) and got[0]["t"] == dt.datetime(2024, 1, 1, 12, 0, 0)
+    bad = spark.createDataFrame([("2024-02-30",)], "d string")
+    with pytest.raises(Exception):
+        coerce_types(bad, dates=["d"]).collect()
