@@ -19,7 +19,12 @@ def _images(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_images(spark: SparkSession, folder: str) -> DataFrame:
-    return _images(spark, folder).select("path", "class_name", "label", "width", "height", "channels")
+    """Readable, labelled pictures; the number of undecodable files is logged."""
+    scanned = materialize(_images(spark, folder).select("path", "class_name", "label", "width", "height",
+                                                        "channels"), "image_scan")
+    total = read_table(spark, folder, "traffic_images").count()
+    log.info("dropped %d undecodable files of %d", total - scanned.count(), total)
+    return scanned
 
 
 def image_feature_table(spark: SparkSession, folder: str) -> DataFrame:

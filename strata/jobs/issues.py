@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ..plans import issues as I
 from ..session import materialize, scratch_path
 from ..sinks import write_json_lines
-from ..sources.issues import flatten_pages, issue_union
+from ..sources.issues import flatten_pages, issue_union, quarantined_pages
 from ..tables import read_table
 
 DEFAULT_SEED = 42
@@ -21,7 +21,16 @@ def _flat(spark: SparkSession, folder: str) -> DataFrame:
     return flatten_pages(read_table(spark, folder, "issue_pages"))
 
 
+def quarantine_pages(spark: SparkSession, folder: str) -> str:
+    """Write the pages whose body is not valid JSON to their own table; returns its path."""
+    path = scratch_path(spark, "quarantined_issue_pages")
+    quarantined_pages(read_table(spark, folder, "issue_pages")).write.mode("overwrite").parquet(path)
+    return path
+
+
 def flatten_issue_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Flattened issues of every export; unparseable pages go to a quarantine table."""
+    quarantine_pages(spark, folder)
     return _flat(spark, folder)
 
 
@@ -78,7 +87,11 @@ def apply_statuses(spark: SparkSession, folder: str, p1: float = I.DEFAULT_IN_PR
 
 def randomize_statuses(spark: SparkSession, folder: str, p1: float = I.DEFAULT_IN_PROGRESS_PCT,
                        p2: float = I.DEFAULT_DONE_PCT, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The standalone status job: writes every moved issue's new status, reports per target."""
+    """The standalone status job: writes every moved issue's new status, reports per target.
+
+    Unparseable export pages are written to a quarantine table and add no issues.
+    """
+    quarantine_pages(spark, folder)
     applied = materialize(_applied(spark, folder, p1, p2, seed), "status_moves")
     moved = applied.where(F.col("target_status").isNotNull())
     moved.select("issue_key", F.col("status").alias("old_status"), "target_status", "new_status", "outcome") \

@@ -151,3 +151,40 @@ def test_synthetic_trace_walk_and_gradient(spark):
     assert 0.00008 < steps.std() < 0.00012 and abs(v["speed_kmh"].mean() - 30) < 0.5
     assert small[small.vehicle_id == 3]["acceleration_ms2"].isna().all()
     assert (v["timestamp"].diff().dropna().dt.total_seconds() == 1).all()
+
+
+def test_autoregression_and_forecast_match_numpy(spark):
+    rng = np.random.default_rng(21)
+    speeds = list(40 + np.cumsum(rng.normal(0, 1, size=300)))
+    speeds[50] = None
+    trace = _trace(spark, {7: speeds})
+    fit = FC.arima_fit(trace).collect()[0]
+    s = np.array([v for v in speeds if v is not None])
+    d = np.diff(s)
+    x = np.column_stack([d[4 - i:len(d) - 1 - i] for i in range(5)])
+    y = d[5:]
+    phi, *_ = np.linalg.lstsq(x, y, rcond=None)
+    assert fit["n"] == len(s) and np.allclose(fit["phi"], phi, rtol=1e-8, atol=1e-10)
+    assert math.isclose(fit["sigma2"], float(np.mean((y - x @ phi) ** 2)), rel_tol=1e-6)
+    hist = list(d[::-1][:5])
+    level, want = s[-1], []
+    for _ in range(10):
+        nd = float(np.dot(phi, hist))
+        hist = [nd] + hist[:4]
+        level += nd
+        want.append(level)
+    got = sorted(FC.arima_forecast(trace, FC.arima_fit(trace)).collect(), key=lambda r: r["step"])
+    assert np.allclose([r["forecast"] for r in got], want, rtol=1e-9)
+    last_ts = max(r["ts"] for r in trace.collect() if r["speed_kmh"] is not None)
+    assert [(r["ts"] - last_ts).total_seconds() for r in got] == [float(k) for k in range(1, 11)]
+
+
+def test_rgb_features_match_a_direct_resize(spark):
+    rng = np.random.default_rng(8)
+    img = rng.integers(0, 256, size=(37, 91, 3)).astype(np.uint8)
+    files = spark.createDataFrame([("lights/red/a.png", _png(91, 37, img))], "path string, content binary")
+    got = np.array(image_features(image_dir_scan(files)).first()["features"])
+    rows = np.floor((np.arange(64) + 0.5) * 37 / 64).astype(int)
+    cols = np.floor((np.arange(64) + 0.5) * 91 / 64).astype(int)
+    want = img[rows][:, cols].reshape(-1) / 255.0
+    assert np.array_equal(got, want)
