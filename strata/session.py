@@ -96,6 +96,12 @@ def ship_package(spark: SparkSession) -> None:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     target = scratch_path(spark, "strata-package")
+    if target.startswith("file:"):
+        target = target[len("file:"):]
+    if not target.startswith("/"):
+        # A remote checkpoint store: build the archive on the driver; addPyFile uploads it.
+        import tempfile
+        target = tempfile.mkdtemp(prefix="strata-package-")
     os.makedirs(target, exist_ok=True)
     archive = os.path.join(target, "strata.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
