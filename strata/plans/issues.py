@@ -262,16 +262,22 @@ def _distinct_sample(pool: Sequence[str], k: Column, seed: Column, stream: str,
 
 
 def issue_generate(requests: DataFrame, seed_col: str = "seed", count_col: str = "issue_count",
-                   type_col: str = "issue_type") -> DataFrame:
+                   type_col: str = "issue_type", chunk: int = 10_000) -> DataFrame:
     """Test issues for every resolved request: seq 1..count with drawn wording.
 
     Expects ``request_id``, ``project_key``, the seed, count and type columns. Each
     request expands to its own rows (no join), and every draw is seeded by the
-    request seed and the issue's sequence number.
+    request seed and the issue's sequence number. Requests are first cut into chunks of
+    ``chunk`` issues and spread over tasks, so one very large request is generated in
+    parallel.
     """
     base = requests.where(F.col("project_key").isNotNull() & (F.col(count_col) >= 1))
-    rows = base.select("request_id", "project_key", F.col(seed_col).alias("_seed"), F.col(type_col).alias("_type"),
-                       F.explode(F.sequence(F.lit(1), F.col(count_col).cast("long"))).alias("seq"))
+    n = F.col(count_col).cast("long")
+    chunks = base.select("request_id", "project_key", F.col(seed_col).alias("_seed"), F.col(type_col).alias("_type"),
+                         n.alias("_n"), F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk))).alias("_chunk"))
+    chunks = chunks.repartition(max(1, requests.sparkSession.sparkContext.defaultParallelism), "request_id", "_chunk")
+    rows = chunks.select("request_id", "project_key", "_seed", "_type", F.explode(F.sequence(
+        F.col("_chunk") * chunk + 1, F.least(F.col("_n"), (F.col("_chunk") + 1) * chunk))).alias("seq"))
     seed = F.col("_seed")
     seq = F.col("seq")
     summary = F.concat(F.lit("["), F.col("project_key"), F.lit("] "), _pick(VERBS, seed, "verb", seq), F.lit(" "),

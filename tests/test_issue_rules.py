@@ -137,3 +137,14 @@ def test_flatten_quarantines_and_drops_empty_keys(spark):
                                   "export_id long, project_key string, page_no int, fetched_at string, body string")
     rows = flatten_pages(pages.withColumn("fetched_at", F.to_timestamp("fetched_at"))).orderBy("pos").collect()
     assert [(r["pos"], r["issue_key"], r["status"]) for r in rows] == [(0, "A-1", "done"), (3, "A-2", "")]
+
+
+def test_large_request_is_generated_in_chunks(spark):
+    reqs = spark.createDataFrame([(9, "BIG", 2500, None, 1)],
+                                 "request_id long, project_key string, issue_count int, issue_type string, seed long")
+    rows = I.issue_generate(reqs, chunk=300)
+    agg = rows.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("seq").alias("d"), F.min("seq").alias("lo"),
+                   F.max("seq").alias("hi")).first()
+    assert (agg["n"], agg["d"], agg["lo"], agg["hi"]) == (2500, 2500, 1, 2500)
+    same = {r["issue_key"]: r["summary"] for r in I.issue_generate(reqs, chunk=10_000).collect()}
+    assert {r["issue_key"]: r["summary"] for r in rows.collect()} == same
