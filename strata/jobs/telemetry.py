@@ -11,7 +11,6 @@ from ..plans import anomaly as A
 from ..plans import forecast as FC
 from ..plans import telemetry as P
 from ..session import materialize, scratch_path
-from ..sources.telemetry import GPS_SCHEMA
 from ..streaming import telemetry as stream
 from ..tables import read_table
 

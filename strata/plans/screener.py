@@ -22,7 +22,7 @@ from ..session import materialize
 from ..operators.ordering import prefix_sum, quantile_bounds, range_bucket
 from ..operators.ranking import pct_rank
 from ..operators.series import (
-    forward_fill, pct_change, rolling_mean, rose_above, series_diff, series_window, strict_flag,
+    pct_change, rolling_mean, rose_above, series_diff, series_window, strict_flag,
 )
 from ..sources.panels import MONTH_PATTERN, joined_panel, last_month, melt_panel, month_columns
 
