@@ -143,19 +143,24 @@ def random_pair_links(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def seed_issues(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole seeding job, one report row per batch request.
+    """The whole seeding job, one report row per batch request (output in a new folder)."""
+    return run_issue_seed(spark, read_table(spark, folder, "issue_batches"), read_table(spark, folder, "projects"),
+                          read_table(spark, folder, "workflow_transitions"), scratch_path(spark, "issue_seed"))
 
-    Created issues, links and moves are written partitioned by ``request_id`` with
-    dynamic partition overwrite, so re-running a request replaces its rows instead of
-    creating its issues twice.
+
+def run_issue_seed(spark: SparkSession, batches: DataFrame, projects: DataFrame, workflow_table: DataFrame,
+                   out: str) -> DataFrame:
+    """Validate, resolve, create, link and move for every request; report per request.
+
+    Created issues, links and moves are written below ``out`` partitioned by
+    ``request_id`` with dynamic partition overwrite, so re-running a request replaces
+    its rows instead of creating its issues twice.
     """
-    out = scratch_path(spark, "issue_seed")
-    batches = read_table(spark, folder, "issue_batches")
     p1 = F.col("in_progress_pct")
     p2 = F.coalesce(F.col("done_pct"), F.lit(I.DEFAULT_DONE_PCT))
     valid = (p1.between(0.0, 1.0) & p2.between(0.0, 1.0) & (p1 + p2 <= 1.0) & (F.col("issue_count") >= 0))
     batches = batches.withColumns({"_p1": p1, "_p2": p2, "_valid": F.coalesce(valid, F.lit(False))})
-    resolved = I.project_resolve(batches.where("_valid"), read_table(spark, folder, "projects"))
+    resolved = I.project_resolve(batches.where("_valid"), projects)
     requests = materialize(batches.join(resolved.select("request_id", "project_key", "outcome"), "request_id", "left"),
                            "seed_requests")
     issues = materialize(I.issue_generate(requests.where(F.col("outcome") == "resolved")), "seed_issues")
@@ -165,7 +170,7 @@ def seed_issues(spark: SparkSession, folder: str) -> DataFrame:
     staged = issues.join(requests.select("request_id", "seed", "_p1", "_p2"), "request_id") \
         .withColumn("status", F.lit(I.TODO))
     quotas = I.quota_assign(staged, F.col("_p1"), F.col("_p2"), F.col("seed"), group_cols=["request_id"])
-    workflow = I.transition_resolve(read_table(spark, folder, "workflow_transitions"))
+    workflow = I.transition_resolve(workflow_table)
     moves = materialize(I.status_apply(quotas, workflow), "seed_moves")
 
     def write(df: DataFrame, name: str) -> None:

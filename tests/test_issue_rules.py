@@ -148,3 +148,34 @@ def test_large_request_is_generated_in_chunks(spark):
     assert (agg["n"], agg["d"], agg["lo"], agg["hi"]) == (2500, 2500, 1, 2500)
     same = {r["issue_key"]: r["summary"] for r in I.issue_generate(reqs, chunk=10_000).collect()}
     assert {r["issue_key"]: r["summary"] for r in rows.collect()} == same
+
+
+def test_rerunning_a_seed_request_does_not_duplicate_it(spark, sf001, tmp_path):
+    import os
+    from strata.jobs.issues import run_issue_seed
+    from strata.tables import read_table
+    batches = read_table(spark, sf001, "issue_batches")
+    projects = read_table(spark, sf001, "projects")
+    workflow = read_table(spark, sf001, "workflow_transitions")
+    out = str(tmp_path / "seed")
+    first = {r["request_id"]: r["created"] for r in run_issue_seed(spark, batches, projects, workflow, out).collect()}
+    one = batches.where(F.col("request_id") == min(k for k, v in first.items() if v > 0))
+    run_issue_seed(spark, one, projects, workflow, out).collect()
+    issues = spark.read.parquet(os.path.join(out, "issues"))
+    assert issues.count() == sum(first.values())
+    assert issues.select("issue_key").distinct().count() == issues.count()
+
+
+def test_csv_report_round_trip_and_overwrite(spark, tmp_path):
+    import datetime as dt
+    from strata.sinks import read_csv_report, write_csv_report
+    # Region names made up for the test, with a comma, quotes and outer spaces.
+    df = spark.createDataFrame([(1, 'Name, ST ', None, dt.date(2025, 12, 31), 0.1, True),
+                                (2, ' "Quoted" place', "ST", dt.date(2025, 11, 30), None, False)],
+                               "region_id long, region_name string, state_name string, date date, "
+                               "pickup_score double, early_pickup_signal boolean")
+    path = str(tmp_path / "report")
+    write_csv_report(df, path)
+    write_csv_report(df, path)
+    back = read_csv_report(spark, path, df.schema)
+    assert sorted(back.collect()) == sorted(df.collect())
