@@ -44,6 +44,7 @@ ORACLES = {
     "trip_summary": T.TRIP_SUMMARY_SQL,
     "vehicle_daily_activity": T.DAILY_ACTIVITY_SQL,
     "late_arrival_report": T.LATE_ARRIVALS_SQL,
+    "csv_sink": T.RAW_SAMPLES_SQL,
     "issue_pages_flatten": I.FLATTEN_SQL,
     "issue_union": I.FLATTEN_SQL,
     "project_summary": I.PROJECT_SUMMARY_SQL,

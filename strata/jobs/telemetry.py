@@ -11,6 +11,7 @@ from ..plans import anomaly as A
 from ..plans import forecast as FC
 from ..plans import telemetry as P
 from ..session import materialize, scratch_path
+from ..sinks import read_csv_report, write_csv_report
 from ..streaming import telemetry as stream
 from ..tables import read_table
 
@@ -106,3 +107,16 @@ def synthetic_traces(spark: SparkSession, folder: str) -> DataFrame:
     from ..sources.telemetry import generate_trace
     counts = _samples(spark, folder).groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("n"))
     return generate_trace(counts)
+
+
+def export_samples_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the raw samples as a headed CSV folder and return the rows read back.
+
+    The folder is written below the checkpoint folder (replacing earlier output, one
+    part file per task, no index column), and reading it with the sample schema gives
+    the stored rows back, times to the microsecond.
+    """
+    samples = _samples(spark, folder)
+    path = scratch_path(spark, "gps_samples_csv")
+    write_csv_report(samples, path)
+    return read_csv_report(spark, path, samples.schema)

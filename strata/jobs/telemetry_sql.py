@@ -110,3 +110,6 @@ SELECT vehicle_id, date_trunc('hour', ts) AS hour, count(*) AS arrivals,
        count(*) FILTER (WHERE (epoch_us(received_at) - epoch_us(ts)) / 1e6 > 60) AS late,
        max((epoch_us(received_at) - epoch_us(ts)) / 1e6) AS max_delay_s
 FROM arrivals GROUP BY 1, 2"""
+
+# csv_sink: the raw samples, unchanged, after a CSV round trip.
+RAW_SAMPLES_SQL = "SELECT * FROM gps_samples"

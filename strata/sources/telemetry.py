@@ -24,6 +24,27 @@ GPS_SCHEMA = T.StructType([
     T.StructField("received_at", T.TimestampNTZType()),
 ])
 
+def read_samples_csv(spark, path: str) -> DataFrame:
+    """Raw samples from a headed CSV file or folder, typed as :data:`GPS_SCHEMA`.
+
+    Every cell is read as text and then parsed: the two times strictly (a malformed
+    time fails the job rather than silently becoming NULL), ids and measurements
+    leniently (a malformed or non-finite number becomes NULL). The columns come out
+    in schema order; a missing column is an error.
+    """
+    from ..functions.numbers import coerce_types
+    from ..sinks import CSV_OPTIONS
+
+    text = spark.read.options(**CSV_OPTIONS).option("inferSchema", False).csv(path)
+    missing = [c for c in GPS_SCHEMA.fieldNames() if c not in text.columns]
+    if missing:
+        raise ValueError(f"sample CSV lacks columns {missing}")
+    typed = coerce_types(text, timestamps=["ts", "received_at"],
+                         numbers=["latitude", "longitude", "speed_kmh"],
+                         integers=["vehicle_id", "trip_id"])
+    return typed.select(*GPS_SCHEMA.fieldNames())
+
+
 # Sample times before this instant come from reset clocks and are quarantined.
 EARLIEST_VALID_TS = dt.datetime(2000, 1, 1)
 
