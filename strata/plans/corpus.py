@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import characters, normalize_text
 from ..operators.joins import broadcast_if_small
-from ..operators.ordering import prefix_sum, range_bucket, sample_bounds
+from ..operators.ordering import bucket_count, prefix_sum, range_bucket, sample_bounds
 
 MAP_LOOKUP_MAX = 512
 
@@ -65,12 +65,15 @@ def char_decode(encoded: DataFrame, vocab: DataFrame) -> DataFrame:
     return encoded.select("doc", text.alias("text"))
 
 
-def token_split(encoded: DataFrame, train_fraction: float = 0.9, n_buckets: int = 64) -> DataFrame:
+def token_split(encoded: DataFrame, train_fraction: float = 0.9, n_buckets: int | None = None) -> DataFrame:
     """Lay documents end to end in doc order; the first floor(f * N) ids are train.
 
     The offset of each document is a bucketed prefix sum over doc order (bounds from a
-    bounded sample of doc names), so no single task sees the whole corpus.
+    bounded sample of doc names), so no single task sees the whole corpus; the bucket
+    count follows the input's size unless given.
     """
+    if n_buckets is None:
+        n_buckets = bucket_count(encoded)
     total = encoded.agg(F.sum("n_ids")).first()[0] or 0
     cut = int(train_fraction * total) if total else 0
     bounds = sample_bounds(encoded, "doc", n_buckets)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import materialize
-from ..operators.ordering import prefix_sum, quantile_bounds, range_bucket
+from ..operators.ordering import bucket_count, prefix_sum, quantile_bounds, range_bucket
 from ..operators.ranking import pct_rank
 from ..operators.series import (
     pct_change, rolling_mean, rose_above, series_diff, series_window, strict_flag,
@@ -218,11 +218,14 @@ def rank_top_n(report: DataFrame, n: int = 25) -> DataFrame:
 
 
 def ordered_position(df: DataFrame, group_cols: Sequence[str], score: str = "pickup_score",
-                     n_buckets: int = 64) -> DataFrame:
+                     n_buckets: int | None = None) -> DataFrame:
     """1-based place by ``score`` descending (NULL last) then region id, per group.
 
-    Uses the bucketed prefix sum, so a large group is spread over many tasks.
+    Uses the bucketed prefix sum, so a large group is spread over many tasks; the
+    bucket count follows the input's size unless given.
     """
+    if n_buckets is None:
+        n_buckets = bucket_count(df)
     bounds = quantile_bounds(df.where(F.col(score).isNotNull()), [score], n_buckets)[score]
     top = len(bounds) + 1
     bucket = F.when(F.col(score).isNull(), F.lit(top)).otherwise(F.lit(len(bounds)) - range_bucket(F.col(score), bounds))

@@ -69,9 +69,11 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
 def plan_size_bytes(df: DataFrame) -> int | None:
     """Catalyst's size estimate for ``df`` (None when it cannot be read)."""
     try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     except Exception:
         return None
+    # py4j hands a Scala BigInt over as a Python int; older bridges return the object.
+    return int(size) if isinstance(size, int) else int(str(size.toString()))
 
 
 _SHIPPED: set[str] = set()

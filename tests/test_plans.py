@@ -22,3 +22,18 @@ def test_trace_scan_is_pruned_and_filtered(spark, sf001):
 def test_centroids_read_only_needed_columns(spark, sf001):
     plan = _plan(telemetry.vehicle_centroids(spark, sf001).select("vehicle_id", "samples"))
     assert "ReadSchema" in plan
+
+
+def test_size_estimate_drives_broadcast_and_bucket_count(spark, sf001):
+    import os
+    from strata.operators.joins import broadcast_if_small
+    from strata.operators.ordering import bucket_count
+    from strata.session import plan_size_bytes
+    small = spark.read.parquet(os.path.join(sf001, "projects.parquet"))
+    size = plan_size_bytes(small)
+    assert isinstance(size, int) and 0 < size < 1024 * 1024
+    hinted = small.join(broadcast_if_small(small.select("key")), "key")
+    assert "BroadcastHashJoin" in hinted._jdf.queryExecution().executedPlan().toString()
+    assert broadcast_if_small(small, max_bytes=1) is small
+    assert bucket_count(small) == 1
+    assert bucket_count(small, max_buckets=8, bucket_bytes=1) == 8
