@@ -24,3 +24,10 @@ def normalize_text(text: Column) -> Column:
 def characters(text: Column) -> Column:
     """The text's code points as an array of one-character strings (empty for '')."""
     return F.filter(F.split(text, ""), lambda c: c != F.lit(""))
+
+
+def line_count(text: Column) -> Column:
+    """Lines of LF-separated text: 0 for '', and a final LF does not start a new line."""
+    pieces = F.size(F.split(text, "\n")).cast("long")
+    return (F.when(text == F.lit(""), F.lit(0).cast("long"))
+            .otherwise(pieces - F.when(text.endswith("\n"), F.lit(1)).otherwise(F.lit(0))))

@@ -65,4 +65,5 @@ ORACLES = {
     "token_split": X.SPLIT_SQL,
     "corpus_char_prep": X.PREP_SQL,
     "dataset_split_scan": X.DATASET_FIRST_SQL,
+    "corpus_stats": X.CORPUS_STATS_SQL,
 }

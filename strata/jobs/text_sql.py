@@ -53,3 +53,17 @@ DATASET_FIRST_SQL = f"""WITH {DOCS_CTE}
 SELECT doc, 'train' AS split, text FROM normalized
 WHERE CAST(('0x' || substr(md5(doc), 1, 2)) AS INTEGER) >= 52
 ORDER BY doc LIMIT 1"""
+
+# corpus_stats: per document, characters and lines of the text as read, distinct
+# characters of the normalised text, the corpus vocabulary size and the share used.
+CORPUS_STATS_SQL = f"""WITH {DOCS_CTE},
+doc_chars AS (SELECT doc, count(DISTINCT ch) AS k FROM chars GROUP BY doc)
+SELECT d.doc, CAST(length(d.text) AS BIGINT) AS n_chars,
+       CAST(CASE WHEN d.text = '' THEN 0
+                 ELSE len(string_split(d.text, chr(10))) - CASE WHEN suffix(d.text, chr(10)) THEN 1 ELSE 0 END
+            END AS BIGINT) AS n_lines,
+       CAST(coalesce(c.k, 0) AS BIGINT) AS distinct_chars,
+       (SELECT count(*) FROM vocab) AS vocab_size,
+       CASE WHEN (SELECT count(*) FROM vocab) = 0 THEN NULL
+            ELSE coalesce(c.k, 0) / (SELECT count(*) FROM vocab) END AS vocab_share
+FROM docs d LEFT JOIN doc_chars c USING (doc)"""

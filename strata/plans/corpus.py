@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import characters, normalize_text
+from ..functions.text import characters, line_count, normalize_text
 from ..operators.joins import broadcast_if_small
 from ..operators.ordering import bucket_count, prefix_sum, range_bucket, sample_bounds
 
@@ -99,3 +99,27 @@ def dataset_split(docs: DataFrame, test_below: int = 52) -> DataFrame:
 def first_records(dataset: DataFrame, split: str = "train", k: int = 1) -> DataFrame:
     """The first ``k`` records of one split in doc order (the limit is the feature)."""
     return dataset.where(F.col("split") == split).orderBy("doc").limit(k).select("doc", "split", "text")
+
+
+def corpus_stats(docs: DataFrame) -> DataFrame:
+    """Per document: characters and lines as read, distinct characters once normalised,
+    and the share of the corpus vocabulary that the document uses.
+
+    The corpus vocabulary size is one global aggregate over per-document distinct sets
+    (combined map-side before the shuffle); its single row is joined back to every
+    document, so no document is read twice and nothing reaches the driver.
+    """
+    staged = docs.select("doc", "text", F.array_distinct(characters(normalize_text(F.col("text")))).alias("_chars"))
+    vocab_size = (staged.select(F.explode("_chars").alias("ch")).distinct()
+                  .agg(F.count(F.lit(1)).alias("vocab_size")).withColumn("_one", F.lit(1)))
+    stats = staged.select(
+        "doc",
+        F.length("text").cast("long").alias("n_chars"),
+        line_count(F.col("text")).alias("n_lines"),
+        F.size("_chars").cast("long").alias("distinct_chars"),
+        F.lit(1).alias("_one"))
+    # A global aggregate has exactly one row, so broadcasting it is bounded.
+    joined = stats.join(F.broadcast(vocab_size), "_one")
+    return joined.select("doc", "n_chars", "n_lines", "distinct_chars", "vocab_size",
+                         F.try_divide(F.col("distinct_chars").cast("double"), F.col("vocab_size"))
+                         .alias("vocab_share"))
