@@ -142,6 +142,15 @@ def random_pair_links(spark: SparkSession, folder: str) -> DataFrame:
     return I.link_random_pairs(_generated(spark, folder), seeds)
 
 
+def issue_link_graph(spark: SparkSession, folder: str) -> DataFrame:
+    """Link degrees of every generated issue: Blocks and Relates, out and in."""
+    issues = _generated(spark, folder)
+    seeds = read_table(spark, folder, "issue_batches").select("request_id", "seed")
+    links = (I.link_fan_out(issues).unionByName(I.link_fan_in(issues))
+             .unionByName(I.link_random_pairs(issues, seeds)))
+    return I.link_graph(issues, links)
+
+
 def seed_issues(spark: SparkSession, folder: str) -> DataFrame:
     """The whole seeding job, one report row per batch request (output in a new folder)."""
     return run_issue_seed(spark, read_table(spark, folder, "issue_batches"), read_table(spark, folder, "projects"),

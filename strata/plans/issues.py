@@ -390,3 +390,31 @@ def link_random_pairs(issues: DataFrame, seeds: DataFrame, max_links: int = 20,
         .join(keys.alias("i"), (F.col("k.request_id") == F.col("i.request_id")) & (F.col("k._ab.b") == F.col("i.seq")))
     return out.select(F.col("k.request_id").alias("request_id"), F.lit("Relates").alias("link_type"),
                       F.col("o.issue_key").alias("outward_key"), F.col("i.issue_key").alias("inward_key"))
+
+
+def link_graph(issues: DataFrame, links: DataFrame) -> DataFrame:
+    """Per request and issue: Blocks and Relates links out and in, and the total degree.
+
+    Every issue of ``issues`` (``request_id``, ``issue_key``) gets a row, with zeros
+    when it has no link. ``links`` holds ``(request_id, link_type, outward_key,
+    inward_key)``. Each link contributes one row per end; the per-issue counts are
+    combined map-side before the shuffle on ``(request_id, issue_key)``, the same
+    partitioning the join to the issue list then reuses.
+    """
+    keys = ["request_id", "issue_key"]
+    ends = (links.select("request_id", "link_type", F.col("outward_key").alias("issue_key"),
+                         F.lit(True).alias("_out"))
+            .unionByName(links.select("request_id", "link_type", F.col("inward_key").alias("issue_key"),
+                                      F.lit(False).alias("_out"))))
+
+    def tally(kind: str, out: bool):
+        return F.count_if((F.col("link_type") == F.lit(kind)) & (F.col("_out") == F.lit(out))).cast("int")
+
+    counts = ends.groupBy(*keys).agg(
+        tally("Blocks", True).alias("blocks_out"), tally("Blocks", False).alias("blocks_in"),
+        tally("Relates", True).alias("relates_out"), tally("Relates", False).alias("relates_in"))
+    names = ["blocks_out", "blocks_in", "relates_out", "relates_in"]
+    joined = issues.select(*keys).join(counts, keys, "left")
+    filled = joined.select(*keys, *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in names])
+    return filled.withColumn("degree", (F.col("blocks_out") + F.col("blocks_in") + F.col("relates_out")
+                                        + F.col("relates_in")).cast("int"))

@@ -179,3 +179,36 @@ def test_csv_report_round_trip_and_overwrite(spark, tmp_path):
     write_csv_report(df, path)
     back = read_csv_report(spark, path, df.schema)
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_link_graph_matches_brute_force_counts(spark, sf001):
+    from collections import Counter
+    from strata.jobs import issues as jobs
+    got = jobs.issue_link_graph(spark, sf001).collect()
+    issues = jobs._generated(spark, sf001)
+    seeds = spark.read.parquet(f"{sf001}/issue_batches.parquet").select("request_id", "seed")
+    links = (I.link_fan_out(issues).collect() + I.link_fan_in(issues).collect()
+             + I.link_random_pairs(issues, seeds).collect())
+    tally = Counter()
+    for ln in links:
+        kind = ln.link_type.lower()
+        tally[(ln.request_id, ln.outward_key, f"{kind}_out")] += 1
+        tally[(ln.request_id, ln.inward_key, f"{kind}_in")] += 1
+    keys = sorted((r.request_id, r.issue_key) for r in issues.collect())
+    assert sorted((r.request_id, r.issue_key) for r in got) == keys
+    for r in got:
+        want = [tally[(r.request_id, r.issue_key, c)] for c in ("blocks_out", "blocks_in", "relates_out", "relates_in")]
+        assert [r.blocks_out, r.blocks_in, r.relates_out, r.relates_in] == want
+        assert r.degree == sum(want)
+    assert sum(r.degree for r in got) == 2 * len(links)
+
+
+def test_link_graph_keeps_unlinked_issues(spark):
+    issues = spark.createDataFrame([(1, "A-1"), (1, "A-2"), (1, "A-3"), (2, "B-1")],
+                                   "request_id long, issue_key string")
+    links = spark.createDataFrame([(1, "Blocks", "A-1", "A-2"), (1, "Relates", "A-2", "A-1"),
+                                   (1, "Blocks", "A-1", "A-3")],
+                                  "request_id long, link_type string, outward_key string, inward_key string")
+    got = {r.issue_key: (r.blocks_out, r.blocks_in, r.relates_out, r.relates_in, r.degree)
+           for r in I.link_graph(issues, links).collect()}
+    assert got == {"A-1": (2, 0, 0, 1, 3), "A-2": (0, 1, 1, 0, 2), "A-3": (0, 1, 0, 0, 1), "B-1": (0, 0, 0, 0, 0)}
