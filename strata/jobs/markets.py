@@ -113,7 +113,7 @@ def rent_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def _snapshot(spark: SparkSession, folder: str) -> DataFrame:
     home, rent = _panels(spark, folder)
-    joined, as_of = S.prepare_panels(home, rent)
+    joined, as_of = S.prepare_panels(home, rent, months=1)
     return S.latest_snapshot(S.screener_features(joined), as_of)
 
 

@@ -40,6 +40,12 @@ PICKUP_WEIGHTS = {"velocity_rank": 0.25, "acceleration_rank": 0.25, "rent_growth
 PICKUP_YOY_LOW, PICKUP_YOY_HIGH = -0.03, 0.08
 PICKUP_MIN_YIELD = 0.055
 
+# Rows a feature at month t reads back from t: the yearly change compares the forward
+# filled value twelve rows back (the rolling means reach eight, the three-row mean of
+# acceleration four). Jobs that keep only the latest months melt this many extra rows,
+# with the first of them carrying the last earlier value for the fill.
+FEATURE_LOOKBACK = 12
+
 RANKED_METRICS = {
     "mom_pct_3m_avg": "velocity_rank",
     "acceleration_3m_avg": "acceleration_rank",
@@ -190,16 +196,24 @@ def report_order():
     return [F.col("pickup_score").desc_nulls_last(), F.col(KEY).asc()]
 
 
-def prepare_panels(home: DataFrame, rent: DataFrame, pattern: str = MONTH_PATTERN):
-    """The joined long panel of ranked regions (NULL state dropped) and its last month."""
+def prepare_panels(home: DataFrame, rent: DataFrame, pattern: str = MONTH_PATTERN,
+                   months: int | None = None, fill: bool = True):
+    """The joined long panel of ranked regions (NULL state dropped) and its last month.
+
+    With ``months`` only the rows that features of the last ``months`` months read are
+    melted (``months + FEATURE_LOOKBACK`` per region), so a snapshot sorts a few rows
+    per region instead of its whole history.
+    """
     home = home.where(F.col("state_name").isNotNull())
-    return joined_panel(home, rent, pattern=pattern), last_month(home, pattern)
+    keep = None if months is None else months + FEATURE_LOOKBACK
+    return (joined_panel(home, rent, pattern=pattern, keep_last=keep, carry=fill),
+            last_month(home, pattern))
 
 
 def market_screener(home: DataFrame, rent: DataFrame, fill: bool = True,
                     pattern: str = MONTH_PATTERN) -> DataFrame:
     """The full report: one row per ranked region, best pickup score first."""
-    joined, as_of = prepare_panels(home, rent, pattern)
+    joined, as_of = prepare_panels(home, rent, pattern, months=1, fill=fill)
     features = screener_features(joined, fill=fill)
     scored = score_snapshot(latest_snapshot(features, as_of))
     return scored.select(*REPORT_COLUMNS).orderBy(*report_order())
@@ -241,7 +255,7 @@ def market_history_backtest(home: DataFrame, rent: DataFrame, months: int = 24,
     Features only look back, so they are computed once over the full history and the
     snapshot of each as-of month is a filter; ranking is per as-of month.
     """
-    joined, _ = prepare_panels(home, rent, pattern)
+    joined, _ = prepare_panels(home, rent, pattern, months=months, fill=fill)
     as_ofs = [d for _, d in month_columns(home.columns, pattern)][-months:]
     features = screener_features(joined, fill=fill)
     snap = (features.where(F.col(DATE).isin(as_ofs) & F.col("state_name").isNotNull())

@@ -12,7 +12,7 @@ import datetime as dt
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -96,8 +96,21 @@ def panel_ingest(home: DataFrame, rent: DataFrame, pattern: str = MONTH_PATTERN)
             .unionByName(r.select(F.lit("rent").alias("source"), *ids, "date", "value")))
 
 
+def _trim_history(cells: Column, data_type: T.DataType, n_months: int, keep_last: int, carry: bool) -> Column:
+    """The last ``keep_last`` cells, cleaned; with ``carry`` the first kept cell holds the
+    last usable value at or before it (what a forward fill would see there)."""
+    start = n_months - keep_last
+    cleaned = F.transform(cells, lambda x: clean_number(x, data_type))
+    if carry:
+        first = F.try_element_at(F.filter(F.slice(cleaned, 1, start + 1), lambda x: x.isNotNull()), F.lit(-1))
+    else:
+        first = F.element_at(cleaned, start + 1)
+    return F.concat(F.array(first), F.slice(cleaned, start + 2, keep_last - 1))
+
+
 def joined_panel(home: DataFrame, rent: DataFrame, keys: Sequence[str] = REGION_KEYS,
-                 pattern: str = MONTH_PATTERN) -> DataFrame:
+                 pattern: str = MONTH_PATTERN, keep_last: int | None = None,
+                 carry: bool = True) -> DataFrame:
     """Home panel with the same region's rent for each home month, long form.
 
     The join runs on the wide rows (one per region, the smallest form of the data) with
@@ -105,6 +118,11 @@ def joined_panel(home: DataFrame, rent: DataFrame, keys: Sequence[str] = REGION_
     rent column of the same date. Rent-only regions and months add nothing; rent cells
     are neither filled nor shifted. The rent side is broadcast only when Catalyst sizes
     it below the broadcast bound; otherwise this is a shuffle join.
+
+    ``keep_last`` keeps only the last months of each region (for jobs that read just
+    the latest rows): the cut is made on the wide row, before the melt and the shuffle.
+    With ``carry`` the first kept month holds the last usable value at or before it, so
+    a forward fill over the kept rows sees the same values as over the full history.
     """
     h_months = require_months(home, pattern)
     r_by_date = dict((d, c) for c, d in require_months(rent, pattern))
@@ -128,6 +146,12 @@ def joined_panel(home: DataFrame, rent: DataFrame, keys: Sequence[str] = REGION_
     r_sql = "STRING" if isinstance(r_type, T.StringType) else "DOUBLE"
     joined = joined.select(*ids, "_home_cells", F.expr(
         f"coalesce(_rent_cells, array_repeat(CAST(NULL AS {r_sql}), {len(h_months)})) AS _rent_cells"))
+    if keep_last is not None and 0 < keep_last < len(h_months):
+        n = len(h_months)
+        joined = joined.select(*ids, _trim_history(F.col("_home_cells"), h_type, n, keep_last, carry).alias("_home_cells"),
+                               _trim_history(F.col("_rent_cells"), r_type, n, keep_last, carry).alias("_rent_cells"))
+        h_months = h_months[n - keep_last:]
+        h_type = r_type = T.DoubleType()
     long = joined.select(*ids, F.expr("posexplode(arrays_zip(_home_cells, _rent_cells)) AS (_pos, _cell)"))
     dates = F.expr(_dates_literal([d for _, d in h_months]))
     return long.select(*ids, F.element_at(dates, F.col("_pos") + 1).alias("date"),

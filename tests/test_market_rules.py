@@ -155,3 +155,60 @@ def test_coerce_types_is_strict_for_times_and_lenient_for_numbers(spark):
     bad = spark.createDataFrame([("2024-02-30",)], "d string")
     with pytest.raises(Exception):
         coerce_types(bad, dates=["d"]).collect()
+
+
+def _snapshot_rows(home, rent, months, fill, last_n):
+    """Feature rows of the last ``last_n`` months, melting ``months`` (None: all) months."""
+    from strata.plans import screener as S
+    joined, as_of = S.prepare_panels(home, rent, months=months, fill=fill)
+    dates = sorted({r.date for r in joined.select("date").distinct().collect()})[-last_n:]
+    feats = S.screener_features(joined, fill=fill).where(F.col("date").isin(dates))
+    cols = [c for c in feats.columns]
+    return sorted((tuple(r[c] for c in cols) for r in feats.collect()), key=lambda t: (t[0], str(t))), cols
+
+
+def _same(a, b):
+    import math
+    if len(a) != len(b):
+        return False
+    for ra, rb in zip(a, b):
+        for x, y in zip(ra, rb):
+            if isinstance(x, float) and isinstance(y, float):
+                if not (math.isclose(x, y, rel_tol=1e-12, abs_tol=1e-15) or (math.isnan(x) and math.isnan(y))):
+                    return False
+            elif x != y:
+                return False
+    return True
+
+
+@pytest.mark.parametrize("fill", [True, False])
+def test_trimmed_history_gives_the_same_latest_features(spark, odd, fill):
+    import os
+    home = spark.read.parquet(os.path.join(odd, "home_values.parquet"))
+    rent = spark.read.parquet(os.path.join(odd, "rent_values.parquet"))
+    for months in (1, 24):
+        full, _ = _snapshot_rows(home, rent, None, fill, months)
+        trimmed, _ = _snapshot_rows(home, rent, months, fill, months)
+        assert len(full) > 0 and _same(full, trimmed)
+
+
+@pytest.mark.parametrize("fill", [True, False])
+def test_trimmed_history_carries_an_old_value_into_the_fill(spark, fill):
+    import datetime as dt
+    months = [dt.date(2020 + (i // 12), i % 12 + 1, 28) for i in range(20)]
+    names = [f"m_{d.year}_{d.month:02d}_{d.day:02d}" for d in months]
+    # Region 1 reports only in month 1 and the last month, region 2 never before the cut.
+    home_rows = [(1, 1, "A", "msa", "CA", *([100.0] + [None] * 18 + [130.0])),
+                 (2, 2, "B", "msa", "NV", *([None] * 10 + [90.0] * 9 + [99.0])),
+                 (3, 3, "C", "msa", "TX", *([50.0 + i for i in range(20)]))]
+    rent_rows = [(1, 1, "A", "msa", "CA", *([1000.0] + [None] * 19)),
+                 (3, 3, "C", "msa", "TX", *([400.0 + 2 * i for i in range(20)]))]
+    ids = "region_id long, size_rank long, region_name string, region_type string, state_name string"
+    schema = ids + "".join(f", {n} double" for n in names)
+    home = spark.createDataFrame(home_rows, schema)
+    rent = spark.createDataFrame(rent_rows, schema)
+    full, cols = _snapshot_rows(home, rent, None, fill, 1)
+    trimmed, _ = _snapshot_rows(home, rent, 1, fill, 1)
+    assert _same(full, trimmed)
+    yoy = {r[0]: r[cols.index("yoy_pct")] for r in trimmed}
+    assert (yoy[1] is not None and abs(yoy[1] - 0.3) < 1e-12) if fill else yoy[1] is None
