@@ -96,11 +96,10 @@ def panel_ingest(home: DataFrame, rent: DataFrame, pattern: str = MONTH_PATTERN)
             .unionByName(r.select(F.lit("rent").alias("source"), *ids, "date", "value")))
 
 
-def _trim_history(cells: Column, data_type: T.DataType, n_months: int, keep_last: int, carry: bool) -> Column:
-    """The last ``keep_last`` cells, cleaned; with ``carry`` the first kept cell holds the
-    last usable value at or before it (what a forward fill would see there)."""
+def _trim_history(cleaned: Column, n_months: int, keep_last: int, carry: bool) -> Column:
+    """The last ``keep_last`` of the cleaned cells; with ``carry`` the first kept cell holds
+    the last usable value at or before it (what a forward fill would see there)."""
     start = n_months - keep_last
-    cleaned = F.transform(cells, lambda x: clean_number(x, data_type))
     if carry:
         first = F.try_element_at(F.filter(F.slice(cleaned, 1, start + 1), lambda x: x.isNotNull()), F.lit(-1))
     else:
@@ -148,8 +147,11 @@ def joined_panel(home: DataFrame, rent: DataFrame, keys: Sequence[str] = REGION_
         f"coalesce(_rent_cells, array_repeat(CAST(NULL AS {r_sql}), {len(h_months)})) AS _rent_cells"))
     if keep_last is not None and 0 < keep_last < len(h_months):
         n = len(h_months)
-        joined = joined.select(*ids, _trim_history(F.col("_home_cells"), h_type, n, keep_last, carry).alias("_home_cells"),
-                               _trim_history(F.col("_rent_cells"), r_type, n, keep_last, carry).alias("_rent_cells"))
+        # Cells are cleaned in their own step, so each is parsed once though read twice.
+        joined = joined.select(*ids, F.transform("_home_cells", lambda x: clean_number(x, h_type)).alias("_home_cells"),
+                               F.transform("_rent_cells", lambda x: clean_number(x, r_type)).alias("_rent_cells"))
+        joined = joined.select(*ids, _trim_history(F.col("_home_cells"), n, keep_last, carry).alias("_home_cells"),
+                               _trim_history(F.col("_rent_cells"), n, keep_last, carry).alias("_rent_cells"))
         h_months = h_months[n - keep_last:]
         h_type = r_type = T.DoubleType()
     long = joined.select(*ids, F.expr("posexplode(arrays_zip(_home_cells, _rent_cells)) AS (_pos, _cell)"))
