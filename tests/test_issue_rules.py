@@ -1,5 +1,6 @@
 """Issue lookups, quotas, moves and links on small hand-built tables."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from strata.functions.draws import uniform_draw
@@ -181,12 +182,14 @@ def test_csv_report_round_trip_and_overwrite(spark, tmp_path):
     assert sorted(back.collect()) == sorted(df.collect())
 
 
-def test_link_graph_matches_brute_force_counts(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_link_graph_matches_brute_force_counts(spark, sf001, odd, which):
     from collections import Counter
     from strata.jobs import issues as jobs
-    got = jobs.issue_link_graph(spark, sf001).collect()
-    issues = jobs._generated(spark, sf001)
-    seeds = spark.read.parquet(f"{sf001}/issue_batches.parquet").select("request_id", "seed")
+    folder = sf001 if which == "sf001" else odd
+    got = jobs.issue_link_graph(spark, folder).collect()
+    issues = jobs._generated(spark, folder)
+    seeds = spark.read.parquet(f"{folder}/issue_batches.parquet").select("request_id", "seed")
     links = (I.link_fan_out(issues).collect() + I.link_fan_in(issues).collect()
              + I.link_random_pairs(issues, seeds).collect())
     tally = Counter()
