@@ -9,7 +9,7 @@ windows are equal. Grams that stand in one document only never travel.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -176,24 +176,25 @@ def _cut(window: int, as_text: bool):
                     (begin, end), text = runs(gone), text[~gone]
                 removed.append([{"start": int(a), "length": int(b - a)} for a, b in zip(begin, end)])
                 kept.append(text.tobytes().decode("utf-8", "ignore") if as_text else text.tobytes())
+            carried = [name for name in batch.schema.names if name.startswith("carried_")]
             yield pa.RecordBatch.from_arrays([
                 batch.column("id"), pa.array(np.diff(offsets)),
                 pa.array(removed, pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32())]))),
-                pa.array(kept, pa.string() if as_text else pa.binary()),
-            ], ["id", "n_bytes", "removed", "kept"])
+                pa.array(kept, pa.string() if as_text else pa.binary()), *(batch.column(name) for name in carried),
+            ], ["id", "n_bytes", "removed", "kept", *carried])
     return run
 
 
 def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          window: int = WINDOW, as_text: bool = False) -> DataFrame:
+                          window: int = WINDOW, as_text: bool = False, carry: Sequence[str] = ()) -> DataFrame:
     """Each document without the bytes that repeat an earlier document.
 
     A UTF-8 byte goes when a string of ``window`` bytes that covers it also starts in a
     document with a smaller id. Strings are judged on the texts as given and never cross
     documents.
 
-    Returns ``id``, ``n_bytes``, ``removed`` (array of maximal byte ranges) and ``kept``, one
-    row per input row; other columns are ignored. ``kept`` is binary, because a cut may fall
+    Returns ``id``, ``n_bytes``, ``removed`` (array of maximal byte ranges), ``kept`` and the
+    columns named in ``carry``, one row per input row; other columns are ignored. ``kept`` is binary, because a cut may fall
     inside a character; with ``as_text`` it is a string without such broken characters. A null
     text is empty. A null id neither loses bytes nor removes any. Repeated rows of one document
     do not remove each other and get equal results.
@@ -201,7 +202,8 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     if window < GRAM + 8:
         raise ValueError(f"a window needs at least {GRAM + 8} bytes, not {window}")
     ship_package(docs.sparkSession)
-    texts = pick(docs, id_col, text_col)
+    rows = pick(docs, id_col, text_col, carry)
+    texts = rows.select("id", "text")
     copies = later_copies(texts)
     originals = without(texts, copies)
     places = shared_places(originals.mapInArrow(_anchors(window), PLACES))
@@ -220,9 +222,11 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     none = F.lit(None).cast("array<struct<start:int,end:int>>")
     found = materialize(repeated.unionByName(copies.select("id", none.alias("spans"), F.lit(True).alias("copy"))),
                         "repeats")
-    return texts.join(broadcast_if_small(found, BROADCAST_BYTES), "id", "left").mapInArrow(
+    carried = "".join(f", carried_{i} {docs.schema[c].dataType.simpleString()}" for i, c in enumerate(carry))
+    cut = rows.join(broadcast_if_small(found, BROADCAST_BYTES), "id", "left").mapInArrow(
         _cut(window, as_text), "id long, n_bytes long, removed array<struct<start:int,length:int>>, kept "
-        + ("string" if as_text else "binary"))
+        + ("string" if as_text else "binary") + carried)
+    return cut.withColumnsRenamed({f"carried_{i}": c for i, c in enumerate(carry)})
 
 
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:

@@ -131,7 +131,8 @@ def posteriors(votes: np.ndarray, counts: np.ndarray, rounds: int = 500) -> np.n
     """The probability of good for each vote pattern, from how often each pattern occurs.
 
     Every rule has its own chance of each vote given a good and given a bad document; rules are
-    taken as independent given the class, and a rule that abstains tells nothing. The start takes every vote to be
+    taken as independent given the class. The final odds count only votes: that a rule abstains
+    helps to find the classes, but is no reason to reject a document. The start takes every vote to be
     right nine times in ten, which also fixes which of the two classes is the good one.
     """
     if not len(votes):
@@ -139,17 +140,19 @@ def posteriors(votes: np.ndarray, counts: np.ndarray, rounds: int = 500) -> np.n
     cast = np.stack([votes == v for v in (0, 1, -1)]).astype(float)  # vote, pattern, rule
     share = 1 / (1 + 9.0 ** (2 * cast[0].sum(axis=1) - cast[1].mean(axis=1) - 1))
     for _ in range(rounds):
-        logs = []
-        for weight in (counts * share, counts * (1 - share)):
+        odds, voted_odds = 0.0, 0.0
+        for sign, weight in ((1, counts * share), (-1, counts * (1 - share))):
             chance = np.einsum("p,vpr->vr", weight, cast) + 0.1
-            chance /= chance.sum(axis=0)
-            logs.append(np.log(weight.sum() + 1) + np.einsum("vpr,vr->p", cast[:2], np.log(chance[:2])))
-        new = 1 / (1 + np.exp(np.clip(logs[1] - logs[0], -500, 500)))
+            logs = np.log(chance / chance.sum(axis=0))
+            prior = np.log(weight.sum() + 1)
+            odds = odds + sign * (prior + np.einsum("vpr,vr->p", cast, logs))
+            voted_odds = voted_odds + sign * (prior + np.einsum("vpr,vr->p", cast[:2], logs[:2]))
+        new = 1 / (1 + np.exp(-np.clip(odds, -500, 500)))
         done = np.abs(new - share).max() < 1e-9
         share = new
         if done:
             break
-    return share
+    return 1 / (1 + np.exp(-np.clip(voted_odds, -500, 500)))
 
 
 def judge_quality(docs: DataFrame, rules: Mapping[str, Rule] = RULES, least: float = 0.5,

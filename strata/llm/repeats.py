@@ -7,7 +7,7 @@ check of their size; larger ones are joined with a shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +21,10 @@ BROADCAST_BYTES = 24 << 20
 PLACES = "anchor long, id long, place int"
 
 
-def pick(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Only the id (as a long) and the text, under fixed names, so other columns cannot clash."""
-    return docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
+def pick(docs: DataFrame, id_col: str, text_col: str, carry: Sequence[str] = ()) -> DataFrame:
+    """Only the id (as a long), the text and the carried columns, under names that cannot clash."""
+    return docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"),
+                       *(F.col(f"`{c}`").alias(f"carried_{i}") for i, c in enumerate(carry)))
 
 
 def later_copies(texts: DataFrame) -> DataFrame:
