@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 # ASCII white space: tab, line feed, vertical tab, form feed, carriage return, space.
 SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
