@@ -25,9 +25,9 @@ from .repeats import (BROADCAST_BYTES, PLACES, covered, later_copies, list_colum
 from .spans import flat_text, gram_hashes, signed, span_hashes, text_slices
 
 WINDOW = 50
-GRAM = 20
-SHARD_BYTES = 1 << 17
-MERGE_BYTES = 1 << 20
+GRAM = 26
+SHARD_BYTES = 1 << 16
+MERGE_BYTES = 1 << 18  # small enough for a merge to stay in the processor's cache
 _PLACE_BITS = 28  # a slice's places; the other bits order grams by hash
 
 
@@ -93,10 +93,11 @@ def equal_windows(texts: list[np.ndarray], owner: np.ndarray, window: int) -> np
     ``texts`` are shards of strings that each end in 0; ``owner`` has one value per place.
     """
     suffixes, block = merge([transform(t) for t in texts], window)
-    starts = np.flatnonzero(np.r_[True, block[1:] != block[:-1]])
-    least = np.minimum.reduceat(owner[suffixes], starts)
-    out = np.empty_like(owner)
-    out[suffixes] = np.repeat(least, np.diff(np.r_[starts, len(block)]))
+    out = owner.copy()
+    if len(block):
+        starts = np.flatnonzero(np.r_[True, block[1:] != block[:-1]])
+        least = np.minimum.reduceat(owner[suffixes], starts)
+        out[suffixes] = np.repeat(least, np.diff(np.r_[starts, len(block)]))
     return out
 
 

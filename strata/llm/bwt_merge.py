@@ -31,12 +31,15 @@ def transform(text: np.ndarray) -> Transform:
     strings = int(ends.sum())
     rank = text.astype(np.int64) + strings
     rank[ends] = np.arange(strings)
-    step = 0
+    step, size = 0, strings + int(text.max(initial=0)) + 1
     while True:
-        key = rank
         if step:
             key = rank * (n + 1)
             key[:-step] += rank[step:] + 1
+        else:  # the first three characters at once
+            key = rank * size ** 2
+            key[:-1] += rank[1:] * size
+            key[:-2] += rank[2:]
         order = np.argsort(key)
         ordered = key[order]
         dense = np.zeros(n, np.int64)
@@ -45,37 +48,39 @@ def transform(text: np.ndarray) -> Transform:
         rank[order] = dense
         if n == 0 or dense[-1] == n - 1:
             break
-        step = step * 2 or 1
+        step = step * 2 or 3
     return Transform(text[order - 1] if n else text, order, strings)
 
 
 def merge(shards: list[Transform], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The merged suffixes, and a number per suffix that is equal for equal prefixes.
+    """The repeated prefixes of ``depth`` characters among all shards' suffixes.
 
-    Suffixes are places in the shards' concatenated texts. Two suffixes get the same number
-    exactly when their first ``depth`` characters are equal and hold no string end.
+    Returns suffixes, as places in the shards' concatenated texts, in merged order, and a number
+    for each that is equal exactly for equal prefixes. Suffixes whose prefix is unique, or holds
+    a string's end, are left out: an extension of a unique prefix is unique, so they are dropped
+    from the interleaving as soon as a round tells them from the others.
     """
     sizes = [len(s.before) for s in shards]
-    base = np.repeat(np.cumsum(sizes) - sizes, sizes)
+    base = np.repeat(np.cumsum(sizes) - sizes, sizes).astype(np.int32)
     before = np.concatenate([s.before for s in shards])
-    suffixes = np.concatenate([s.suffixes for s in shards]) + base
-    kind = np.uint8 if len(shards) <= 256 else np.uint16 if len(shards) <= 65536 else np.int64
-    ends = np.repeat(np.arange(len(shards)), [s.strings for s in shards]).astype(kind)
-    turn = np.repeat(np.arange(len(shards)), sizes).astype(kind)
-    block = np.zeros(len(turn), np.int64)
+    suffixes = np.concatenate([s.suffixes for s in shards]).astype(np.int32) + base
+    # Where the suffix that starts one character earlier stands in its own shard.
+    earlier, at = np.zeros(len(before), np.int32), 0
+    for s in shards:
+        inner = np.flatnonzero(s.before)
+        earlier[at + inner[np.argsort(s.before[inner], kind="stable")]] = at + s.strings + np.arange(len(inner))
+        at += len(s.before)
+
+    turn = np.arange(len(before), dtype=np.int32)
+    block = np.zeros(len(turn), np.int32)
     for _ in range(depth):
-        char = np.empty_like(before)
-        char[np.argsort(turn, kind="stable")] = before
-        inner = np.flatnonzero(char)
-        inner = inner[np.argsort(char[inner], kind="stable")]
-        char, old = char[inner], block[inner]
-        turn = np.concatenate([ends, turn[inner]])
-        block = np.arange(len(turn))
-        fresh = np.ones(len(inner), bool)
-        fresh[1:] = (char[1:] != char[:-1]) | (old[1:] != old[:-1])
-        block[len(ends):] = len(ends) - 1 + np.cumsum(fresh)
-        if len(block) and block[-1] == len(block) - 1:
-            break
-    merged = np.empty_like(suffixes)
-    merged[np.argsort(turn, kind="stable")] = suffixes
-    return merged, block
+        char = before[turn]
+        order = np.argsort(char, kind="stable")
+        order = order[np.searchsorted(char[order], 1):]
+        char, old = char[order], block[order]
+        fresh = np.ones(len(order) + 1, bool)
+        fresh[1:-1] = (char[1:] != char[:-1]) | (old[1:] != old[:-1])
+        repeated = ~(fresh[:-1] & fresh[1:])
+        turn = earlier[turn[order[repeated]]]
+        block = np.cumsum(fresh[:-1], dtype=np.int32)[repeated]
+    return suffixes[turn], block

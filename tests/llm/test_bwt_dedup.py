@@ -31,17 +31,26 @@ def ended(*strings: bytes) -> np.ndarray:
     return np.concatenate([np.r_[np.frombuffer(s, np.uint8), np.uint8(0)] for s in strings])
 
 
-def test_merged_transforms_equal_one_sort():
+def test_a_transform_sorts_all_suffixes():
+    text = ended(b"banana", b"", b"ananas")
+    found = transform(text)
+    ends = np.flatnonzero(text == 0)
+    strings = [bytes(text[p:ends[ends >= p][0]]) for p in found.suffixes]
+    assert strings == sorted(strings)
+    assert found.before.tolist() == text[found.suffixes - 1].tolist()
+
+
+def test_merging_finds_exactly_the_repeated_prefixes():
     shards = [ended(b"banana", b"ananas"), ended(b"bandana"), ended(b"an", b"nan", b"banana")]
     text = np.concatenate(shards)
-    merged, block = merge([transform(s) for s in shards], depth=20)
-    assert merged.tolist() == transform(text).suffixes.tolist()
-    assert len(set(block.tolist())) == len(text)
-    prefix = lambda p: bytes(text[p:p + 3])
-    merged, block = merge([transform(s) for s in shards], depth=3)
-    for p, b in zip(merged, block):
-        for q, c in zip(merged, block):
-            assert (b == c) == (p == q or (prefix(p) == prefix(q) and len(prefix(p)) == 3 and 0 not in prefix(p)))
+    for depth in (1, 2, 3, 6, 9):
+        groups = {}
+        for p in range(len(text) - depth + 1):
+            if (text[p:p + depth] > 0).all():
+                groups.setdefault(bytes(text[p:p + depth]), set()).add(p)
+        suffixes, block = merge([transform(s) for s in shards], depth)
+        got = [set(suffixes[block == b].tolist()) for b in np.unique(block)]
+        assert got == [groups[g] for g in sorted(groups) if len(groups[g]) > 1]
 
 
 def test_equal_windows_get_their_least_owner():
