@@ -20,8 +20,8 @@ from ..operators.joins import broadcast_if_small
 from ..session import materialize, ship_package
 from ..tables import read_table
 from .bwt_merge import merge, transform
-from .repeats import (BROADCAST_BYTES, PLACES, covered, later_copies, list_column, pick, ragged, runs,
-                      shared_places, without)
+from .repeats import (BROADCAST_BYTES, PLACES, covered, later_copies, list_column, pick, ragged, release_shuffles,
+                      runs, shared_places, without)
 from .spans import flat_text, gram_hashes, signed, span_hashes, text_slices
 
 WINDOW = 50
@@ -157,6 +157,24 @@ def _merge_pieces(window: int):
     return run
 
 
+def _join_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's spans, sorted and with those that touch made one."""
+    for batch in batches:
+        spans = batch.column("spans")
+        flat, at = spans.flatten(), list_column(spans)[1]
+        start, end = (flat.field(k).to_numpy(zero_copy_only=False) for k in (0, 1))
+        doc = np.repeat(np.arange(len(batch)), np.diff(at))
+        order = np.lexsort([end, start, doc])
+        doc, start, end = doc[order], start[order], end[order]
+        new = np.ones(len(doc) + 1, bool)  # a later window also ends later, so the last end is the largest
+        new[1:-1] = (doc[1:] != doc[:-1]) | (start[1:] > end[:-1])
+        first, last = np.flatnonzero(new[:-1]), np.flatnonzero(new[1:])
+        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.ListArray.from_arrays(
+            pa.array(np.searchsorted(doc[first], np.arange(len(batch) + 1)).astype(np.int32)),
+            pa.StructArray.from_arrays([pa.array(start[first]), pa.array(end[last])], ["start", "end"]))],
+            ["id", "spans"])
+
+
 def _cut(window: int, as_text: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -208,6 +226,7 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     copies = later_copies(texts)
     originals = without(texts, copies)
     places = shared_places(originals.mapInArrow(_anchors(window), PLACES))
+    release_shuffles(docs.sparkSession)
     pieces = (originals.join(broadcast_if_small(places, BROADCAST_BYTES), "id")
               .mapInArrow(_pieces(window), "anchor long, code long, id long, place int, piece binary"))
     distinct = pieces.groupBy("anchor", "code", "piece").agg(F.min("id").alias("first"), F.max("id").alias("last"))
@@ -219,10 +238,13 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
                    F.array(span(F.col("place"), F.col("place") + F.col("windows") - 1 + window))).otherwise(
         F.transform(offsets, lambda i: span(F.col("place") + i, F.col("place") + i + window)))
     repeated = (pieces.drop("piece").join(owners, ["anchor", "code"]).where("low < id")
-                .groupBy("id").agg(F.flatten(F.collect_list(spans)).alias("spans")).withColumn("copy", F.lit(False)))
+                .groupBy("id").agg(F.flatten(F.collect_list(spans)).alias("spans"))
+                .mapInArrow(_join_spans, "id long, spans array<struct<start:int,end:int>>")
+                .withColumn("copy", F.lit(False)))
     none = F.lit(None).cast("array<struct<start:int,end:int>>")
     found = materialize(repeated.unionByName(copies.select("id", none.alias("spans"), F.lit(True).alias("copy"))),
                         "repeats")
+    release_shuffles(docs.sparkSession)
     carried = "".join(f", carried_{i} {docs.schema[c].dataType.simpleString()}" for i, c in enumerate(carry))
     cut = rows.join(broadcast_if_small(found, BROADCAST_BYTES), "id", "left").mapInArrow(
         _cut(window, as_text), "id long, n_bytes long, removed array<struct<start:int,length:int>>, kept "

@@ -7,17 +7,18 @@ check of their size; larger ones are joined with a shuffle.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.joins import broadcast_if_small
 from ..session import materialize
 
-BROADCAST_BYTES = 24 << 20
+BROADCAST_BYTES = 48 << 20
 PLACES = "anchor long, id long, place int"
 
 
@@ -82,6 +83,16 @@ def shared_places(anchors: DataFrame) -> DataFrame:
     return materialize(found.groupBy("id").agg(F.collect_set("place").alias("places")), "places")
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps now.
+
+    It does so when the driver's JVM collects the plans that own them, which may otherwise take
+    until long after the next steps have filled the disks too.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The concatenated ranges ``start .. start + length - 1``."""
     total = int(lengths.sum())
