@@ -28,6 +28,7 @@ WINDOW = 50
 GRAM = 26
 SHARD_BYTES = 1 << 16
 MERGE_BYTES = 1 << 18  # small enough for a merge to stay in the processor's cache
+SLICE_BYTES = 1 << 17  # the window arrays of a slice stay in the processor's cache
 _PLACE_BITS = 28  # a slice's places; the other bits order grams by hash
 
 
@@ -51,7 +52,7 @@ def _window_grams(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[n
 def _anchors(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, _, data, offsets in text_slices(batch.column("text")):
+            for first, _, data, offsets in text_slices(batch.column("text"), SLICE_BYTES):
                 grams, _, own = _window_grams(data, offsets, window)
                 own = own[np.r_[True, own[1:] != own[:-1]]] if len(own) else own
                 doc = np.searchsorted(offsets, own, side="right") - 1
@@ -66,7 +67,7 @@ def _pieces(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             places, at = list_column(batch.column("places"))
-            for first, last, data, offsets in text_slices(batch.column("text")):
+            for first, last, data, offsets in text_slices(batch.column("text"), SLICE_BYTES):
                 grams, fits, own = _window_grams(data, offsets, window)
                 shared = np.zeros(len(data), bool)
                 shared[places[at[first]:at[last]] + np.repeat(offsets[:-1], np.diff(at[first:last + 1]))] = True
@@ -82,8 +83,8 @@ def _pieces(window: int):
                 yield pa.RecordBatch.from_arrays([
                     pa.array(signed(grams[gram])), pa.array(signed(span_hashes(data, begin, end, lane=1))),
                     batch.column("id").take(pa.array(first + doc)),
-                    pa.array((begin - offsets[doc]).astype(np.int32)), pieces,
-                ], ["anchor", "code", "id", "place", "piece"])
+                    pa.array((begin - offsets[doc]).astype(np.int32)), pa.array((gram - begin).astype(np.int32)), pieces,
+                ], ["anchor", "code", "id", "place", "gram_at", "piece"])
     return run
 
 
@@ -101,17 +102,29 @@ def equal_windows(texts: list[np.ndarray], owner: np.ndarray, window: int) -> np
     return out
 
 
+def _may_repeat(data: np.ndarray, offsets: np.ndarray, gram_at: np.ndarray, window: int) -> np.ndarray:
+    """Pieces that share more than their gram with another piece.
+
+    A window holds half of its other bytes or more on one side of its gram, so a piece has no
+    window in common with others when neither longer side occurs twice.
+    """
+    out, more = np.zeros(len(gram_at), bool), (window - GRAM) // 2
+    gram = offsets[:-1] + gram_at
+    for start, end in ((gram - more, gram + GRAM), (gram, gram + GRAM + more)):
+        fits = np.flatnonzero((start >= offsets[:-1]) & (end <= offsets[1:]))
+        _, code, times = np.unique(span_hashes(data, start[fits], end[fits]), return_inverse=True, return_counts=True)
+        out[fits] |= times[code] > 1
+    return out
+
+
 def _first_owners(table: pa.Table, window: int) -> pa.RecordBatch:
     """Per piece, the least id that each of its windows starts in."""
     data, offsets = flat_text(table.column("piece"))
-    lengths, n = np.diff(offsets), len(table)
-    anchor, first = table.column("anchor").to_numpy(), table.column("first").to_numpy()
+    lengths = np.diff(offsets)
+    first = table.column("first").to_numpy()
     counts = lengths - window + 1
     owners = np.repeat(first, counts)
-    several = np.zeros(n, bool)
-    several[1:] = anchor[1:] == anchor[:-1]
-    several[:-1] |= several[1:]
-    some = np.flatnonzero(several)
+    some = np.flatnonzero(_may_repeat(data, offsets, table.column("gram_at").to_numpy(), window))
     if len(some):
         size = lengths[some] + 1
         text = np.zeros(int(size.sum()), np.uint16)
@@ -228,8 +241,8 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     places = shared_places(originals.mapInArrow(_anchors(window), PLACES))
     release_shuffles(docs.sparkSession)
     pieces = (originals.join(broadcast_if_small(places, BROADCAST_BYTES), "id")
-              .mapInArrow(_pieces(window), "anchor long, code long, id long, place int, piece binary"))
-    distinct = pieces.groupBy("anchor", "code", "piece").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+              .mapInArrow(_pieces(window), "anchor long, code long, id long, place int, gram_at int, piece binary"))
+    distinct = pieces.groupBy("anchor", "code", "gram_at", "piece").agg(F.min("id").alias("first"), F.max("id").alias("last"))
     owners = (distinct.repartition("anchor").sortWithinPartitions("anchor", "code").mapInArrow(
         _merge_pieces(window), "anchor long, code long, windows int, low long, high long, firsts array<long>"))
     span = lambda start, end: F.struct(start.cast("int").alias("start"), end.cast("int").alias("end"))
@@ -237,7 +250,7 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     spans = F.when(F.col("high") < F.col("id"),
                    F.array(span(F.col("place"), F.col("place") + F.col("windows") - 1 + window))).otherwise(
         F.transform(offsets, lambda i: span(F.col("place") + i, F.col("place") + i + window)))
-    repeated = (pieces.drop("piece").join(owners, ["anchor", "code"]).where("low < id")
+    repeated = (pieces.drop("piece", "gram_at").join(owners, ["anchor", "code"]).where("low < id")
                 .groupBy("id").agg(F.flatten(F.collect_list(spans)).alias("spans"))
                 .mapInArrow(_join_spans, "id long, spans array<struct<start:int,end:int>>")
                 .withColumn("copy", F.lit(False)))

@@ -42,7 +42,7 @@ def without(texts: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def _in_company(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows whose anchor also occurs under another id, from rows sorted by anchor and id.
+    """Rows whose anchor also occurs under another id, from rows sorted by anchor.
 
     The first and the last anchor of the partition may go on in the next one, so their rows
     are always passed on: a place too many costs work later, never a wrong result.
@@ -55,13 +55,12 @@ def _in_company(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = np.flatnonzero(np.r_[True, anchor[1:] != anchor[:-1]])
         ids = held.column("id").to_numpy()
         if len(starts) == 1:  # one anchor fills the batch: pass it on once it is known to be shared
-            if edge or ids[0] != ids[-1]:
+            if edge or ids.min() != ids.max():
                 yield from held.select(["id", "place"]).to_batches()
                 held, edge = held.slice(len(held) - 1, 1), True
             continue
         done = starts[-1]
-        ends = np.append(starts[1:], len(anchor)) - 1
-        keep = ids[starts] != ids[ends]
+        keep = np.minimum.reduceat(ids, starts) != np.maximum.reduceat(ids, starts)
         keep[0] |= edge
         rows = np.repeat(keep, np.diff(np.append(starts, len(anchor))))[:done]
         yield from held.slice(0, done).filter(pa.array(rows)).select(["id", "place"]).to_batches()
@@ -78,7 +77,7 @@ def shared_places(anchors: DataFrame) -> DataFrame:
     its sorted rows.
     """
     dealt = (anchors.where("id is not null").repartitionByRange("anchor", "id", "place")
-             .sortWithinPartitions("anchor", "id", "place"))
+             .sortWithinPartitions("anchor"))
     found = dealt.mapInArrow(_in_company, "id long, place int")
     return materialize(found.groupBy("id").agg(F.collect_set("place").alias("places")), "places")
 
