@@ -23,9 +23,12 @@ from .components import connected_components
 from .repeats import BROADCAST_BYTES, pick
 from .spans import signed, text_slices
 from .weighted_minhash import (BANDS, FREQUENCY_ROWS, band_keys, frequency_row, rarity, read_shingles, similarities,
-                               weighted_samples)
+                               sketches, weighted_samples)
 
 SIMILARITY = 0.8
+# Of the 60 bits of two sketches, on average 6 differ at a similarity of 0.8 and 24 at 0.2. More
+# than 18 differ for one in ten million pairs at 0.8; such pairs are not compared in full.
+DIFFERENT_BITS = 18
 
 
 def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -44,11 +47,13 @@ def _buckets(shared_idf):
         for batch in batches:
             for first, last, data, offsets in text_slices(batch.column("text")):
                 shingles = read_shingles(data, offsets)
-                keys = band_keys(weighted_samples(shingles, shared_idf.value, last - first))
+                samples = weighted_samples(shingles, shared_idf.value, last - first)
+                keys = band_keys(samples)
                 some = np.unique(shingles.text)  # texts without words have no samples
                 yield pa.RecordBatch.from_arrays([
                     pa.array(signed(keys[some].ravel())),
-                    batch.column("id").take(pa.array(first + np.repeat(some, BANDS)))], ["bucket", "id"])
+                    batch.column("id").take(pa.array(first + np.repeat(some, BANDS))),
+                    pa.array(signed(np.repeat(sketches(samples[some]), BANDS)))], ["bucket", "id", "sketch"])
     return run
 
 
@@ -80,6 +85,7 @@ def group_near_copies(docs: DataFrame, least: float = SIMILARITY, id_col: str =
     """
     spark = docs.sparkSession
     ship_package(spark)
+    different_bits = DIFFERENT_BITS + round(30 * max(0.0, SIMILARITY - least))
     texts = pick(docs, id_col, text_col)
     marks = texts.select("id", F.md5(F.coalesce("text", F.lit(""))).alias("digest"))
     firsts = materialize(marks.where("id is not null").groupBy("digest").agg(
@@ -96,7 +102,7 @@ def group_near_copies(docs: DataFrame, least: float = SIMILARITY, id_col: str =
     frequencies[table.column("row").to_numpy()] = table.column("n").to_numpy()
     shared_idf = spark.sparkContext.broadcast(rarity(frequencies, firsts.count()))
 
-    bands = originals.mapInArrow(_buckets(shared_idf), "bucket long, id long")
+    bands = materialize(originals.mapInArrow(_buckets(shared_idf), "bucket long, id long, sketch long"), "bands")
     shared = bands.groupBy("bucket").agg(F.min("id").alias("a"), F.max("id").alias("b"), F.count("*").alias("size"))
     members = materialize(bands.join(shared.where("a < b").select("bucket", "size"), "bucket").distinct(), "members")
     # Texts in large buckets are likely centres: most others were edited from them.
@@ -116,17 +122,20 @@ def group_near_copies(docs: DataFrame, least: float = SIMILARITY, id_col: str =
             break
         chosen = materialize(
             members.groupBy("bucket", F.pmod(F.xxhash64("id"), F.lit(centres)).alias("share"))
-            .agg(F.max_by(F.struct("id", "group"), F.struct("weight", -F.col("id"))).alias("c"))
-            .select("bucket", F.col("c.id").alias("centre"), F.col("c.group").alias("centre_group")), "centres")
+            .agg(F.max_by(F.struct("id", "group", "sketch"), F.struct("weight", -F.col("id"))).alias("c"))
+            .select("bucket", F.col("c.id").alias("centre"), F.col("c.group").alias("centre_group"),
+                    F.col("c.sketch").alias("centre_sketch")), "centres")
+        left, right = (broadcast_if_small(found.toDF(side, f"text_{side}"), BROADCAST_BYTES) for side in "uv")
         pairs = (members.join(chosen, "bucket").where("group != centre_group")
+                 .where(F.bit_count(F.col("sketch").bitwiseXOR(F.col("centre_sketch"))) <= different_bits)
                  .select(F.greatest("id", "centre").alias("u"), F.least("id", "centre").alias("v")).distinct())
-        alike = (pairs.join(found.toDF("u", "text_u"), "u").join(found.toDF("v", "text_v"), "v")
+        alike = (pairs.join(left, "u").join(right, "v")
                  .mapInArrow(_linked(shared_idf, least), "u long, v long"))
         links = materialize(links.unionByName(alike), "links")
         groups = connected_components(links)
         members = (members.join(chosen.select("bucket", F.col("centre").alias("id")), ["bucket", "id"], "left_anti")
-                   .select("bucket", "id", "weight"))
-        centres *= 4
+                   .select("bucket", "id", "sketch", "weight"))
+        centres *= 16
     return (texts.select("id").join(broadcast_if_small(groups, BROADCAST_BYTES), "id", "left")
             .select("id", F.coalesce("component", "id").alias("class_id")))
 

@@ -87,6 +87,12 @@ def band_keys(samples: np.ndarray, bands: int = BANDS) -> np.ndarray:
     return key
 
 
+def sketches(samples: np.ndarray) -> np.ndarray:
+    """One bit of each of up to 64 samples; equal samples give equal bits, others do half the time."""
+    bits = mix(samples.copy()) & np.uint64(1)
+    return (bits << np.arange(samples.shape[1], dtype=np.uint64)).sum(axis=1, dtype=np.uint64)
+
+
 def similarities(left: Shingles, right: Shingles, idf: np.ndarray, pairs: int) -> np.ndarray:
     """The weighted Jaccard similarity of each pair of texts (0 when neither has words)."""
     text = np.r_[left.text, right.text]
