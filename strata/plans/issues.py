@@ -220,30 +220,21 @@ def status_summary(applied: DataFrame, n: Column, p1: Column, p2: Column) -> Dat
 
 # ---------------------------------------------------------------- generation
 
-# Default wording pools for generated test issues (our own text).
-VERBS = ["Add", "Fix", "Update", "Remove", "Refactor", "Document", "Test", "Review", "Optimise", "Migrate",
-         "Validate", "Monitor", "Configure", "Automate", "Clean up", "Investigate", "Harden", "Simplify",
-         "Localise", "Instrument"]
-COMPONENTS = ["login page", "search index", "billing export", "report builder", "user settings", "audit log",
-              "notification service", "file uploader", "dashboard widgets", "payment gateway", "API client",
-              "data importer", "permission checks", "session cache", "email templates", "mobile layout",
-              "onboarding flow", "invoice generator", "job scheduler", "rate limiter", "feature flags",
-              "metrics pipeline", "help centre", "backup task"]
-QUALIFIERS = ["for large accounts", "on slow networks", "after the last release", "in dark mode",
-              "for new users", "under heavy load", "behind the proxy", "for archived records", "on weekends"]
-TEMPLATES = ["The {c} needs attention before the next release.",
-             "Users report unexpected behaviour in the {c}.",
-             "We should revisit how the {c} handles edge cases.",
-             "The {c} is slower than expected in production.",
-             "Follow-up work on the {c} from the last planning meeting.",
-             "The {c} lacks tests for recent changes.",
-             "Support asked for clearer errors from the {c}.",
-             "The {c} should log enough detail to debug failures."]
-CRITERIA = ["Behaviour is covered by automated tests", "Documentation is updated", "No regression in the smoke suite",
-            "Errors are shown with a clear message", "Change is reviewed by a second engineer",
-            "Metrics show no slowdown", "Feature flag guards the change"]
+# Default wording of generated test issues: the upkeep of a botanical garden.
+VERBS = ["Water", "Prune", "Repot", "Label", "Weigh", "Photograph", "Graft", "Mulch", "Count", "Relocate", "Sketch"]
+COMPONENTS = ["the orchid house", "bed 14", "the tallest fern", "the seed cabinet", "the lily pond", "the south hedge",
+              "the cactus bench", "the herb spiral", "the moss wall", "the old magnolia", "the compost bays",
+              "the tea terrace", "the bamboo grove"]
+QUALIFIERS = ["at dawn", "once the frost is over", "with rain water", "by hand", "from the ladder", "during the open day"]
+TEMPLATES = ["A visitor asked why {c} looks so pale this spring.",
+             "Two volunteers have an hour on Saturday for {c}.",
+             "The gardener's diary mentions {c} three times this week.",
+             "Snails were seen near {c} after the storm.",
+             "Nobody has measured {c} since last autumn."]
+CRITERIA = ["No leaf is left on the path", "The plant card shows the Latin name", "Soil is moist two fingers deep",
+            "Tools are back on their hooks", "The bees were not disturbed"]
 FIXED_LABELS = ["generated", "test-data"]
-EXTRA_LABELS = ["backend", "frontend", "ux", "performance", "security", "tech-debt", "docs", "infra", "qa"]
+EXTRA_LABELS = ["shade", "greenhouse", "perennial", "seedlings", "irrigation", "volunteers", "rare-species"]
 PRIORITIES = ["Highest", "High", "Medium", "Low", "Lowest"]
 RANDOM_TYPES = ["Task", "Story", "Bug"]
 DEFAULT_TYPE = "Task"

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PAGE_SCHEMA = ("issues array<struct<id:string, key:string, fields:struct<status:struct<name:string>>>>, "
+PAGE_SCHEMA = ("issues array<struct<id:string, key:string, fields:variant>>, "
                "nextPageToken string, isLast boolean, _corrupt_record string")
 JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
 
@@ -32,14 +32,15 @@ def quarantined_pages(pages: DataFrame) -> DataFrame:
 def flatten_pages(pages: DataFrame) -> DataFrame:
     """One ``(issue_key, status)`` row per listed issue, in page then list order.
 
-    Issues without a key (missing, NULL or empty) are dropped; a missing status is ''.
+    Issues without a key (missing, NULL or empty) are dropped; a missing status, or one of
+    another shape, is ''.
     """
     parsed = parse_pages(pages).where("_valid")
     rows = parsed.select("export_id", "project_key", "page_no", F.posexplode("page.issues").alias("pos", "issue"))
     rows = rows.where(F.col("issue.key").isNotNull() & (F.col("issue.key") != ""))
     return rows.select("export_id", "project_key", "page_no", F.col("pos").cast("int"),
                        F.col("issue.key").alias("issue_key"),
-                       F.coalesce(F.col("issue.fields.status.name"), F.lit("")).alias("status"))
+                       F.coalesce(F.try_variant_get("issue.fields", "$.status.name", "string"), F.lit("")).alias("status"))
 
 
 def issue_union(frames: Sequence[DataFrame]) -> DataFrame:

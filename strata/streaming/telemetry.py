@@ -35,26 +35,24 @@ def _write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 
 
 def stage_arrivals(spark: SparkSession, source: str, staging: str, quarantine: str, checkpoint: str,
-                   watermark: str = "6 hours", max_files_per_trigger: int | None = None) -> None:
+                   max_files_per_trigger: int | None = None) -> None:
     """Run the ingest stream until every available file is processed.
 
     ``source`` is a Parquet file, folder or glob of raw samples; ``staging`` and
-    ``quarantine`` receive one folder per micro-batch.
+    ``quarantine`` receive one folder per micro-batch. Every row is kept, however late it
+    arrives; repeats are dropped when the staged rows are read as a whole.
     """
     reader = spark.readStream.schema(GPS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.parquet(stream_path(source))
-    deduped = (raw.withColumn("_arrival", F.col("received_at").cast("timestamp"))
-               .withWatermark("_arrival", watermark)
-               .dropDuplicatesWithinWatermark(GPS_SCHEMA.fieldNames()).drop("_arrival"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         ok = F.coalesce(valid_clock(), F.lit(False))
         _write_batch(batch.where(~ok), quarantine, batch_id)
         _write_batch(batch.where(ok), staging, batch_id)
 
-    query = (deduped.writeStream.foreachBatch(handle)
+    query = (raw.writeStream.foreachBatch(handle)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -84,28 +82,13 @@ def ingest_trace(spark: SparkSession, source: str, out_root: str) -> DataFrame:
     return spark.read.parquet(trace_path)
 
 
-def late_arrival_stream(spark: SparkSession, source: str, out_root: str, watermark: str = "6 hours",
-                        late_after_s: float = 60.0) -> DataFrame:
+def late_arrival_stream(spark: SparkSession, source: str, out_root: str, late_after_s: float = 60.0) -> DataFrame:
     """Late-arrival counts per vehicle and sample hour over the sample stream.
 
-    Each micro-batch writes its partial counts (idempotently, by batch id); the final
-    result merges the partials, so re-sends count as separate arrivals while exact
-    repeats, dropped in the stream, count once.
+    Arrivals are staged by the stream and counted as a whole, so re-sends count as separate
+    arrivals while exact repeats count once, even when they come in different micro-batches.
     """
-    partials = os.path.join(out_root, "late_partials")
-    raw = spark.readStream.schema(GPS_SCHEMA).parquet(stream_path(source))
-    deduped = (raw.where(valid_clock()).withColumn("_arrival", F.col("received_at").cast("timestamp"))
-               .withWatermark("_arrival", watermark)
-               .dropDuplicatesWithinWatermark(GPS_SCHEMA.fieldNames()).drop("_arrival"))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(late_arrivals(batch, late_after_s), partials, batch_id)
-
-    query = (deduped.writeStream.foreachBatch(handle)
-             .option("checkpointLocation", os.path.join(out_root, "_late_checkpoint"))
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    parts = spark.read.parquet(partials)
-    return parts.groupBy("vehicle_id", "hour").agg(
-        F.sum("arrivals").alias("arrivals"), F.sum("late").alias("late"),
-        F.max("max_delay_s").alias("max_delay_s"))
+    staging = os.path.join(out_root, "late_arrivals")
+    stage_arrivals(spark, source, staging, os.path.join(out_root, "late_quarantine"),
+                   os.path.join(out_root, "_late_checkpoint"))
+    return late_arrivals(read_staged(spark, staging).distinct(), late_after_s)

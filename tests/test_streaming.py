@@ -35,3 +35,14 @@ def test_stream_resumes_without_loss_or_repeats(spark):
     assert [r["acceleration_ms2"] for r in rows] == [4.0, 5.0, 6.0]
     again = stream.ingest_trace(spark, src, out)
     assert again.count() == 3
+
+
+def test_rows_far_behind_earlier_ones_are_kept(spark):
+    root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    src, out = os.path.join(root, "in"), os.path.join(root, "out")
+    t0, s = dt.datetime(2024, 1, 1, 12, 0, 0), dt.timedelta(seconds=1)
+    for trip, start in ((10, t0), (11, t0 - dt.timedelta(hours=7))):
+        _write(spark, src, [(1, trip, start + i * s, 1.0, 1.0, 10.0, start + (i + 1) * s) for i in range(3)])
+        trace, late = stream.ingest_trace(spark, src, out), stream.late_arrival_stream(spark, src, out)
+    assert trace.count() == 6
+    assert sum(r["arrivals"] for r in late.collect()) == 6
