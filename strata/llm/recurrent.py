@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 
 from .repeats import ragged
-from .spans import span_hashes, word_spans
+from .spans import slices, span_hashes, word_spans
 
 WINDOW, STRIDE = 48, 40
 HIDDEN, WORD_SIZE, CHAR_SIZE, CHAR_ROWS = 8, 8, 8, 4096
@@ -37,7 +37,10 @@ class Words(NamedTuple):
 def read_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     data = _LOWER[data]
     starts, ends, first = word_spans(data, offsets, _BREAKS)
-    hashes, seen, code = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+    hashes = np.concatenate([np.zeros(0, np.uint64), *(
+        span_hashes(data[offsets[i]:offsets[j]], starts[first[i]:first[j]] - offsets[i], ends[first[i]:first[j]] - offsets[i])
+        for i, j in slices(offsets))])
+    hashes, seen, code = np.unique(hashes, return_index=True, return_inverse=True)
     starts, lengths = starts[seen], (ends - starts)[seen]
     place = ragged(starts, lengths)
     begin, end = np.repeat(starts, lengths), np.repeat(starts + lengths, lengths)

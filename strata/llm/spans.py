@@ -90,6 +90,8 @@ def _powers(n: int, lane: int) -> tuple[np.ndarray, np.ndarray]:
             row = np.full(size, b, np.uint64)
             row[0] = 1
             both.append(np.cumprod(row, dtype=np.uint64))
+        if size > 2 * SLICE_BYTES:  # for one very long text; not worth keeping
+            return both[0], both[1]
         _POWERS[lane] = (both[0], both[1])
     return _POWERS[lane]
 
