@@ -50,7 +50,8 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no passage of a benchmark item."""
-    found = find_phrases(docs, read_table(spark, folder, "benchmark"))
+    # Written first: a filter pushed below the search would split each text once per candidate.
+    found = materialize(find_phrases(docs, read_table(spark, folder, "benchmark")), "phrases-found")
     return _without(docs, found.where("size(matches) > 0").select("id"))
 
 

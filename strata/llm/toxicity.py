@@ -21,7 +21,7 @@ from .recurrent import Weights, text_logits, train
 from .spans import flat_text, text_slices
 
 # The most labelled documents of each class that training reads.
-SAMPLE_PER_CLASS = 800
+SAMPLE_PER_CLASS = 1200
 REJECT_FROM = 0.7
 
 

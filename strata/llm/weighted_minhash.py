@@ -18,7 +18,7 @@ SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 15, 4
 # Document frequencies are kept for hashed shingles, which bounds their table.
 FREQUENCY_ROWS = 1 << 18
-_DRAWS = 1 << 15
+_DRAWS = 1 << 14
 _SALT = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -61,7 +61,7 @@ def _draws(samples: int) -> tuple[np.ndarray, ...]:
 
 
 def weighted_samples(shingles: Shingles, idf: np.ndarray, texts: int, samples: int = BANDS * BAND_ROWS,
-                     step: int = 16_384) -> np.ndarray:
+                     step: int = 4096) -> np.ndarray:
     """One row of 64-bit samples for each text; equal samples mean equal picks."""
     r, inverse, log_c, shift = _draws(samples)
     out = np.full((texts, samples), ~np.uint64(0))
