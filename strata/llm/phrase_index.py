@@ -17,7 +17,6 @@ from ..tables import read_table
 from .repeats import BROADCAST_BYTES, pick
 
 PHRASE_WORDS = 10
-CANDIDATE_BYTES = 4 << 20  # lists of structs take many times their stored size in memory
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Words are runs of a-z, 0-9 and all characters beyond ASCII, once A-Z are lower case.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -97,7 +96,7 @@ def find_phrases(docs: DataFrame, items: DataFrame, size: int = PHRASE_WORDS, sl
         c["item"].alias("item"), c["start"].alias("start"), c["length"].alias("length"), exact(c).alias("exact"),
         (near(c) if slack else F.lit(False)).alias("near")))
     kept = F.transform(F.filter(matches, lambda m: m["exact"] | m["near"]), lambda m: m.dropFields("near"))
-    return (texts.join(broadcast_if_small(candidates, CANDIDATE_BYTES), "id", "left")
+    return (texts.join(candidates, "id", "left")
             .withColumn("w", words(F.col("text"))).withColumn("n_words", F.size("w"))
             .select("id", F.col("n_words").cast("long"), F.coalesce(kept, F.array()).alias("matches")))
 
