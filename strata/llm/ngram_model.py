@@ -1,9 +1,10 @@
 """Scoring texts with language models that are spread over the cluster.
 
 Neither the vocabulary nor the model ever stands in one place. Documents are turned into codes
-of their batch's dictionary, words are counted and scored once each, and the figures travel
-back to the batches that asked for them. The model backs off from words to their spelling, which
-also tells how likely a word is that training never saw.
+of their batch's dictionary, words and word n-grams are counted once each, and the figures travel
+back to the batches that asked for them. The model backs off from a word's context to its
+frequency and from there to its spelling, which also tells how likely a word is that training
+never saw.
 """
 
 from __future__ import annotations
@@ -20,11 +21,19 @@ from pyspark.sql import functions as F
 from ..session import materialize, ship_package
 from ..tables import read_table
 from .ngram_trie import LEAST_CONTEXT, ORDER, SYMBOL_BITS, Trie, log10_of, spelled
-from .spans import flat_text
+from .repeats import release_shuffles
+from .spans import flat_text, mix
 
 # How many distinct words one task scores.
 WORDS_PER_PART = 400_000
 SMOOTHING = 0.1
+# How many distinct n-grams of batches one part of the n-gram counts takes in.
+GRAMS_PER_PART = 1_000_000
+# For each n-gram length from two words on: so many observations speak for the shorter context.
+# Of the weights tried (5 to 2000 and 1 to 2000), these make held-out texts most likely.
+CONTEXT_WEIGHTS = (2000.0, 5.0)
+WORD_ORDER = 1 + len(CONTEXT_WEIGHTS)  # words in the longest n-gram
+_TEXT_START = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,28 +102,106 @@ def _spell(words: pa.Table, answers: pa.Table) -> pa.Table:
                      "spelling": log10_of(np.add.reduceat(cost.astype(np.int64), at[:-1]))})
 
 
-def _score_texts(docs: pa.Table, words: pa.Table) -> pa.Table:
-    n = len(words)
-    seen, score = np.zeros(n), np.zeros(n)
-    place = words.column("place").to_numpy()
-    seen[place], score[place] = words.column("n").to_numpy(), words.column("score").to_numpy()
+def _word_grams(docs: pa.Table, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray], list[np.ndarray]]:
+    """(word of each token, where texts begin, places that end an n-gram, hashes of these n-grams).
+
+    The last two have one entry for each length from two words on. The start of a text counts as
+    a word, and its end is the last of ``keys``, which holds a hash for each word of the batch.
+    """
     data, offsets = flat_text(docs.column("codes"))
-    codes, offsets = np.frombuffer(data.tobytes(), np.uint32), offsets // 4
-    total = lambda values: np.diff(np.r_[0, np.cumsum(values[codes])][offsets]) + values[n - 1]
-    return pa.table({"id": docs.column("id"), "train": docs.column("train"), "n_tokens": np.diff(offsets) + 1,
-                     "n_known": total((seen > 0).astype(np.int64)),
-                     "base": total(np.log10(seen + SMOOTHING)), "score": total(score)})
+    begin = offsets // 4 + np.arange(len(offsets))
+    word = np.full(begin[-1], len(keys) - 1, np.int64)
+    inner = np.ones(len(word), bool)
+    inner[begin[1:] - 1] = False
+    word[inner] = np.frombuffer(data.tobytes(), np.uint32)
+    place = np.arange(len(word)) - np.repeat(begin[:-1], np.diff(begin))
+    own = keys[word]
+    ends, grams, shorter = [], [], own
+    for size in range(2, WORD_ORDER + 1):
+        before = np.roll(shorter, 1)
+        if size == 2:
+            before[begin[:-1]] = _TEXT_START
+        shorter = mix(before * np.uint64(2 * size + 1) + own)
+        ends.append(np.flatnonzero(place >= size - 2))
+        grams.append(shorter[ends[-1]])
+    return word, begin, ends, grams
+
+
+def _by_place(words: pa.Table, name: str) -> np.ndarray:
+    values = words.column(name).to_numpy()
+    out = np.zeros(len(values), values.dtype)
+    out[words.column("place").to_numpy()] = values
+    return out
+
+
+def _packed(hashes: np.ndarray) -> bytes:
+    """Sorted hashes as the bytes of their steps, highest bytes together, which compress well."""
+    return np.diff(hashes, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel(), dtype=np.uint64)
+
+
+def _ask(part_bits: int):
+    """The distinct word n-grams of a batch in order, cut into parts, with their counts in training."""
+    def run(docs: pa.Table, words: pa.Table) -> pa.Table:
+        _, begin, ends, grams = _word_grams(docs, _by_place(words, "key").view(np.uint64))
+        train = np.repeat(docs.column("train").to_numpy().astype(float), np.diff(begin))
+        grams, code = np.unique(np.concatenate(grams), return_inverse=True)
+        n = np.bincount(code, train[np.concatenate(ends)], minlength=len(grams)).astype(np.float32)
+        part = (grams >> np.uint64(64 - part_bits)).astype(np.int32)
+        at = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
+        cut = lambda values, write: pa.array([write(v) for v in np.split(values, at[1:])], pa.binary())
+        return pa.table({"chunk": pa.array(np.full(len(at), docs.column("chunk")[0].as_py())),
+                         "part": part[at], "grams": cut(grams, _packed), "n": cut(n, np.ndarray.tobytes)})
+    return run
+
+
+def _count(table: pa.Table) -> pa.Table:
+    """How often training holds each n-gram that the batches ask for, in the order they ask."""
+    grams = np.concatenate([_unpacked(row.as_py()) for row in table.column("grams")])
+    n, offsets = flat_text(table.column("n"))
+    _, code = np.unique(grams, return_inverse=True)
+    counts = np.bincount(code, np.frombuffer(n.tobytes(), np.float32))[code].astype(np.float32)
+    return pa.table({"batch": table.column("chunk"), "part": table.column("part"), "counts": pa.array(
+        [c.tobytes() for c in np.split(counts, offsets[1:-1] // 4)], pa.binary())})
+
+
+def _score_texts(docs: pa.Table, found: pa.Table) -> pa.Table:
+    words = found.filter(pc.is_valid(found.column("place")))
+    answers = found.filter(pc.is_valid(found.column("part"))).sort_by("part")
+    seen, score = _by_place(words, "n").astype(float), _by_place(words, "score") * np.log(10)
+    word, begin, ends, grams = _word_grams(docs, _by_place(words, "key").view(np.uint64))
+    _, code = np.unique(np.concatenate(grams), return_inverse=True)
+    counts = np.frombuffer(flat_text(answers.column("counts"))[0].tobytes(), np.float32)[code].astype(float)
+    chance, shorter = score[word], seen[word]
+    for weight, end, n in zip(CONTEXT_WEIGHTS, ends, np.split(counts, np.cumsum([len(e) for e in ends])[:-1])):
+        context = np.roll(shorter, 1)
+        if len(end) == len(word):
+            context[begin[:-1]] = seen[-1]  # as many texts begin as end
+        with np.errstate(divide="ignore"):
+            chance[end] = (np.logaddexp(np.log(n), np.log(weight) + chance[end])
+                           - np.log(context[end] + weight))
+        shorter = np.zeros(len(word))
+        shorter[end] = n
+    total = lambda values: np.add.reduceat(values, begin[:-1])
+    return pa.table({"id": docs.column("id"), "train": docs.column("train"), "n_tokens": np.diff(begin),
+                     "n_known": total((seen > 0).astype(np.int64)[word]),
+                     "base": total(np.log10(seen + SMOOTHING)[word]), "score": total(chance) / np.log(10)})
 
 
 def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Log10 probabilities of every text under two models learned from the rows where ``train`` holds.
 
     A text is its words, with A-Z in lower case, and then one end. ``base_score`` takes words by
-    their smoothed frequency alone; ``score`` backs off to their spelling, with up to five
-    characters of context. Both take all words that training did not see for one word. Also returns ``id``, ``train``, ``n_tokens`` (ends included), ``n_known`` (tokens
-    seen in training) and ``train_tokens``. One row comes out per row in, null ids and repeated
-    rows included; a null text is empty; other columns are ignored. Without training rows all
-    characters are equally likely.
+    their smoothed frequency alone and takes all words that training did not see for one word.
+    ``score`` takes each word after the two before it, and backs off to shorter contexts, to the
+    word's frequency and to its spelling, with up to five characters of context. Also returns
+    ``id``, ``train``, ``n_tokens`` (ends included), ``n_known`` (tokens seen in training) and
+    ``train_tokens``. One row comes out per row in, null ids and repeated rows included; a null
+    text is empty; other columns are ignored. Without training rows all characters are equally
+    likely.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -135,16 +222,26 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     scored = materialize(vocabulary.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(
         _spell, "word string, n long, spelling double"), "spellings")
     # A word's frequency is smoothed by its spelling, which counts as much as one observation of
-    # every distinct word. All unseen words together have what spelling leaves to them.
-    chance, weight = F.pow(F.lit(10.0), "spelling"), float(max(size["distinct"], 1))
-    unseen = 1 - (scored.where("n > 0").agg(F.sum(chance)).first()[0] or 0.0)
-    mass = F.when(F.col("n") > 0, F.col("n") + weight * chance).otherwise(weight * max(unseen, 1e-9))
-    scored = scored.withColumn("score", F.log10(mass / (size["tokens"] + weight)))
+    # every distinct word. Long unseen words are too unlikely for anything but logarithms.
+    weight = float(max(size["distinct"], 1))
+    mass = F.when(F.col("n") > 0, F.log10(F.col("n") + weight * F.pow(F.lit(10.0), "spelling"))).otherwise(
+        float(np.log10(weight)) + F.col("spelling"))
+    scored = scored.withColumn("score", mass - float(np.log10(size["tokens"] + weight)))
 
+    key = F.xxhash64("word").alias("key")
     back = (asked.drop("n").join(scored.drop("spelling"), "word")
-            .select(F.col("chunk").alias("batch"), "place", "n", "score"))
-    found = (coded.where("codes is not null").select("chunk", "id", "train", "codes").groupBy("chunk")
-             .cogroup(back.groupBy("batch"))
+            .select(F.col("chunk").alias("batch"), "place", key, "n", "score"))
+    coded_texts = coded.where("codes is not null").select("chunk", "id", "train", "codes")
+    tokens = coded_texts.agg(F.sum(F.length("codes") / 4 + 1)).first()[0] or 0
+    part_bits = max(5, int(tokens * (WORD_ORDER - 1) / GRAMS_PER_PART).bit_length())
+    release_shuffles(spark)
+    answers = materialize(coded_texts.groupBy("chunk")
+                          .cogroup(asked.select(F.col("chunk").alias("batch"), "place", key).groupBy("batch"))
+                          .applyInArrow(_ask(part_bits), "chunk long, part int, grams binary, n binary")
+                          .groupBy("part").applyInArrow(_count, "batch long, part int, counts binary"), "contexts")
+    release_shuffles(spark)
+    found = (coded_texts.groupBy("chunk")
+             .cogroup(back.unionByName(answers, allowMissingColumns=True).groupBy("batch"))
              .applyInArrow(_score_texts, "id long, train boolean, n_tokens long, n_known long, base double, score double"))
     scale = float(np.log10(size["tokens"] + SMOOTHING * (size["distinct"] + 1)))
     return found.select("id", "train", "n_tokens", "n_known", F.lit(size["tokens"]).cast("long").alias("train_tokens"),

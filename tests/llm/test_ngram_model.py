@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from samples import documents, odd_texts
-from strata.llm.ngram_model import score_texts, text_scores
+from strata.llm.ngram_model import CONTEXT_WEIGHTS, score_texts, text_scores
 from strata.llm.ngram_trie import ORDER, SYMBOL_BITS, SYMBOLS, Increasing, Trie, log10_of, spelled
 from strata.tables import read_table
 
@@ -51,10 +51,51 @@ def test_odd_rows(spark):
         if i is not None:
             assert (r.n_tokens, r.n_known, r.train_tokens) == want[i][:3] and isclose(r.base_score, want[i][3])
     untaught = score_texts(docs, F.lit(False)).where("id = 1").first()
-    assert isclose(untaught.score, 0, abs_tol=1e-6)
+    assert isclose(untaught.score, -log10(SYMBOLS), abs_tol=1e-3)  # the end alone, as one of all characters
     assert score_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_word_order_and_the_spelling_of_new_words_count(spark):
+    text = "the small dog chased the old cat over the wet garden wall"
+    shuffled = "wall the over dog the cat garden small chased wet old the"
+    texts = [text] * 20 + [text, shuffled, text + " chasden", text + " qxzvkjw"]
+    got = {r.id: r for r in score_texts(documents(spark, texts), F.col("doc_id") < 20).collect()}
+    assert isclose(got[20].base_score, got[21].base_score) and got[20].score > got[21].score + 5
+    assert isclose(got[22].base_score, got[23].base_score) and got[22].score > got[23].score + 1
+
+
+def by_hand_in_context(texts, train, word_chance):
+    """Each text's log10 probability from counted words, pairs and triples."""
+    counts = Counter()
+    for text in (t for i, t in enumerate(texts) if train(i)):
+        words = ["<start>", *tokens(text)]
+        counts.update(tuple(words[i:i + n]) for n in (1, 2, 3) for i in range(len(words) - n + 1))
+    out = []
+    for text in texts:
+        words, total = ["<start>", *tokens(text)], 0
+        for i in range(1, len(words)):
+            p = word_chance[words[i]]
+            for n in (2, 3)[:i]:
+                gram = tuple(words[i - n + 1:i + 1])
+                weight = CONTEXT_WEIGHTS[n - 2]
+                p = (counts[gram] + weight * p) / (counts[gram[:-1]] + weight)
+            total += log10(p)
+        out.append(total)
+    return out
+
+
+def test_contexts_match_counts_by_hand(spark):
+    texts = ["a b a b c", "b a b", "", "c c c a b", "a b c", "b c a"]
+    got = [r.score for r in score_texts(documents(spark, texts), F.col("doc_id") < 4).orderBy("id").collect()]
+    n = Counter(t for text in texts[:4] for t in tokens(text))
+    data, at = np.frombuffer(b"abc", np.uint8), np.array([0, 1, 2, 3, 3])
+    grams, starts = spelled(data, at)
+    costs = Trie(grams, np.repeat([n["a"], n["b"], n["c"], n[""]], np.diff(starts))).costs(grams)
+    spelling = 10.0 ** log10_of(np.add.reduceat(costs, starts[:-1]))
+    chance = {w: (n[w] + 4 * s) / (n.total() + 4) for w, s in zip(["a", "b", "c", ""], spelling)}
+    assert np.allclose(got, by_hand_in_context(texts, lambda i: i < 4, chance), atol=1e-4)
+
+
 def test_probabilities_after_any_context_sum_to_one():
     words = [b"banana", b"band", b"", b"an", "é".encode(), b"bananas"]
     data, at = np.frombuffer(b"".join(words), np.uint8), np.cumsum([0, *map(len, words)])
