@@ -1,4 +1,8 @@
-"""Grouping near copies by weighted MinHash.
+"""Grouping near copies by weighted and plain MinHash.
+
+Rare shingles weigh more than common ones. In a very large group of edits the shared text is
+itself common, so its weight would shrink until the edits no longer look alike. Texts are
+therefore also sampled and compared without weights.
 
 Texts that share a band of samples are compared, but never all with all. In every bucket a few
 central texts are compared with the others; texts already known to be in one group need no
@@ -22,8 +26,8 @@ from ..tables import read_table
 from .components import connected_components
 from .repeats import BROADCAST_BYTES, pick
 from .spans import signed, text_slices
-from .weighted_minhash import (BANDS, FREQUENCY_ROWS, band_keys, frequency_row, rarity, read_shingles, similarities,
-                               sketches, weighted_samples)
+from .weighted_minhash import (BANDS, FREQUENCY_ROWS, band_keys, frequency_row, plain_samples, rarity, read_shingles,
+                               similarities, sketches, weighted_samples)
 
 SIMILARITY = 0.8
 # Of the 60 bits of two sketches, on average 6 differ at a similarity of 0.8 and 24 at 0.2. More
@@ -47,13 +51,13 @@ def _buckets(shared_idf):
         for batch in batches:
             for first, last, data, offsets in text_slices(batch.column("text")):
                 shingles = read_shingles(data, offsets)
-                samples = weighted_samples(shingles, shared_idf.value, last - first)
-                keys = band_keys(samples)
                 some = np.unique(shingles.text)  # texts without words have no samples
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(signed(keys[some].ravel())),
-                    batch.column("id").take(pa.array(first + np.repeat(some, BANDS))),
-                    pa.array(signed(np.repeat(sketches(samples[some]), BANDS)))], ["bucket", "id", "sketch"])
+                for samples in (weighted_samples(shingles, shared_idf.value, last - first),
+                                plain_samples(shingles, last - first)):
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(signed(band_keys(samples)[some].ravel())),
+                        batch.column("id").take(pa.array(first + np.repeat(some, BANDS))),
+                        pa.array(signed(np.repeat(sketches(samples[some]), BANDS)))], ["bucket", "id", "sketch"])
     return run
 
 
@@ -68,7 +72,7 @@ def _linked(shared_idf, least: float):
                              for first, _, data, offsets in text_slices(part.column(side))]
                     sides.append(type(found[0][1])(np.concatenate([s.text + first for first, s in found]),
                                                    *(np.concatenate([s[i] for _, s in found]) for i in (1, 2))))
-                alike = similarities(*sides, shared_idf.value, len(part)) >= least
+                alike = similarities(*sides, shared_idf.value, len(part), plain=True) >= least
                 yield part.select(["u", "v"]).filter(pa.array(alike))
     return run
 
@@ -77,9 +81,9 @@ def group_near_copies(docs: DataFrame, least: float = SIMILARITY, id_col: str =
                       text_col: str = "text") -> DataFrame:
     """``id`` and ``class_id``, the least id among a document's direct and indirect near copies.
 
-    Two texts are near copies when the weighted Jaccard similarity of their five-word shingles,
-    weighted by TF-IDF over all documents, is at least ``least``; equal texts always are, empty
-    ones included. Pairs at 0.8 are found with a probability of 0.9996, more similar ones with a
+    Two texts are near copies when the Jaccard similarity of their five-word shingles, either
+    plain or weighted by TF-IDF over all documents, is at least ``least``; equal texts always are,
+    empty ones included. Pairs at 0.8 are found with a probability of 0.9996, more similar ones with a
     higher one. One row comes out per row in. A null id is its own class, with a null class id.
     Repeated rows of one document share a class. Other columns are ignored.
     """

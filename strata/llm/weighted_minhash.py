@@ -78,6 +78,18 @@ def weighted_samples(shingles: Shingles, idf: np.ndarray, texts: int, samples: i
     return out
 
 
+def plain_samples(shingles: Shingles, texts: int, samples: int = BANDS * BAND_ROWS, step: int = 4096) -> np.ndarray:
+    """Like ``weighted_samples``, but two texts agree as often as their sets of shingles do."""
+    salt = mix(np.arange(1, 2 * samples + 1, dtype=np.uint64) * _SALT)
+    out = np.full((texts, samples), ~np.uint64(0))
+    for at in range(0, len(shingles.text), step):
+        text, hashes = shingles.text[at:at + step], shingles.hashes[at:at + step]
+        scrambled = (hashes[:, None] ^ salt[:samples]) * (salt[samples:] | np.uint64(1))
+        begin = np.flatnonzero(np.r_[True, text[1:] != text[:-1]])
+        out[text[begin]] = np.minimum(out[text[begin]], np.minimum.reduceat(scrambled, begin))
+    return out
+
+
 def band_keys(samples: np.ndarray, bands: int = BANDS) -> np.ndarray:
     """A 64-bit key for each text and band."""
     parts = samples.reshape(len(samples), bands, -1)
@@ -93,8 +105,11 @@ def sketches(samples: np.ndarray) -> np.ndarray:
     return (bits << np.arange(samples.shape[1], dtype=np.uint64)).sum(axis=1, dtype=np.uint64)
 
 
-def similarities(left: Shingles, right: Shingles, idf: np.ndarray, pairs: int) -> np.ndarray:
-    """The weighted Jaccard similarity of each pair of texts (0 when neither has words)."""
+def similarities(left: Shingles, right: Shingles, idf: np.ndarray, pairs: int, plain: bool = False) -> np.ndarray:
+    """The weighted Jaccard similarity of each pair of texts (0 when neither has words).
+
+    With ``plain``, the similarity of their sets of shingles where that is higher.
+    """
     text = np.r_[left.text, right.text]
     hashes = np.r_[left.hashes, right.hashes]
     order = np.lexsort([hashes, text])
@@ -103,4 +118,8 @@ def similarities(left: Shingles, right: Shingles, idf: np.ndarray, pairs: int) -
     both = np.flatnonzero((text[1:] == text[:-1]) & (hashes[1:] == hashes[:-1])) if len(text) else text
     weight = idf[frequency_row(hashes)].astype(np.float64)
     shared = np.bincount(text[both], np.minimum(counts[both], counts[both + 1]) * weight[both], minlength=pairs)
-    return shared / np.maximum(np.bincount(text, counts * weight, minlength=pairs) - shared, 1e-300)
+    weighted = shared / np.maximum(np.bincount(text, counts * weight, minlength=pairs) - shared, 1e-300)
+    if not plain:
+        return weighted
+    common = np.bincount(text[both], minlength=pairs)
+    return np.maximum(weighted, common / np.maximum(np.bincount(text, minlength=pairs) - common, 1))

@@ -37,7 +37,7 @@ def by_hand(texts, least=0.8):
     for i, j in {(i, j) for ids in where.values() for i in ids for j in ids if i < j}:
         a, b = bags[i], bags[j]
         low, high = (sum(pick(a[s], b[s]) * idf[s] for s in a | b) for pick in (min, max))
-        if (texts[i] or "") == (texts[j] or "") or high and low / high >= least:
+        if (texts[i] or "") == (texts[j] or "") or high and max(low / high, len(a.keys() & b.keys()) / len(a.keys() | b.keys())) >= least:
             root[max(find(i), find(j))] = min(find(i), find(j))
     return {i: find(i) for i in texts}
 
@@ -65,6 +65,17 @@ def test_a_chain_and_a_star_of_edits_are_one_class(spark):
     assert got[82] == 82 and got[83] == got[84] == 83 and got[85] == 85
 
 
+def test_edits_of_a_text_that_fill_a_third_of_the_rows_are_one_class(spark):
+    base, edits = prose(7, 404).split(), []
+    for i in range(100):
+        words = list(base)
+        words[10 + i % 30:400:50] = [f"new{i}x{k}" for k in range(8)]  # 40 of 400 shingles change
+        edits.append(" ".join(words))
+    texts = [" ".join(base), *edits, *(prose(1000 + i, 60) for i in range(200))]
+    got = {r.id: r.class_id for r in group_near_copies(documents(spark, texts)).collect()}
+    assert {got[i] for i in range(101)} == {0} and all(got[i] == i for i in range(101, 301))
+
+
 def test_odd_rows(spark):
     docs = documents(spark, odd_texts(), extra=[(None, "a", None, None, None), (0, odd_texts()[0], None, None, None)])
     got = [(r.id, r.class_id) for r in group_near_copies(docs).collect()]
