@@ -2,9 +2,10 @@
 
 Every window of ``window`` bytes belongs to the smallest hash among its inner grams, so equal
 windows always belong to equal grams. Runs of windows of one gram are cut out as pieces, equal
-pieces are folded into one, and all pieces of a gram meet in one task. There the pieces are
+pieces are folded into one, and the pieces of a gram meet in one task. There the pieces are
 split into shards, each shard gets a transform, and the merge of the transforms tells which
-windows are equal. Grams that stand in one document only never travel.
+windows are equal. A gram with too many pieces for that is spread over many tasks, and its
+windows are counted one by one. Grams that stand in one document only never travel.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +30,9 @@ WINDOW = 50
 GRAM = 26
 SHARD_BYTES = 1 << 16
 MERGE_BYTES = 1 << 18  # small enough for a merge to stay in the processor's cache
+GRAM_BYTES = 1 << 22  # a merge takes up to 50 times the memory of its pieces
 SLICE_BYTES = 1 << 17  # the window arrays of a slice stay in the processor's cache
+_OWNERS = ["anchor", "code", "windows", "low", "high", "firsts", "piece"]
 _PLACE_BITS = 28  # a slice's places; the other bits order grams by hash
 
 
@@ -147,10 +151,27 @@ def _first_owners(table: pa.Table, window: int) -> pa.RecordBatch:
     return out.filter(pa.array(table.column("last").to_numpy() > low))
 
 
+def _passed_on(table: pa.Table, window: int) -> pa.Table:
+    """Pieces that are not merged here, in the columns of those that are."""
+    windows = pc.subtract(pc.binary_length(table.column("piece")), window - 1).cast(pa.int32())
+    return pa.table([table.column("anchor"), table.column("code"), windows, table.column("first"), table.column("last"),
+                     pa.nulls(len(table), pa.list_(pa.int64())), table.column("piece")], _OWNERS)
+
+
 def _merge_pieces(window: int):
+    """Merge the pieces of each gram, from rows sorted by gram.
+
+    The first and the last gram of the partition may go on in the next one, and a gram may have
+    more than ``GRAM_BYTES`` of pieces. Their pieces are passed on as they are.
+    """
+    def merged(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        if len(table):
+            out = _first_owners(table, window)
+            yield pa.RecordBatch.from_arrays([*out.columns, pa.nulls(len(out), pa.binary())], _OWNERS)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
-        size = 0
+        size, passed = 0, None
         for batch in batches:
             for at in range(0, len(batch), 10_000):
                 held.append(batch.slice(at, 10_000))
@@ -159,17 +180,41 @@ def _merge_pieces(window: int):
                     continue
                 table = pa.Table.from_batches(held)
                 anchor = table.column("anchor").to_numpy()
-                done = int(np.searchsorted(anchor, anchor[-1]))  # the last gram may go on
-                if done:
-                    yield _first_owners(table.slice(0, done), window)
-                    held, size = table.slice(done).to_batches(), 0
-        if size or held:
-            table = pa.Table.from_batches(held)
-            if len(table):
-                yield _first_owners(table, window)
+                passed = anchor[0] if passed is None else passed
+                skip = int(np.searchsorted(anchor, passed, side="right"))
+                done = max(skip, int(np.searchsorted(anchor, anchor[-1])))  # the last gram may go on
+                yield from _passed_on(table.slice(0, skip), window).to_batches()
+                yield from merged(table.slice(skip, done - skip))
+                rest = table.slice(done)
+                if rest.column("piece").nbytes > GRAM_BYTES:
+                    yield from _passed_on(rest, window).to_batches()
+                    passed, rest = anchor[-1], rest.slice(len(rest))
+                held, size = rest.to_batches(), 0
+        table = pa.Table.from_batches(held) if held else None
+        if table:
+            anchor = table.column("anchor").to_numpy()
+            skip = int(np.searchsorted(anchor, anchor[0] if passed is None else passed, side="right"))
+            done = max(skip, int(np.searchsorted(anchor, anchor[-1])))
+            yield from _passed_on(table.slice(0, skip), window).to_batches()
+            yield from merged(table.slice(skip, done - skip))
+            yield from _passed_on(table.slice(done), window).to_batches()
     return run
 
 
+def _count_windows(pieces: DataFrame, window: int) -> DataFrame:
+    """What a merge tells about the pieces, from the least id of each single window."""
+    windows = pieces.withColumn("at", F.explode(F.sequence(F.lit(1), F.col("windows")))).withColumn(
+        "bytes", F.substring("piece", F.col("at"), F.lit(window))).drop("piece", "firsts")
+    repeated = materialize(windows.groupBy("bytes").agg(F.min("low").alias("least"), F.max("high").alias("most"))
+                           .where("least < most").drop("most"), "windows")
+    found = windows.join(broadcast_if_small(repeated, BROADCAST_BYTES), "bytes").groupBy("anchor", "code").agg(
+        F.max("windows").alias("windows"), F.min("low").alias("first"), F.max("high").alias("last"),
+        F.map_from_entries(F.collect_set(F.struct("at", "least"))).alias("known"))
+    firsts = F.transform(F.sequence(F.lit(1), F.col("windows")), lambda i: F.coalesce(F.col("known")[i], "first"))
+    return found.withColumn("firsts", firsts).where(F.col("last") > F.array_min("firsts")).select(
+        "anchor", "code", "windows", F.array_min("firsts").alias("low"), F.array_max("firsts").alias("high"), "firsts")
+
+
 def _join_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document's spans, sorted and with those that touch made one."""
     for batch in batches:
@@ -243,8 +288,12 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     pieces = (originals.join(broadcast_if_small(places, BROADCAST_BYTES), "id")
               .mapInArrow(_pieces(window), "anchor long, code long, id long, place int, gram_at int, piece binary"))
     distinct = pieces.groupBy("anchor", "code", "gram_at", "piece").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    owners = (distinct.repartition("anchor").sortWithinPartitions("anchor", "code").mapInArrow(
-        _merge_pieces(window), "anchor long, code long, windows int, low long, high long, firsts array<long>"))
+    merged = materialize(distinct.repartitionByRange("anchor", "code").sortWithinPartitions("anchor", "code").mapInArrow(
+        _merge_pieces(window),
+        "anchor long, code long, windows int, low long, high long, firsts array<long>, piece binary"), "owners")
+    release_shuffles(docs.sparkSession)
+    owners = merged.where("piece is null").drop("piece").unionByName(
+        _count_windows(merged.where("piece is not null"), window))
     span = lambda start, end: F.struct(start.cast("int").alias("start"), end.cast("int").alias("end"))
     offsets = F.filter(F.sequence(F.lit(0), F.col("windows") - 1), lambda i: F.get("firsts", i) < F.col("id"))
     spans = F.when(F.col("high") < F.col("id"),

@@ -1,10 +1,11 @@
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from samples import documents, odd_texts
-from strata.llm.bwt_dedup import equal_windows, remove_repeated_bytes, repeated_strings
+from samples import documents, odd_texts, prose
+from strata.llm.bwt_dedup import GRAM_BYTES, _merge_pieces, equal_windows, remove_repeated_bytes, repeated_strings
 from strata.llm.bwt_merge import merge, transform
 from strata.tables import read_table
 
@@ -67,6 +68,28 @@ def test_odd_texts_match_the_definition(spark):
     assert got == by_hand(enumerate(texts))
 
 
+def test_a_gram_with_many_pieces_is_not_held_in_one_task():
+    n, taken = 1000, []
+
+    def batches():
+        for k in range(3 * GRAM_BYTES // (60 * n)):
+            taken.append(k)
+            ids = np.arange(k * n, (k + 1) * n)
+            yield pa.record_batch({"anchor": np.full(n, 7), "code": ids, "gram_at": np.full(n, 20, np.int32),
+                                   "piece": pa.array([b"%020d" % i + b"f" * 40 for i in ids]), "first": ids, "last": ids})
+
+    next(_merge_pieces(50)(batches()))
+    assert len(taken) * n * 60 < 2 * GRAM_BYTES
+
+
+def test_a_common_footer_after_differing_texts_matches_the_definition(spark):
+    footer = " All rights reserved by the makers of this page, 2020"
+    texts = [prose(i % 250, 12) + f" {i % 7}" + footer[i % 3:] for i in range(600)]
+    got = {r.id: (r.n_bytes, sum(s.length for s in r.removed), len(r.removed), bytes(r.kept))
+           for r in remove_repeated_bytes(documents(spark, texts)).collect()}
+    assert got == by_hand(enumerate(texts))
+
+
 def test_stored_documents_match_the_definition(spark, folder):
     rows = [(r.doc_id, r.text) for r in read_table(spark, folder, "documents").collect()]
     want = {i: (n, gone, runs, hashlib.sha256(kept).hexdigest()) for i, (n, gone, runs, kept) in by_hand(rows).items()}
