@@ -8,7 +8,7 @@ Texts that share a band of samples are compared, but never all with all. In ever
 central texts are compared with the others; texts already known to be in one group need no
 further comparison, and a text that was compared with its whole bucket leaves it. Rounds with
 ever more centres go on until no bucket holds two groups, so every pair that shares a bucket
-is either compared or joined through others.
+is either compared or joined through others, unless their sketches differ too much.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from .weighted_minhash import (BANDS, FREQUENCY_ROWS, band_keys, frequency_row,
 
 SIMILARITY = 0.8
 # Of the 60 bits of two sketches, on average 6 differ at a similarity of 0.8 and 24 at 0.2. More
-# than 18 differ for one in ten million pairs at 0.8; such pairs are not compared in full.
+# than 18 differ for one to four in a million pairs at 0.8; such pairs are not compared in full.
 DIFFERENT_BITS = 18
 
 
@@ -83,8 +83,8 @@ def group_near_copies(docs: DataFrame, least: float = SIMILARITY, id_col: str =
 
     Two texts are near copies when the Jaccard similarity of their five-word shingles, either
     plain or weighted by TF-IDF over all documents, is at least ``least``; equal texts always are,
-    empty ones included. Pairs at 0.8 are found with a probability of 0.9996, more similar ones with a
-    higher one. One row comes out per row in. A null id is its own class, with a null class id.
+    empty ones included. Pairs at 0.8 share a bucket with a probability of 0.9996, more similar ones with a
+    higher one; the test of their sketches then loses up to four in a million. One row comes out per row in. A null id is its own class, with a null class id.
     Repeated rows of one document share a class. Other columns are ignored.
     """
     spark = docs.sparkSession
