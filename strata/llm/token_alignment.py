@@ -6,33 +6,61 @@ distinct pairs are numbered by a minimal perfect hash, so a count table is a den
 the vectors of all tasks are summed in a tree. A second pass aligns the documents again and
 looks its pairs up, checking each key.
 
-Texts are cut before spaces and line feeds that follow a visible character: both tokenizers
-always start a token there. Each distinct unit is aligned once per task.
+Texts are cut into units that both tokenizers treat alone; each distinct unit is aligned once
+per task.
 """
 
 from __future__ import annotations
 
 import os
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import materialize, ship_package
 from ..tables import read_table
-from .merge_tree import KNOWN_UNITS, OUTPUT_BYTES, UNITS, byte_letters
+from .merge_tree import byte_letters
 from .perfect_hash import PerfectHash
 from .repeats import pick
+from .text_units import UnitNumbers, string_together, text_slices
 
 LOOKUP_PAIRS = 4_000_000  # pairs in one broadcast table; more are looked up in turn
 SEGMENT = 1 << 16  # hash numbers per row of a count vector
 BRANCHES = 16
-_COUNTED_PAIRS = 1 << 20
+COUNTED_PAIRS = 1 << 20  # pairs that a task holds before it passes their counts on
+ID_BITS = 20  # of a token id; a pair has twice as many
+ID_MASK = (1 << ID_BITS) - 1
+
+
+@dataclass
+class AlignedUnits:
+    """Per unit: the numbers of tokens, groups and links, its groups as text, and whether the
+    second tokenizer changed its bytes. Links are sorted by unit, each distinct pair of a group
+    once with how often it is linked there."""
+    totals: np.ndarray
+    texts: list[str]
+    changed: np.ndarray
+    owners: np.ndarray
+    pairs: np.ndarray
+    times: np.ndarray
+
+
+def _spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The places start, start + 1, ... of every run, one run after the other."""
+    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+
+
+def _distinct(groups: np.ndarray, ids: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
+    """Each group's distinct ids: (ids, times, first place per group, number per group)."""
+    keys, times = np.unique(groups << ID_BITS | ids, return_counts=True)
+    number = np.bincount(keys >> ID_BITS, minlength=count)
+    return keys & ID_MASK, times, np.cumsum(number) - number, number
 
 
 class Aligner:
@@ -44,64 +72,69 @@ class Aligner:
 
         self.a = Tokenizer.from_str(first)
         self.a.encode_special_tokens = True
-        letters = byte_letters()
-        self.a_bytes = {i: bytes(map(letters.__getitem__, piece)) for piece, i in self.a.get_vocab(False).items()
-                        if all(c in letters for c in piece)}
         self.b = SentencePieceProcessor(model_proto=second)
+        self.a_lengths = np.zeros(self.a.get_vocab_size(), np.int64)
+        letters = byte_letters()
+        for piece, i in self.a.get_vocab(False).items():
+            self.a_lengths[i] = len(piece) if all(c in letters for c in piece) else 0
         self.b_bytes = []
         for i in range(self.b.get_piece_size()):
             piece = self.b.id_to_piece(i)
             self.b_bytes.append(bytes([int(piece[3:-1], 16)]) if self.b.is_byte(i)
-                                else piece.replace("▁", " ").encode())
-
-    def align(self, units: list[str]) -> Iterator[list[tuple[list[int], list[int]]] | None]:
-        """Each unit's groups of linked ids; None where the second tokenizer changes its bytes."""
-        firsts = self.a.encode_batch(units, add_special_tokens=False)
-        # After a line feed, which is a token of its own, a unit is encoded as inside a text.
-        seconds = self.b.encode(["\n" + u for u in units], num_threads=1)
-        for unit, a, b in zip(units, firsts, seconds):
-            yield self._groups(unit.encode(), a.ids, b[2:])
-
-    def _groups(self, text: bytes, a: list[int], b: list[int]):
-        if b"".join([self.b_bytes[i] for i in b]) != text:
-            return None
-        groups, i, j = [], 0, 0
-        while i < len(a):
-            start_a, start_b = i, j
-            end_a, end_b = len(self.a_bytes[a[i]]), len(self.b_bytes[b[j]])
-            i, j = i + 1, j + 1
-            while end_a != end_b:
-                if end_a < end_b:
-                    end_a += len(self.a_bytes[a[i]])
-                    i += 1
-                else:
-                    end_b += len(self.b_bytes[b[j]])
-                    j += 1
-            groups.append((a[start_a:i], b[start_b:j]))
-        return groups
-
-
-def linked(groups: list[tuple[list[int], list[int]]]) -> Counter:
-    """How often each pair of ids (the first in the upper 32 bits) is linked."""
-    links = Counter()
-    for a, b in groups:
-        if len(a) == len(b) == 1:
-            links[a[0] << 32 | b[0]] += 1
-            continue
-        b = Counter(b)
-        for i, n in Counter(a).items():
-            for j, m in b.items():
-                links[i << 32 | j] += n * m
-    return links
-
-
-def as_text(groups: list[tuple[list[int], list[int]]]) -> str:
-    return ";".join([",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b in groups])
-
-
-def _units(text: str | None) -> list[str]:
-    """The units of a text with the space both tokenizers put before it."""
-    return UNITS.findall(" " + text) if text else []
+                                else piece.replace("\u2581", " ").encode())
+        self.b_lengths = np.array(list(map(len, self.b_bytes)))
+
+    def align(self, units: list[str]) -> AlignedUnits:
+        out = AlignedUnits(np.zeros((len(units), 4), np.int64), [""] * len(units), np.zeros(len(units), bool),
+                           *(np.zeros(0, np.int64) for _ in range(3)))
+        links = [(out.owners, out.pairs, out.times)]
+        for strings, places in string_together(units):
+            self._align(strings, places, out, links)
+        owners, pairs, times = map(np.concatenate, zip(*links))
+        order = np.argsort(owners, kind="stable")
+        out.owners, out.pairs, out.times = owners[order], pairs[order], times[order]
+        return out
+
+    def _align(self, strings: list[str], places: np.ndarray, out: AlignedUnits, links: list) -> None:
+        """Aligns neighbouring units at once and files the results under their places."""
+        text = "".join(strings)
+        # After a line feed, which is a token of its own, the text is encoded as inside a text.
+        a, b = self.a.encode(text, add_special_tokens=False).ids, self.b.encode("\n" + text)[2:]
+        if b"".join(map(self.b_bytes.__getitem__, b)) != text.encode():
+            if len(strings) == 1:
+                out.changed[places] = True
+                return
+            half = len(strings) // 2
+            self._align(strings[:half], places[:half], out, links)
+            self._align(strings[half:], places[half:], out, links)
+            return
+        a_texts, b_texts, a, b = list(map(str, a)), list(map(str, b)), np.array(a), np.array(b)
+        a_ends, b_ends = np.cumsum(self.a_lengths[a]), np.cumsum(self.b_lengths[b])
+        ends = np.intersect1d(a_ends, b_ends, assume_unique=True)
+        a_groups, b_groups = np.searchsorted(ends, a_ends), np.searchsorted(ends, b_ends)
+        n_a, n_b = np.bincount(a_groups), np.bincount(b_groups)
+        owners = np.searchsorted(np.cumsum([len(s.encode()) for s in strings]), ends)
+
+        a_to, b_to, group_ends = (np.cumsum(n).tolist() for n in (n_a, n_b, np.bincount(owners)))
+        groups = [",".join(a_texts[i:j]) + "|" + ",".join(b_texts[k:m])
+                  for i, j, k, m in zip([0, *a_to], a_to, [0, *b_to], b_to)]
+        for place, i, j in zip(places.tolist(), [0, *group_ends], group_ends):
+            out.texts[place] = ";".join(groups[i:j])
+        for k, n in enumerate((n_a, n_b, np.ones(len(ends)), n_a * n_b)):
+            out.totals[places, k] = np.bincount(owners, n)
+
+        a, a_times, _, a_number = _distinct(a_groups, a, len(ends))
+        b, b_times, b_first, b_number = _distinct(b_groups, b, len(ends))
+        group = np.repeat(np.arange(len(ends)), a_number)
+        partners = b_number[group]
+        at = _spread(b_first[group], partners)
+        links.append((places[owners[np.repeat(group, partners)]], np.repeat(a, partners) << ID_BITS | b[at],
+                      np.repeat(a_times, partners) * b_times[at]))
+
+
+def _with_space(texts: pa.Array) -> list[str]:
+    """Texts with the space both tokenizers put before them; null and empty ones stay empty."""
+    return [" " + text if text else "" for text in pc.fill_null(texts, "").to_pylist()]
 
 
 def _merged(pairs: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -113,30 +146,33 @@ def _count_documents(first: Broadcast, second: Broadcast):
     """Partial counts of the documents that hold each pair, in rows (pair, n)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already uses every core
-        aligner, known = Aligner(first.value, second.value), {}
-        pairs, counts, size = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
+        aligner, units = Aligner(first.value, second.value), UnitNumbers()
+        none = np.zeros(0, np.int64)
+        pairs, counts, changed = none, none, none.astype(bool)
+        held, firsts = none, np.zeros(1, np.int64)  # the known units' pairs, and where each unit's begin
         for batch in batches:
-            found = []
-            for text in batch.column("text"):
-                units = set(_units(text.as_py()))
-                if len(known) > KNOWN_UNITS:
-                    known.clear()
-                if new := list(units.difference(known)):
-                    known.update((unit, None if groups is None else np.array(list(linked(groups)), np.int64))
-                                 for unit, groups in zip(new, aligner.align(new)))
-                held = [known[unit] for unit in units]
-                if held and not any(h is None for h in held):
-                    found.append(np.unique(np.concatenate(held)))
-                    size += len(found[-1])
-                if size > _COUNTED_PAIRS:
-                    pairs, counts = map(lambda x: [x], _merged(pairs + found, counts + [np.ones(len(f)) for f in found]))
-                    found, size = [], 0
-                    if len(pairs[0]) > _COUNTED_PAIRS:
-                        yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(counts[0])], ["pair", "n"])
-                        pairs, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-            pairs, counts = map(lambda x: [x], _merged(pairs + found, counts + [np.ones(len(f)) for f in found]))
-            size = 0
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(counts[0])], ["pair", "n"])
+            texts = _with_space(batch.column("text"))
+            for low, high in text_slices(texts):
+                anew, new, numbers, ends = units.number(texts[low:high])
+                if anew:
+                    held, firsts, changed = none, np.zeros(1, np.int64), none.astype(bool)
+                aligned = aligner.align(new)
+                held = np.r_[held, aligned.pairs]
+                firsts = np.r_[firsts, firsts[-1] + np.cumsum(np.bincount(aligned.owners, minlength=len(new)))]
+                changed = np.r_[changed, aligned.changed]
+
+                documents = np.repeat(np.arange(high - low), np.diff(ends))
+                whole = ~np.isin(documents, documents[changed[numbers]])
+                size = len(changed) + 1
+                keys = np.unique(documents[whole] * size + numbers[whole])
+                begins, number = firsts[keys % size], firsts[keys % size + 1] - firsts[keys % size]
+                found = np.unique(np.repeat(keys // size, number) << 2 * ID_BITS | held[_spread(begins, number)])
+                found = found & ((1 << 2 * ID_BITS) - 1)
+                pairs, counts = _merged([pairs, found], [counts, np.ones(len(found))])
+                if len(pairs) > COUNTED_PAIRS:
+                    yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "n"])
+                    pairs, counts = none, none
+        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "n"])
     return run
 
 
@@ -196,7 +232,7 @@ def sum_counts(partials: DataFrame) -> PairCounts:
     ordered = np.zeros(number.size, np.int64)
     ordered[number(keys)] = keys
     totals = totals[:number.size]
-    _, ids = np.unique(ordered >> 32, return_inverse=True)
+    _, ids = np.unique(ordered >> ID_BITS, return_inverse=True)
     most = np.zeros(ids.max() + 1 if len(ids) else 0, np.int64)
     np.maximum.at(most, ids, totals)
     return PairCounts(number, ordered, totals, totals == most[ids])
@@ -209,42 +245,34 @@ def _look_up(first: Broadcast, second: Broadcast, table: Broadcast, last: bool):
     """Adds a table's counts to the sums a row carries; the last pass also writes the groups."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        aligner, known = Aligner(first.value, second.value), {}
-        nothing = np.zeros(len(_SUMS), np.int64)
-
-        def describe(groups):
-            if groups is None:
-                return None
-            links = linked(groups)
-            pairs, times = np.array(list(links), np.int64), np.array(list(links.values()), np.int64)
-            counts, best = table.value.look_up(pairs)
-            return (np.array([sum(len(a) for a, _ in groups), sum(len(b) for _, b in groups), len(groups),
-                              times.sum(), times @ best, times @ counts]), as_text(groups) if last else "")
-
+        aligner, units = Aligner(first.value, second.value), UnitNumbers()
+        known, written = np.zeros((0, len(_SUMS) + 1), np.int64), []
         for batch in batches:
-            begin, sums, written, size = 0, [], [], 0
-            for i, text in enumerate(batch.column("text"), 1):
-                units = _units(text.as_py())
-                if len(known) > KNOWN_UNITS:
-                    known.clear()
-                if new := list(set(units).difference(known)):
-                    known.update(zip(new, map(describe, aligner.align(new))))
-                held = list(map(known.__getitem__, units))
-                if not held or None in held:
-                    sums.append(nothing)
-                    written.append("")
+            texts = _with_space(batch.column("text"))
+            for low, high in text_slices(texts):
+                anew, new, numbers, ends = units.number(texts[low:high])
+                if anew:
+                    known, written = known[:0], []
+                aligned = aligner.align(new)
+                counts, best = table.value.look_up(aligned.pairs)
+                weighed = [np.bincount(aligned.owners, aligned.times * n, len(new)).astype(np.int64) for n in (best, counts)]
+                known = np.r_[known, np.c_[aligned.totals, np.array(weighed).T, aligned.changed]]
+                written += aligned.texts
+
+                running = np.r_[np.zeros((1, known.shape[1]), np.int64), np.cumsum(known[numbers], axis=0)]
+                sums = running[ends[1:]] - running[ends[:-1]]
+                sums[sums[:, -1] > 0] = 0
+                kept = batch.slice(low, high - low)
+                for k in (4, 5):
+                    sums[:, k] += kept.column(_SUMS[k]).to_numpy()
+                if last:
+                    numbers = numbers.tolist()
+                    text = pa.array([";".join([written[k] for k in numbers[i:j]]) if n else ""
+                                     for i, j, n in zip(ends[:-1].tolist(), ends[1:].tolist(), sums[:, 0])], pa.string())
                 else:
-                    sums.append(np.sum([h[0] for h in held], axis=0))
-                    written.append(";".join([h[1] for h in held]))
-                size += len(written[-1]) + (0 if last else len(units))
-                if size >= OUTPUT_BYTES or i == batch.num_rows:
-                    kept, columns = batch.slice(begin, i - begin), np.array(sums).T.copy()
-                    for k in (4, 5):
-                        columns[k] += kept.column(_SUMS[k]).to_numpy()
-                    yield pa.RecordBatch.from_arrays(
-                        [kept.column("id"), pa.array(written) if last else kept.column("text"), *map(pa.array, columns)],
-                        ["id", "groups" if last else "text", *_SUMS])
-                    begin, sums, written, size = i, [], [], 0
+                    text = kept.column("text")
+                yield pa.RecordBatch.from_arrays([kept.column("id"), text, *map(pa.array, sums.T[:-1].copy())],
+                                                 ["id", "groups" if last else "text", *_SUMS])
     return run
 
 
@@ -270,7 +298,7 @@ def align_tokens(docs: DataFrame, first_file: str, second_file: str, id_col: str
     partials = materialize(texts.select("text").mapInArrow(_count_documents(*files), "pair long, n long"), "pairs")
     turns = 1 + partials.select("pair").distinct().count() // LOOKUP_PAIRS
     # All pairs of one first id are in the same table, so the table knows the highest of them.
-    table = F.pmod(F.xxhash64(F.shiftright("pair", 32)), F.lit(turns))
+    table = F.pmod(F.xxhash64(F.shiftright("pair", ID_BITS)), F.lit(turns))
     sums = ", ".join(f"{c} long" for c in _SUMS)
     rows = texts.withColumns({"n_best": F.lit(0).cast("long"), "count_sum": F.lit(0).cast("long")})
     for turn in range(turns):

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from strata.llm.merge_tree import PairEncoder, decode_ids, encode_texts, merge_pairs, round_trips
+from strata.llm.merge_tree import Merges, PairEncoder, decode_ids, encode_texts, merge_long, merge_rows, round_trips
 
 # Made-up texts with odd white space, scripts, specials and long runs.
 ODD_TEXTS = [
@@ -26,15 +26,18 @@ def test_merges_like_a_scan_for_the_lowest_rank():
     rng = random.Random(5)
     for _ in range(400):
         merges, new = {}, 4
-        for rank in range(rng.randrange(12)):
-            merges.setdefault((rng.randrange(new), rng.randrange(new)), (rank, new))
-            new += 1
-        start = [rng.randrange(4) for _ in range(rng.randrange(1, 40))]
-        ids = list(start)
-        while pairs := [(merges[p][0], i) for i, p in enumerate(zip(ids, ids[1:])) if p in merges]:
-            _, i = min(pairs)
-            ids[i:i + 2] = [merges[ids[i], ids[i + 1]][1]]
-        assert merge_pairs(start, merges) == ids
+        for _ in range(rng.randrange(12)):
+            if merges.setdefault((rng.randrange(new), rng.randrange(new)), new) == new:
+                new += 1
+        ranks = {pair: rank for rank, pair in enumerate(merges)}
+        starts = [[rng.randrange(4) for _ in range(rng.randrange(2, 40))] for _ in range(5)]
+        rows = merge_rows(np.array([s + [-1] * (40 - len(s)) for s in starts]), Merges(merges))
+        for start, row in zip(starts, rows):
+            ids = list(start)
+            while pairs := [(ranks[p], i) for i, p in enumerate(zip(ids, ids[1:])) if p in ranks]:
+                _, i = min(pairs)
+                ids[i:i + 2] = [merges[ids[i], ids[i + 1]]]
+            assert [i for i in row if i >= 0] == merge_long(start, Merges(merges)) == ids
 
 
 def test_encodes_and_decodes_like_the_library(path):
@@ -44,10 +47,11 @@ def test_encodes_and_decodes_like_the_library(path):
     rng = random.Random(7)
     alphabet = " \n\t\r'saté1٣!<|>\u00a0\u200b\u3000▁漢😀\x1c\x85"
     mixed = ["".join(rng.choices(alphabet, k=rng.randrange(60))) for _ in range(2000)]
-    for text in ODD_TEXTS + mixed:
+    texts = ODD_TEXTS + mixed
+    for text, encoded in zip(texts * 2, encoder.encode(texts[::-1])[::-1] + encoder.encode(texts)):
         ids = library.encode(text, add_special_tokens=False).ids
-        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids, repr(text[:80])
-        assert encoder.decode(encoder.encode(text)) == library.decode(ids, skip_special_tokens=False)
+        assert np.frombuffer(encoded, "<u4").tolist() == ids, repr(text[:80])
+        assert encoder.decode(encoded) == library.decode(ids, skip_special_tokens=False)
     cut = library.encode("漢", add_special_tokens=False).ids[:1]  # half a character
     assert encoder.decode(np.array(cut, "<u4").tobytes()) == library.decode(cut)
 
