@@ -15,8 +15,8 @@ import numpy as np
 # Rare white space, and characters that only some tables count as white space.
 _RARE = r"\t\v\f\r\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200b\u2028\u2029\u202f\u205f\u3000\ufeff"
 UNITS = re.compile(rf"[ \n{_RARE}]*[^ \n{_RARE}]+(?:[{_RARE}][ \n{_RARE}]*[^ \n{_RARE}]*)*|[ \n{_RARE}]+")
-_OPENS_RARE = re.compile(f"[{_RARE}]")
-_ENDS_BLANK = re.compile(rf"[ \n{_RARE}]\Z")
+_RARE_SPACES = frozenset(filter(re.compile(f"[{_RARE}]").match, map(chr, range(0x10000))))
+_BLANKS = _RARE_SPACES | {" ", "\n"}
 KNOWN_UNITS = 600_000
 SLICE_CHARACTERS = 2_000_000
 
@@ -28,7 +28,7 @@ def string_together(units: list[str]) -> list[tuple[list[str], np.ndarray]]:
     """
     strings, places, alone = [], [], []
     for i, unit in enumerate(units):
-        if _ENDS_BLANK.search(unit, len(unit) - 1) or _OPENS_RARE.match(unit):
+        if unit[-1] in _BLANKS or unit[0] in _RARE_SPACES:
             alone.append(([unit], np.array([i])))
             continue
         if unit[0] not in " \n":
