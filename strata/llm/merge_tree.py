@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,10 @@ from .text_units import UnitNumbers, string_together, text_slices
 
 SHORT = 64  # words of up to so many bytes are merged together
 _NONE = 1 << 62
+# How the byte-level vocabulary splits text before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# From here on, libraries may know different letters.
+BEYOND_LATIN = "\u0250"
 
 
 def byte_letters() -> dict[str, int]:
@@ -36,6 +40,18 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def latin_encoder(definition: str) -> Callable[[str], np.ndarray]:
+    """A fast encoder that reads no special tokens, for texts below ``BEYOND_LATIN``."""
+    import tiktoken
+
+    content, letters = json.loads(definition), byte_letters()
+    added = {t["content"] for t in content["added_tokens"]}
+    ranks = {bytes(map(letters.__getitem__, piece)): i for piece, i in content["model"]["vocab"].items()
+             if piece not in added}
+    encoding = tiktoken.Encoding("latin", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return lambda text: encoding.encode_to_numpy(text, disallowed_special=())
+
+
 class Merges:
     """Ranks of mergeable pairs, and the ids that replace them."""
 

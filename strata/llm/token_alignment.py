@@ -13,7 +13,7 @@ per task.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ..session import materialize, ship_package
 from ..tables import read_table
-from .merge_tree import byte_letters
+from .merge_tree import BEYOND_LATIN, byte_letters, latin_encoder
 from .perfect_hash import PerfectHash
 from .repeats import pick
 from .text_units import UnitNumbers, string_together, text_slices
@@ -56,6 +56,12 @@ def _spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
 
 
+def _sorted_once(keys: np.ndarray) -> np.ndarray:
+    """Distinct keys in order (a sort beats the hash table of ``np.unique`` here)."""
+    keys = np.sort(keys)
+    return keys[np.r_[True, keys[1:] != keys[:-1]]] if len(keys) else keys
+
+
 def _distinct(groups: np.ndarray, ids: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
     """Each group's distinct ids: (ids, times, first place per group, number per group)."""
     keys, times = np.unique(groups << ID_BITS | ids, return_counts=True)
@@ -72,6 +78,7 @@ class Aligner:
 
         self.a = Tokenizer.from_str(first)
         self.a.encode_special_tokens = True
+        self.a_latin = latin_encoder(first)
         self.b = SentencePieceProcessor(model_proto=second)
         self.a_lengths = np.zeros(self.a.get_vocab_size(), np.int64)
         letters = byte_letters()
@@ -83,43 +90,52 @@ class Aligner:
             self.b_bytes.append(bytes([int(piece[3:-1], 16)]) if self.b.is_byte(i)
                                 else piece.replace("\u2581", " ").encode())
         self.b_lengths = np.array(list(map(len, self.b_bytes)))
+        self.numerals = list(map(str, range(max(len(self.a_lengths), len(self.b_lengths)))))
 
-    def align(self, units: list[str]) -> AlignedUnits:
+    def align(self, units: list[str], with_texts: bool = True) -> AlignedUnits:
         out = AlignedUnits(np.zeros((len(units), 4), np.int64), [""] * len(units), np.zeros(len(units), bool),
                            *(np.zeros(0, np.int64) for _ in range(3)))
         links = [(out.owners, out.pairs, out.times)]
-        for strings, places in string_together(units):
-            self._align(strings, places, out, links)
+        latin = np.fromiter((max(unit) < BEYOND_LATIN for unit in units), bool, len(units))
+        for encode, some in ((self.a_latin, np.flatnonzero(latin)), (self._encode_other, np.flatnonzero(~latin))):
+            for strings, places in string_together([units[i] for i in some]):
+                self._align(strings, some[places], encode, with_texts, out, links)
         owners, pairs, times = map(np.concatenate, zip(*links))
         order = np.argsort(owners, kind="stable")
         out.owners, out.pairs, out.times = owners[order], pairs[order], times[order]
         return out
 
-    def _align(self, strings: list[str], places: np.ndarray, out: AlignedUnits, links: list) -> None:
+    def _encode_other(self, text: str) -> np.ndarray:
+        return np.array(self.a.encode(text, add_special_tokens=False).ids)
+
+    def _align(self, strings: list[str], places: np.ndarray, encode: Callable[[str], np.ndarray], with_texts: bool,
+               out: AlignedUnits, links: list) -> None:
         """Aligns neighbouring units at once and files the results under their places."""
         text = "".join(strings)
         # After a line feed, which is a token of its own, the text is encoded as inside a text.
-        a, b = self.a.encode(text, add_special_tokens=False).ids, self.b.encode("\n" + text)[2:]
+        a, b = encode(text).astype(np.int64), self.b.encode("\n" + text)[2:]
         if b"".join(map(self.b_bytes.__getitem__, b)) != text.encode():
             if len(strings) == 1:
                 out.changed[places] = True
                 return
             half = len(strings) // 2
-            self._align(strings[:half], places[:half], out, links)
-            self._align(strings[half:], places[half:], out, links)
+            self._align(strings[:half], places[:half], encode, with_texts, out, links)
+            self._align(strings[half:], places[half:], encode, with_texts, out, links)
             return
-        a_texts, b_texts, a, b = list(map(str, a)), list(map(str, b)), np.array(a), np.array(b)
+        b = np.array(b)
         a_ends, b_ends = np.cumsum(self.a_lengths[a]), np.cumsum(self.b_lengths[b])
         ends = np.intersect1d(a_ends, b_ends, assume_unique=True)
         a_groups, b_groups = np.searchsorted(ends, a_ends), np.searchsorted(ends, b_ends)
         n_a, n_b = np.bincount(a_groups), np.bincount(b_groups)
         owners = np.searchsorted(np.cumsum([len(s.encode()) for s in strings]), ends)
 
-        a_to, b_to, group_ends = (np.cumsum(n).tolist() for n in (n_a, n_b, np.bincount(owners)))
-        groups = [",".join(a_texts[i:j]) + "|" + ",".join(b_texts[k:m])
-                  for i, j, k, m in zip([0, *a_to], a_to, [0, *b_to], b_to)]
-        for place, i, j in zip(places.tolist(), [0, *group_ends], group_ends):
-            out.texts[place] = ";".join(groups[i:j])
+        if with_texts:
+            a_texts, b_texts = (list(map(self.numerals.__getitem__, ids.tolist())) for ids in (a, b))
+            a_to, b_to, group_ends = (np.cumsum(n).tolist() for n in (n_a, n_b, np.bincount(owners)))
+            groups = [",".join(a_texts[i:j]) + "|" + ",".join(b_texts[k:m])
+                      for i, j, k, m in zip([0, *a_to], a_to, [0, *b_to], b_to)]
+            for place, i, j in zip(places.tolist(), [0, *group_ends], group_ends):
+                out.texts[place] = ";".join(groups[i:j])
         for k, n in enumerate((n_a, n_b, np.ones(len(ends)), n_a * n_b)):
             out.totals[places, k] = np.bincount(owners, n)
 
@@ -156,7 +172,7 @@ def _count_documents(first: Broadcast, second: Broadcast):
                 anew, new, numbers, ends = units.number(texts[low:high])
                 if anew:
                     held, firsts, changed = none, np.zeros(1, np.int64), none.astype(bool)
-                aligned = aligner.align(new)
+                aligned = aligner.align(new, with_texts=False)
                 held = np.r_[held, aligned.pairs]
                 firsts = np.r_[firsts, firsts[-1] + np.cumsum(np.bincount(aligned.owners, minlength=len(new)))]
                 changed = np.r_[changed, aligned.changed]
@@ -164,9 +180,9 @@ def _count_documents(first: Broadcast, second: Broadcast):
                 documents = np.repeat(np.arange(high - low), np.diff(ends))
                 whole = ~np.isin(documents, documents[changed[numbers]])
                 size = len(changed) + 1
-                keys = np.unique(documents[whole] * size + numbers[whole])
+                keys = _sorted_once(documents[whole] * size + numbers[whole])
                 begins, number = firsts[keys % size], firsts[keys % size + 1] - firsts[keys % size]
-                found = np.unique(np.repeat(keys // size, number) << 2 * ID_BITS | held[_spread(begins, number)])
+                found = _sorted_once(np.repeat(keys // size, number) << 2 * ID_BITS | held[_spread(begins, number)])
                 found = found & ((1 << 2 * ID_BITS) - 1)
                 pairs, counts = _merged([pairs, found], [counts, np.ones(len(found))])
                 if len(pairs) > COUNTED_PAIRS:
