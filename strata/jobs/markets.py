@@ -179,6 +179,11 @@ def history_backtest(spark: SparkSession, folder: str, months: int = 24) -> Data
     return S.market_history_backtest(home, rent, months)
 
 
+def signal_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Next year's growth of markets with and without each of the screener's signals."""
+    return S.signal_outcomes(*_panels(spark, folder))
+
+
 def state_summary(spark: SparkSession, folder: str) -> DataFrame:
     home, rent = _panels(spark, folder)
     return S.state_market_summary(S.market_screener(home, rent))

@@ -208,3 +208,17 @@ FROM (
 
 
 PANEL_COVERAGE_SQL = _coverage("home_values", "home") + " UNION ALL " + _coverage("rent_values", "rent")
+
+SIGNAL_OUTCOMES_SQL = f"""WITH {FEATURES_CTE},
+outcomes AS (
+  SELECT *, lead(nullif(home_value, 0), 12) OVER {W} / nullif(home_value, 0) - 1 AS forward_pct
+  FROM features WHERE state_name IS NOT NULL
+),
+flags AS (
+  SELECT date, forward_pct, signal, flagged
+  FROM (SELECT date, forward_pct, bullish_ma_stack, recovery_signal, bullish_3_6_cross, early_pickup_signal FROM outcomes)
+  UNPIVOT (flagged FOR signal IN (bullish_ma_stack, recovery_signal, bullish_3_6_cross, early_pickup_signal))
+)
+SELECT date, signal, flagged, count(*) AS markets, avg(forward_pct) AS mean_forward_pct,
+       avg(CAST(forward_pct > 0 AS DOUBLE)) AS share_rising
+FROM flags WHERE forward_pct IS NOT NULL GROUP BY ALL"""

@@ -29,6 +29,7 @@ ORACLES = {
     "rank_top_n": M.TOP_MARKETS_SQL,
     "report_csv_export": M.REPORT_CSV_SQL,
     "market_history_backtest": M.HISTORY_BACKTEST_SQL,
+    "signal_outcomes": M.SIGNAL_OUTCOMES_SQL,
     "state_market_summary": M.STATE_SUMMARY_SQL,
     "panel_coverage": M.PANEL_COVERAGE_SQL,
     "telemetry_ingest": T.CLEAN_TRACE_SQL,
@@ -65,5 +66,6 @@ ORACLES = {
     "token_split": X.SPLIT_SQL,
     "corpus_char_prep": X.PREP_SQL,
     "dataset_split_scan": X.DATASET_FIRST_SQL,
+    "char_bigram_baseline": X.CHAR_BASELINE_SQL,
     "corpus_stats": X.CORPUS_STATS_SQL,
 }

@@ -81,6 +81,11 @@ def speed_forecasts(spark: SparkSession, folder: str) -> DataFrame:
     return FC.arima_forecast(trace, FC.arima_fit(trace))
 
 
+def forecast_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Errors of the speed forecasts on every trip's last ten speeds."""
+    return FC.forecast_backtest(_trace(spark, folder))
+
+
 def run_goal_progress(spark: SparkSession, folder: str) -> DataFrame:
     return P.goal_progress(read_table(spark, folder, "route_runs"))
 

@@ -67,3 +67,19 @@ SELECT d.doc, CAST(length(d.text) AS BIGINT) AS n_chars,
        CASE WHEN (SELECT count(*) FROM vocab) = 0 THEN NULL
             ELSE coalesce(c.k, 0) / (SELECT count(*) FROM vocab) END AS vocab_share
 FROM docs d LEFT JOIN doc_chars c USING (doc)"""
+
+# Next-character baseline: counts of the training pairs, one added to each, score both splits.
+CHAR_BASELINE_SQL = PREP_SQL.replace(f"WITH {DOCS_CTE}", f"WITH {DOCS_CTE}, prepared AS (") + """),
+pairs AS (
+  SELECT split, unnest(list_slice(ids, 1, len(ids) - 1)) AS a, unnest(list_slice(ids, 2, len(ids))) AS b
+  FROM prepared WHERE len(ids) > 1
+),
+seen AS (SELECT a, b, count(*) AS n FROM pairs WHERE split = 'train' GROUP BY a, b),
+starts AS (SELECT a, sum(n) AS total FROM seen GROUP BY a),
+scored AS (
+  SELECT split, n, -ln((coalesce(n, 0) + 1) / (coalesce(total, 0) + (SELECT count(*) FROM vocab))) AS loss
+  FROM pairs LEFT JOIN seen USING (a, b) LEFT JOIN starts USING (a)
+)
+SELECT s.split, count(scored.split) AS pairs, count(scored.split) FILTER (WHERE n IS NULL) AS unseen,
+       avg(loss) AS loss, exp(avg(loss)) AS perplexity
+FROM (VALUES ('train'), ('val')) s(split) LEFT JOIN scored USING (split) GROUP BY s.split"""

@@ -14,17 +14,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.series import series_window
-from ..session import ship_package
+from ..session import materialize, ship_package
 
 ORDER = 5
 MIN_SPEEDS = 11
 
 
 def _lagged(trace: DataFrame, p: int) -> DataFrame:
-    kept = trace.where(F.col("speed_kmh").isNotNull())
-    w = series_window(["trip_id"], "ts")
+    """Each sample's speed difference and the ``p`` before it.
+
+    Samples without a speed come after all others of their trip, so a trip that has no speed
+    at all keeps its rows and no difference spans a gap.
+    """
+    w = series_window(["trip_id"], [F.col("speed_kmh").isNull(), F.col("ts")])
     d = F.col("speed_kmh") - F.lag("speed_kmh").over(w)
-    staged = kept.withColumn("_d", d)
+    staged = trace.withColumn("_d", d)
     return staged.withColumns({f"_l{i}": F.lag("_d", i).over(w) for i in range(1, p + 1)})
 
 
@@ -32,7 +36,7 @@ def normal_equation_sums(trace: DataFrame, p: int = ORDER) -> DataFrame:
     """Per trip: speeds used, regression rows and the sums X'X, X'y, y'y."""
     lagged = _lagged(trace, p)
     full = F.col("_d").isNotNull() & F.col(f"_l{p}").isNotNull()
-    aggs = [F.count(F.lit(1)).alias("n"), F.count_if(full).alias("m"),
+    aggs = [F.count("speed_kmh").alias("n"), F.count_if(full).alias("m"),
             F.sum(F.when(full, F.col("_d") * F.col("_d"))).alias("yy")]
     for i in range(1, p + 1):
         aggs.append(F.sum(F.when(full, F.col(f"_l{i}") * F.col("_d"))).alias(f"xy_{i}"))
@@ -88,7 +92,7 @@ def arima_forecast(trace: DataFrame, fit: DataFrame, horizon: int = 10, p: int =
     Each trip's last ``p`` differences (most recent first), last speed and last time
     are a bounded per-trip row; the recursion feeds each forecast difference back.
     """
-    lagged = _lagged(trace, p)
+    lagged = _lagged(trace, p).where(F.col("speed_kmh").isNotNull())
     last = lagged.withColumn("_rn", F.row_number().over(Window.partitionBy("trip_id").orderBy(F.desc("ts"))))
     last = last.where(F.col("_rn") == 1).select(
         "trip_id", "vehicle_id", F.col("ts").alias("_last_ts"), F.col("speed_kmh").alias("_last"),
@@ -105,3 +109,30 @@ def arima_forecast(trace: DataFrame, fit: DataFrame, horizon: int = 10, p: int =
     return out.select("trip_id", "vehicle_id", (F.col("_k") + 1).cast("int").alias("step"),
                       F.expr("_last_ts + make_dt_interval(0, 0, 0, _k + 1)").alias("ts"),
                       "forecast", F.col("fallback").cast("boolean"))
+
+
+def forecast_backtest(trace: DataFrame, horizon: int = 10, p: int = ORDER, min_speeds: int = MIN_SPEEDS) -> DataFrame:
+    """How far forecasts of each trip's last ``horizon`` speeds are from the hidden truth.
+
+    Samples without a finite speed are left out. The model sees only the speeds before the
+    hidden ones. ``naive_mae`` is the error of repeating the last of those; a trip without a
+    model repeats it too. A trip with too few speeds to hide any keeps its row, with NULL errors.
+    """
+    speed = F.when(F.abs("speed_kmh") < float("inf"), F.col("speed_kmh"))
+    from_end = Window.partitionBy("trip_id").orderBy(F.desc("ts"))
+    series = materialize(trace.select("trip_id", "vehicle_id", "ts", speed.alias("speed_kmh"))
+                         .where("speed_kmh is not null").withColumn("from_end", F.row_number().over(from_end)), "speeds")
+    known = series.where(F.col("from_end") > horizon)
+    fit = materialize(arima_fit(known, p, min_speeds), "speed_models")
+    forecasts = arima_forecast(known, fit, horizon, p).select("trip_id", "step", "forecast", "fallback")
+    last = F.max(F.when(F.col("from_end") == horizon + 1, F.col("speed_kmh"))).over(Window.partitionBy("trip_id"))
+    hidden = (series.where(F.col("from_end") <= horizon + 1)
+              .select("trip_id", (horizon + 1 - F.col("from_end")).alias("step"), "speed_kmh", last.alias("last")))
+    error, naive = F.col("forecast") - F.col("speed_kmh"), F.col("last") - F.col("speed_kmh")
+    errors = hidden.join(forecasts, ["trip_id", "step"]).groupBy("trip_id").agg(
+        F.avg(F.abs(error)).alias("mae"), F.sqrt(F.avg(error * error)).alias("rmse"),
+        F.avg(F.abs(naive)).alias("naive_mae"))
+    trips = trace.select("trip_id").distinct()
+    return trips.join(fit, "trip_id", "left").join(errors, "trip_id", "left").select(
+        "trip_id", F.coalesce("n", F.lit(0)).alias("n_train"), "mae", "rmse", "naive_mae",
+        F.coalesce("fallback", F.lit(True)).alias("fallback"))

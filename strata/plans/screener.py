@@ -266,6 +266,26 @@ def market_history_backtest(home: DataFrame, rent: DataFrame, months: int = 24,
                          "early_pickup_signal", "position")
 
 
+SIGNALS = ("bullish_ma_stack", "recovery_signal", "bullish_3_6_cross", "early_pickup_signal")
+
+
+def signal_outcomes(home: DataFrame, rent: DataFrame, months: int = 12, pattern: str = MONTH_PATTERN) -> DataFrame:
+    """Home-value growth over the next ``months`` rows, for markets with and without each signal.
+
+    One row per date, signal and value of the signal. A market counts in a month if its value
+    then and ``months`` rows later is known and not zero, so all signals cover the same markets.
+    """
+    joined, _ = prepare_panels(home, rent, pattern)
+    value = F.nullif(F.col("home_value"), F.lit(0.0))
+    growth = F.lead(value, months).over(_w()) / value - 1
+    flags = F.array(*(F.struct(F.lit(name).alias("signal"), F.col(name).alias("flagged")) for name in SIGNALS))
+    rows = (screener_features(joined).withColumn("forward_pct", growth).where("forward_pct is not null")
+            .select(DATE, "forward_pct", F.inline(flags)))
+    return rows.groupBy(DATE, "signal", "flagged").agg(
+        F.count("*").alias("markets"), F.avg("forward_pct").alias("mean_forward_pct"),
+        F.avg((F.col("forward_pct") > 0).cast("double")).alias("share_rising"))
+
+
 def state_market_summary(report: DataFrame) -> DataFrame:
     """Per state: ranked markets, early-pickup and recovering counts, mean scores, best region."""
     scored = F.col("pickup_score").isNotNull()
