@@ -1,8 +1,8 @@
-"""A small PNG decoder (zlib + numpy) for 8-bit images, used inside pandas UDFs.
+"""A small PNG decoder (zlib + numpy), used inside pandas UDFs.
 
-Supports the colour types a camera or a drawing tool writes - grey, grey with alpha,
-RGB, RGBA and palette - at bit depth 8, without interlacing. Anything else, or a file
-that is truncated or corrupt, raises ``ValueError``.
+Reads every colour type at every bit depth the format allows, interlaced or not. Samples come
+out as 8 bits: smaller ones are scaled up, 16-bit ones keep their high byte. A file that is
+truncated or corrupt raises ``ValueError``.
 """
 
 from __future__ import annotations
@@ -14,10 +14,39 @@ import numpy as np
 
 SIGNATURE = b"\x89PNG\r\n\x1a\n"
 CHANNELS = {0: 1, 2: 3, 3: 3, 4: 2, 6: 4}
+DEPTHS = {0: (1, 2, 4, 8, 16), 2: (8, 16), 3: (1, 2, 4, 8), 4: (8, 16), 6: (8, 16)}
+# Interlaced images store seven passes: first column and row, then column and row step.
+PASSES = [(0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (1, 0, 2, 2), (0, 1, 1, 2)]
 
 
-def _unfilter(raw: bytes, width: int, height: int, bpp: int) -> np.ndarray:
-    stride = width * bpp
+def _samples(raw: bytes, width: int, height: int, stored: int, depth: int) -> np.ndarray:
+    """One pass as (height, width, stored) samples of ``depth`` bits, 16-bit ones cut to 8."""
+    stride = -(-width * stored * depth // 8)
+    lines = _unfilter(raw, stride, height, max(1, stored * depth // 8))
+    if depth == 16:
+        lines = lines[:, ::2]
+    elif depth < 8:
+        bits = np.unpackbits(lines, axis=1).reshape(height, -1, depth)
+        lines = np.packbits(bits, axis=2)[..., 0] >> (8 - depth)
+    return lines[:, :width * stored].reshape(height, width, stored)
+
+
+def _pixels(raw: bytes, width: int, height: int, stored: int, depth: int, interlaced: bool) -> np.ndarray:
+    if not interlaced:
+        return _samples(raw, width, height, stored, depth)
+    pixels, at = np.zeros((height, width, stored), np.uint8), 0
+    for x, y, right, down in PASSES:
+        columns, rows = -(-(width - x) // right), -(-(height - y) // down)
+        if columns > 0 and rows > 0:
+            size = rows * (1 + -(-columns * stored * depth // 8))
+            pixels[y::down, x::right] = _samples(raw[at:at + size], columns, rows, stored, depth)
+            at += size
+    if at != len(raw):
+        raise ValueError("image data has the wrong length")
+    return pixels
+
+
+def _unfilter(raw: bytes, stride: int, height: int, bpp: int) -> np.ndarray:
     if len(raw) != height * (stride + 1):
         raise ValueError("image data has the wrong length")
     rows = np.frombuffer(raw, dtype=np.uint8).reshape(height, stride + 1)
@@ -29,7 +58,7 @@ def _unfilter(raw: bytes, width: int, height: int, bpp: int) -> np.ndarray:
         if kind == 0:
             cur = line
         elif kind == 1:
-            cur = (np.cumsum(line.reshape(width, bpp), axis=0) % 256).reshape(stride)
+            cur = (np.cumsum(line.reshape(-1, bpp), axis=0) % 256).reshape(stride)
         elif kind == 2:
             cur = (line + prev) % 256
         elif kind in (3, 4):
@@ -82,16 +111,16 @@ def decode_png(data: bytes) -> np.ndarray:
     if header is None or not ended or not idat:
         raise ValueError("incomplete PNG")
     width, height, depth, color, _, _, interlace = header
-    if depth != 8 or interlace != 0 or color not in CHANNELS:
-        raise ValueError("unsupported PNG layout")
+    if depth not in DEPTHS.get(color, ()) or interlace > 1 or not width or not height:
+        raise ValueError("impossible PNG header")
     stored = 1 if color == 3 else CHANNELS[color]
     raw = zlib.decompress(b"".join(idat))
-    pixels = _unfilter(raw, width, height, stored).reshape(height, width, stored)
+    pixels = _pixels(raw, width, height, stored, depth, interlace == 1)
     if color == 3:
         if palette is None:
             raise ValueError("palette image without palette")
-        pixels = palette[pixels[..., 0]]
-    return pixels
+        return palette[pixels[..., 0]]
+    return pixels * np.uint8(255 // ((1 << depth) - 1)) if depth < 8 else pixels
 
 
 def png_info(data: bytes) -> tuple[int, int, int] | None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..plans import images as P
 from ..session import materialize, scratch_path
@@ -42,3 +43,14 @@ def classify_images(spark: SparkSession, folder: str) -> DataFrame:
     preds = P.predict(model, feats)
     log.info("training accuracy %.4f", P.accuracy(preds))
     return preds
+
+
+def cross_validate_images(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out predictions of the classifier; accuracy per fold and overall is written beside them."""
+    images = _images(spark, folder).withColumn("fold", P.content_fold(F.col("content"), 5))
+    features = materialize(image_features(images).select("path", "label", "fold", "features"), "fold_features")
+    predictions = materialize(P.cross_validate(features), "held_out_predictions")
+    report = scratch_path(spark, "held_out_accuracy")
+    P.fold_accuracy(predictions).coalesce(1).write.json(report)
+    log.warning("held-out accuracy per fold: %s", report)
+    return predictions

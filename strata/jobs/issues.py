@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.joins import broadcast_if_small
 from ..plans import issues as I
 from ..session import materialize, scratch_path
 from ..sinks import write_json_lines
@@ -104,6 +105,27 @@ def summarize_status_run(spark: SparkSession, folder: str) -> DataFrame:
     return randomize_statuses(spark, folder).select("target_status", "planned", "succeeded")
 
 
+def move_chosen_projects(spark: SparkSession, folder: str, p1: float = I.DEFAULT_IN_PROGRESS_PCT,
+                         p2: float = I.DEFAULT_DONE_PCT, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Move the requested shares of the issues of the projects that the batch requests name.
+
+    Issues of other projects are never touched. Inputs that name no single project, unparseable
+    pages and the new status of every moved issue are each written to a table of their own.
+    """
+    I.check_shares(p1, p2)
+    quarantine_pages(spark, folder)
+    resolved = materialize(resolve_projects(spark, folder), "resolved_inputs")
+    resolved.where("outcome != 'resolved'").write.parquet(scratch_path(spark, "skipped_inputs"))
+    chosen = I.chosen_projects(resolved)
+    issues = I.last_listing(_flat(spark, folder)).join(broadcast_if_small(chosen.select("project_key")), "project_key")
+    quotas = I.quota_assign(issues, F.lit(p1), F.lit(p2), F.lit(seed))
+    routes = I.transition_resolve(read_table(spark, folder, "workflow_transitions"))
+    applied = materialize(I.status_apply(quotas, routes), "project_moves")
+    (applied.where("target_status is not null").select("issue_key", "target_status", "new_status", "outcome")
+     .write.parquet(scratch_path(spark, "moved_issues")))
+    return I.project_moves(chosen, applied)
+
+
 def _requests(spark: SparkSession, folder: str) -> DataFrame:
     batches = read_table(spark, folder, "issue_batches")
     resolved = I.project_resolve(batches, read_table(spark, folder, "projects"))

@@ -1,13 +1,11 @@
 """Isolation-forest anomaly labelling (Liu, Ting and Zhou, ICDM 2008).
 
-Fit: a seeded hash picks a bounded candidate pool of rows (about ``pool_factor`` x
-the per-tree sample), every tree draws its own ``max_samples`` rows from the pool
-without replacement, and ``groupBy(tree).applyInPandas`` grows the trees in
-parallel. The fitted forest (at most ``2 * max_samples`` nodes per tree) is the only
-thing collected; it is broadcast to an Arrow-batched pandas UDF that scores every
-row. The label cut is an approximate 90th percentile, a bounded aggregate; rows tied
-exactly on the cut are split by a seeded draw so that the anomaly share matches the
-contamination.
+Fit: for every tree, a seeded hash of each row decides whether the row may join the tree; the
+``max_samples`` smallest hashes among those do, so each tree has its own sample of the whole
+table, drawn without replacement. ``groupBy(tree).applyInPandas`` grows the trees in parallel.
+The fitted forest (at most ``2 * max_samples`` nodes per tree) is the only thing collected; it
+is broadcast to an Arrow-batched pandas UDF that scores every row. Rows strictly above the
+approximate 90th percentile of scores are anomalies, so rows with equal scores share a label.
 """
 
 from __future__ import annotations
@@ -21,7 +19,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.draws import uniform_draw
 from ..session import materialize, ship_package
 
 EULER_GAMMA = 0.5772156649015329
@@ -81,30 +78,34 @@ def _fit_trees(features: Sequence[str], max_samples: int, seed: int):
     return fit
 
 
+def tree_samples(df: DataFrame, total: int, n_trees: int = 100, max_samples: int = 256, seed: int = 42,
+                 key_cols: Sequence[str] = ("trip_id", "ts")) -> DataFrame:
+    """``df``'s rows with the ``tree`` they belong to: ``max_samples`` rows for each tree.
+
+    Only rows whose hash for a tree lies in the lowest part of its range are ranked. That part
+    is expected to hold eight standard deviations more rows than a tree takes.
+    """
+    def draw(tree):
+        return F.xxhash64(F.lit(seed), tree.cast("int"), *key_cols)
+
+    share = (max_samples + 8 * math.sqrt(max_samples) + 16) / max(total, 1)
+    highest = 2 ** 63 - 1 if share >= 1 else int(share * 2 ** 64) - 2 ** 63
+    trees = F.filter(F.sequence(F.lit(0), F.lit(n_trees - 1)), lambda tree: draw(tree) <= F.lit(highest))
+    joined = df.withColumn("tree", F.explode(trees)).withColumn("_order", draw(F.col("tree")))
+    place = F.row_number().over(Window.partitionBy("tree").orderBy("_order", *key_cols))
+    return joined.withColumn("_place", place).where(F.col("_place") <= max_samples).drop("_place")
+
+
 def fit_forest(df: DataFrame, features: Sequence[str], n_trees: int = 100, max_samples: int = 256,
-               seed: int = 42, key_cols: Sequence[str] = ("trip_id", "ts"),
-               pool_factor: int = 20) -> tuple[pd.DataFrame, int]:
+               seed: int = 42, key_cols: Sequence[str] = ("trip_id", "ts")) -> tuple[pd.DataFrame, int]:
     """Fit the forest; returns its node table (bounded in size) and the per-tree sample size."""
     ship_package(df.sparkSession)
     total = df.count()
     psi = int(min(max_samples, total))
     if psi == 0:
         raise ValueError("cannot fit an isolation forest on no rows")
-    key = F.concat_ws("|", *[F.col(k).cast("string") for k in key_cols])
-    pool_size = min(total, pool_factor * psi)
-    draw = uniform_draw(F.lit(seed), F.lit("pool"), key)
-    pool = df.select(*features, key.alias("_key"), draw.alias("_u"))
-    # Keep the pool_size smallest draws: a bounded, seeded uniform sample of rows.
-    fraction = min(1.0, 2.0 * pool_size / total)
-    candidates = pool.where(F.col("_u") <= F.lit(fraction))
-    ranked = candidates.withColumn("_r", F.row_number().over(Window.partitionBy(F.lit(0)).orderBy("_u", "_key")))
-    pool = ranked.where(F.col("_r") <= pool_size).drop("_r")
-    trees = F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree")
-    per_tree = pool.select(*features, "_key", trees)
-    per_tree = per_tree.withColumn("_order", uniform_draw(F.lit(seed), F.col("tree").cast("string"), F.col("_key")))
-    w = Window.partitionBy("tree").orderBy("_order", "_key")
-    sampled = per_tree.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= psi)
-    nodes = (sampled.select("tree", "_order", *features).groupBy("tree")
+    samples = tree_samples(df.select(*key_cols, *features), total, n_trees, psi, seed, key_cols)
+    nodes = (samples.select("tree", "_order", *features).groupBy("tree")
              .applyInPandas(_fit_trees(features, psi, seed), NODE_SCHEMA))
     return nodes.toPandas(), psi
 
@@ -159,19 +160,8 @@ def isolation_forest(df: DataFrame, features: Sequence[str] = ("speed_z", "accel
     scored = score_rows(df, features, nodes, psi)
     scored = materialize(scored, "anomaly_scores")
     cut = scored.agg(F.percentile_approx("anomaly_score", 1.0 - contamination, accuracy)).first()[0]
-    # Identical feature points share a score, and a large group of them can sit exactly
-    # on the cut. Rows above the cut are anomalies; rows on it are split by a seeded
-    # draw of their key so that the share lands on the contamination. No Normal row
-    # ever scores above an Anomaly row.
-    counts = scored.agg(F.count(F.lit(1)).alias("n"),
-                        F.count_if(F.col("anomaly_score") > F.lit(cut)).alias("above"),
-                        F.count_if(F.col("anomaly_score") == F.lit(cut)).alias("tied")).first()
-    need = min(max(contamination * counts["n"] - counts["above"], 0.0), float(counts["tied"]))
-    share_of_ties = need / counts["tied"] if counts["tied"] else 0.0
-    key = F.concat_ws("|", *[F.col(k).cast("string") for k in key_cols])
-    tie_pick = uniform_draw(F.lit(seed), F.lit("tie"), key) < F.lit(share_of_ties)
-    flagged = (F.col("anomaly_score") > F.lit(cut)) | ((F.col("anomaly_score") == F.lit(cut)) & tie_pick)
-    return scored.withColumn("anomaly", F.when(flagged, F.lit("Anomaly")).otherwise(F.lit("Normal")))
+    above = F.col("anomaly_score") > F.lit(cut)
+    return scored.withColumn("anomaly", F.when(above, F.lit("Anomaly")).otherwise(F.lit("Normal")))
 
 
 def label_counts(labelled: DataFrame, label: str = "anomaly") -> DataFrame:

@@ -7,9 +7,11 @@ saved to a folder the caller names.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+from functools import reduce
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -18,6 +20,10 @@ def value_counts(df: DataFrame, col: str = "class_name") -> DataFrame:
     return df.where(F.col(col).isNotNull()).groupBy(col).count().orderBy(F.desc("count"), F.col(col))
 
 
+def _fit(train: DataFrame, max_iter: int = 50, reg: float = 1e-3) -> LogisticRegressionModel:
+    return LogisticRegression(featuresCol="fv", labelCol="label", maxIter=max_iter, regParam=reg).fit(train)
+
+
 def train_classifier(features: DataFrame, model_path: str, holdout: float = 0.0, max_iter: int = 50,
                      reg: float = 1e-3):
     """Fit on all rows (or all but a hash-chosen hold-out share) and save the model."""
@@ -27,7 +33,7 @@ def train_classifier(features: DataFrame, model_path: str, holdout: float = 0.0,
         train = data.where(~pick)
     else:
         train = data
-    model = LogisticRegression(featuresCol="fv", labelCol="label", maxIter=max_iter, regParam=reg).fit(train)
+    model = _fit(train, max_iter, reg)
     model.write().overwrite().save(model_path)
     return model
 
@@ -44,3 +50,35 @@ def predict(model, features: DataFrame) -> DataFrame:
 def accuracy(predictions: DataFrame) -> float:
     row = predictions.agg(F.avg((F.col("label") == F.col("predicted_label")).cast("double"))).first()
     return float(row[0]) if row[0] is not None else float("nan")
+
+
+def content_fold(content: Column, folds: int) -> Column:
+    """A fold number that depends only on a file's bytes, so copies always share one."""
+    return F.pmod(F.xxhash64(content), F.lit(folds)).cast("int")
+
+
+def cross_validate(features: DataFrame, folds: int = 5) -> DataFrame:
+    """Every picture's prediction by a model trained on the other folds.
+
+    ``features`` has ``path``, ``label``, ``fold`` and ``features``. Where the other folds hold
+    only one class, that class is predicted.
+    """
+    parts = []
+    for fold in range(folds):
+        held_out, others = features.where(F.col("fold") == fold), features.where(F.col("fold") != fold)
+        classes = [r["label"] for r in others.select("label").distinct().limit(2).collect()]
+        if len(classes) == 2:
+            model = _fit(others.select("label", array_to_vector("features").alias("fv")))
+            part = predict(model, held_out)
+        else:
+            only = F.lit(classes[0] if classes else 0)
+            part = held_out.select("path", F.col("label").cast("int"), only.cast("int").alias("predicted_label"),
+                                   only.cast("double").alias("prob_red"))
+        parts.append(part.withColumn("fold", F.lit(fold)))
+    return reduce(DataFrame.unionByName, parts).select("path", "fold", "label", "predicted_label", "prob_red")
+
+
+def fold_accuracy(predictions: DataFrame) -> DataFrame:
+    """Pictures and held-out accuracy per fold, and overall where ``fold`` is NULL."""
+    right = F.avg((F.col("label") == F.col("predicted_label")).cast("double")).alias("accuracy")
+    return predictions.rollup("fold").agg(F.count("*").alias("pictures"), right)

@@ -59,6 +59,12 @@ def latest_status(issues: DataFrame, keys: Sequence[str] = ("project_key", "issu
     return issues.groupBy(*keys).agg(F.max_by("status", F.struct(*EXPORT_ORDER)).alias("status"))
 
 
+def last_listing(issues: DataFrame) -> DataFrame:
+    """Each issue key once, with the project and status of its last listing in export order."""
+    last = F.max_by(F.struct("project_key", "status"), F.struct(*EXPORT_ORDER))
+    return issues.groupBy("issue_key").agg(last.alias("last")).select("issue_key", "last.*")
+
+
 def project_status_counts(issues: DataFrame, statuses: Sequence[str] = WORKFLOW_STATUSES) -> DataFrame:
     latest = latest_status(issues)
     return (latest.withColumn("status", canonical_status(F.col("status"), statuses))
@@ -165,6 +171,21 @@ def quota_assign(issues: DataFrame, p1: Column, p2: Column, seed: Column,
     return joined.withColumn("target_status", target).drop("_h", "_before", "_n", "_all")
 
 
+def chosen_projects(resolved: DataFrame) -> DataFrame:
+    """``(project_key, inputs)``: each project that typed inputs resolved to, and how many did."""
+    return (resolved.where("outcome = 'resolved'").groupBy("project_key")
+            .agg(F.count("*").alias("inputs")))
+
+
+def project_moves(chosen: DataFrame, applied: DataFrame) -> DataFrame:
+    """Per chosen project: issues, issues given each target, and successful moves."""
+    given = F.col("target_status")
+    moves = applied.groupBy("project_key").agg(
+        F.count("*").alias("issues"), F.count_if(given == IN_PROGRESS).alias("to_in_progress"),
+        F.count_if(given == DONE).alias("to_done"), F.count_if(F.col("outcome").isin(SUCCESS_OUTCOMES)).alias("succeeded"))
+    return chosen.join(moves, "project_key", "left").na.fill(0)
+
+
 def _route(resolved: DataFrame, alias: str) -> DataFrame:
     """One destination per case-folded (current, target) pair."""
     return (resolved.groupBy(F.lower("current_status").alias(f"{alias}_from"),

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.png import png_info, rgb_features
+from ..operators.joins import broadcast_if_small
 from ..session import ship_package
 
 INFO_SCHEMA = T.StructType([T.StructField("width", T.IntegerType()), T.StructField("height", T.IntegerType()),
@@ -44,19 +45,16 @@ def decode_info(files: DataFrame) -> DataFrame:
     return files.withColumn("_info", _info_udf()(F.col("content"))).select("*", "_info.*").drop("_info")
 
 
-def image_dir_scan(files: DataFrame, root: str = "lights", max_classes: int = 10_000) -> DataFrame:
+def image_dir_scan(files: DataFrame, root: str = "lights") -> DataFrame:
     """Readable images with class name, class id (sorted class order), size and channels.
 
-    The class list is a bounded driver result (one name per class folder).
+    There is one class name per folder, and their table is broadcast behind a check of its size.
     """
     staged = decode_info(files.withColumn("class_name", class_from_path(F.col("path"), root)))
     kept = staged.where(F.col("width").isNotNull() & (F.col("class_name") != ""))
-    classes = sorted(r[0] for r in kept.select("class_name").distinct().limit(max_classes + 1).collect())
-    if len(classes) > max_classes:
-        raise ValueError(f"more than {max_classes} classes")
-    label = F.array_position(F.array(*[F.lit(c) for c in classes]), F.col("class_name")) - 1 if classes \
-        else F.lit(None)
-    return kept.withColumn("label", label.cast("int"))
+    names = kept.select("class_name").distinct()
+    classes = names.select("class_name", (F.row_number().over(Window.orderBy("class_name")) - 1).alias("label"))
+    return kept.join(broadcast_if_small(classes), "class_name")
 
 
 def undecodable_count(files: DataFrame, root: str = "lights") -> int:

@@ -8,9 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PAGE_SCHEMA = ("issues array<struct<id:string, key:string, fields:variant>>, "
-               "nextPageToken string, isLast boolean, _corrupt_record string")
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+# Fields read from a page and from each of its issues; a field of another type counts as missing.
+ISSUES = ("$.issues", "array<variant>")
+KEY = ("$.key", "string")
+STATUS = ("$.fields.status.name", "string")
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -20,9 +21,9 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     """
     once = pages.groupBy("export_id", "page_no").agg(
         F.min_by(F.struct("project_key", "body"), F.struct("fetched_at", "body")).alias("_p"))
-    parsed = once.select("export_id", "_p.project_key", "page_no",
-                         F.from_json("_p.body", PAGE_SCHEMA, JSON_OPTIONS).alias("page"))
-    return parsed.withColumn("_valid", F.col("page._corrupt_record").isNull() & F.col("page").isNotNull())
+    page = F.try_parse_json("_p.body")
+    return once.select("export_id", "_p.project_key", "page_no", F.try_variant_get(page, *ISSUES).alias("issues"),
+                       page.isNotNull().alias("_valid"))
 
 
 def quarantined_pages(pages: DataFrame) -> DataFrame:
@@ -36,11 +37,11 @@ def flatten_pages(pages: DataFrame) -> DataFrame:
     another shape, is ''.
     """
     parsed = parse_pages(pages).where("_valid")
-    rows = parsed.select("export_id", "project_key", "page_no", F.posexplode("page.issues").alias("pos", "issue"))
-    rows = rows.where(F.col("issue.key").isNotNull() & (F.col("issue.key") != ""))
+    rows = parsed.select("export_id", "project_key", "page_no", F.posexplode("issues").alias("pos", "issue"))
     return rows.select("export_id", "project_key", "page_no", F.col("pos").cast("int"),
-                       F.col("issue.key").alias("issue_key"),
-                       F.coalesce(F.try_variant_get("issue.fields", "$.status.name", "string"), F.lit("")).alias("status"))
+                       F.try_variant_get("issue", *KEY).alias("issue_key"),
+                       F.coalesce(F.try_variant_get("issue", *STATUS), F.lit("")).alias("status")
+                       ).where("issue_key != ''")
 
 
 def issue_union(frames: Sequence[DataFrame]) -> DataFrame:

@@ -33,18 +33,30 @@ def test_forest_finds_planted_outliers(spark):
         {r["trip_id"] for r in again.collect() if r["anomaly"] == "Anomaly"}
 
 
-def test_forest_splits_a_tie_on_the_cut(spark):
+def test_equal_samples_share_score_and_label(spark):
     rng = np.random.default_rng(4)
     pts = rng.normal(0, 1, size=(2000, 2))
     pts[:150] = [2.2, 2.2]
     df = spark.createDataFrame([(i, i, float(x), float(y)) for i, (x, y) in enumerate(pts)],
                                "trip_id long, ts long, speed_z double, acceleration_z double")
     out = A.isolation_forest(df, n_trees=50, seed=3).collect()
-    share = sum(r["anomaly"] == "Anomaly" for r in out) / len(out)
-    assert 0.09 <= share <= 0.11
+    assert len({(r["anomaly_score"], r["anomaly"]) for r in out if r["trip_id"] < 150}) == 1
     lo = min(r["anomaly_score"] for r in out if r["anomaly"] == "Anomaly")
     hi = max(r["anomaly_score"] for r in out if r["anomaly"] == "Normal")
-    assert lo >= hi
+    marked = sum(r["anomaly"] == "Anomaly" for r in out)
+    tied = sum(r["anomaly"] == "Normal" and r["anomaly_score"] == hi for r in out)
+    assert lo > hi and marked <= 0.11 * len(out) and marked + tied >= 0.09 * len(out)
+
+
+def test_every_tree_draws_from_the_whole_table(spark):
+    rows = spark.range(40_000).select(F.col("id").alias("trip_id"), F.col("id").alias("ts"))
+    drawn = A.tree_samples(rows, 40_000).collect()
+    trees = {}
+    for r in drawn:
+        trees.setdefault(r["tree"], set()).add(r["trip_id"])
+    assert len(drawn) == 25_600 and {len(t) for t in trees.values()} == {256} and len(trees) == 100
+    assert len(set().union(*trees.values())) > 17_000  # 18,900 expected of independent draws
+    assert A.tree_samples(rows.limit(9), 9, n_trees=3, max_samples=9).count() == 27
 
 
 def test_average_path_length():
