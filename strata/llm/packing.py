@@ -49,8 +49,17 @@ def _encoders(definition: str):
              if piece not in special}
     fast = tiktoken.Encoding("pieces", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
     exact = Tokenizer.from_str(definition)
-    return (lambda text: fast.encode_to_numpy(text, allowed_special="all"),
-            lambda text: np.array(exact.encode(text, add_special_tokens=False).ids, np.uint32))
+
+    def encode(text: str) -> np.ndarray:
+        return np.array(exact.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    def encode_fast(text: str) -> np.ndarray:
+        try:
+            return fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # its pattern matcher gives up on about a million blanks in a row
+            return encode(text)
+
+    return encode_fast, encode
 
 
 def checksums(ids: np.ndarray, first: int, capacity: int) -> list[int]:

@@ -101,3 +101,11 @@ def test_least_squares_keeps_signs():
     x = nonnegative_least_squares(np.array([[1.0, 1, 0], [0, 1, 1], [1, 0, 0]]), np.array([3.0, 5, 1]))
     assert np.allclose(x, [1, 2, 3])
     assert (nonnegative_least_squares(np.eye(2), np.array([-1.0, 2])) == [0, 2]).all()
+
+
+def test_long_runs_of_blanks_are_packed(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    text = "a" + " " * 2_000_000 + "b"
+    ids = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    pieces = pack_documents(spark.createDataFrame([(1, text)], "doc_id long, text string"), path).collect()
+    assert sum(p["length"] for p in pieces) == len(ids) + 1
