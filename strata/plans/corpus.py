@@ -3,20 +3,19 @@
 Documents stay one row each with their ids as arrays; nothing is shuffled per
 character except the distinct-character aggregate (pre-aggregated per document). The
 vocabulary is bounded by the Unicode repertoire, so it is the one thing collected and
-shipped: as a literal map for small alphabets, or as a broadcast table otherwise.
+shipped, as an array constant that is indexed by code point (encoding) or by id (decoding).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import json
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import characters, line_count, normalize_text
-from ..operators.joins import broadcast_if_small
 from ..operators.ordering import bucket_count, prefix_sum, range_bucket, sample_bounds
 
-MAP_LOOKUP_MAX = 512
-
 
 def text_normalize(docs: DataFrame) -> DataFrame:
     return docs.select("doc", normalize_text(F.col("text")).alias("text"))
@@ -36,31 +35,26 @@ def _vocab_rows(vocab: DataFrame) -> list[tuple[str, int]]:
     return [(r["ch"], int(r["id"])) for r in vocab.orderBy("id").collect()]
 
 
+def _constant(values: list, kind: str) -> Column:
+    """An array constant, as one expression however long it is."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")
+
+
 def char_encode(docs: DataFrame, vocab: DataFrame) -> DataFrame:
     """``(doc, n_ids, ids)``; a character outside the vocabulary raises an error."""
-    rows = _vocab_rows(vocab) if vocab.count() <= MAP_LOOKUP_MAX else None
-    if rows is not None:
-        lookup = F.create_map(*[x for ch, i in rows for x in (F.lit(ch), F.lit(i).cast("long"))]) \
-            if rows else F.create_map().cast("map<string,bigint>")
-        ids = F.transform(characters(F.col("text")), lambda c: F.coalesce(
-            F.element_at(lookup, c),
-            F.raise_error(F.concat(F.lit("character not in vocabulary: "), c)).cast("long")))
-        return docs.select("doc", ids.alias("ids")).select("doc", F.size("ids").cast("long").alias("n_ids"), "ids")
-    exploded = docs.select("doc", F.posexplode(characters(F.col("text"))).alias("pos", "ch"))
-    joined = exploded.join(broadcast_if_small(vocab), "ch", "left")
-    checked = joined.withColumn("id", F.coalesce(F.col("id"), F.raise_error(
-        F.concat(F.lit("character not in vocabulary: "), F.col("ch"))).cast("long")))
-    grouped = checked.groupBy("doc").agg(F.array_sort(F.collect_list(F.struct("pos", "id"))).alias("_p"))
-    encoded = grouped.select("doc", F.transform("_p", lambda p: p["id"]).alias("ids"))
-    full = docs.select("doc").join(encoded, "doc", "left").select(
-        "doc", F.coalesce("ids", F.array().cast("array<bigint>")).alias("ids"))
-    return full.select("doc", F.size("ids").cast("long").alias("n_ids"), "ids")
+    rows = _vocab_rows(vocab)
+    by_code_point = [None] * (1 + max((ord(ch) for ch, _ in rows), default=0))
+    for ch, i in rows:
+        by_code_point[ord(ch)] = i
+    lookup = _constant(by_code_point, "bigint")
+    ids = F.transform(characters(F.col("text")), lambda c: F.coalesce(
+        F.get(lookup, F.ascii(c)), F.raise_error(F.concat(F.lit("character not in vocabulary: "), c)).cast("long")))
+    return docs.select("doc", ids.alias("ids")).select("doc", F.size("ids").cast("long").alias("n_ids"), "ids")
 
 
 def char_decode(encoded: DataFrame, vocab: DataFrame) -> DataFrame:
     """Text back from ids, by position in the id-ordered character array."""
-    rows = _vocab_rows(vocab)
-    alphabet = F.array(*[F.lit(ch) for ch, _ in rows]) if rows else F.array().cast("array<string>")
+    alphabet = _constant([ch for ch, _ in _vocab_rows(vocab)], "string")
     text = F.array_join(F.transform("ids", lambda i: F.element_at(alphabet, (i + 1).cast("int"))), "")
     return encoded.select("doc", text.alias("text"))
 
@@ -68,19 +62,22 @@ def char_decode(encoded: DataFrame, vocab: DataFrame) -> DataFrame:
 def token_split(encoded: DataFrame, train_fraction: float = 0.9, n_buckets: int | None = None) -> DataFrame:
     """Lay documents end to end in doc order; the first floor(f * N) ids are train.
 
-    The offset of each document is a bucketed prefix sum over doc order (bounds from a
-    bounded sample of doc names), so no single task sees the whole corpus; the bucket
-    count follows the input's size unless given.
+    Only one document holds the last training id. It is found from the documents' names and lengths, by a
+    bucketed prefix sum, so no ids are shuffled: names before it are train, those after it not.
     """
+    lengths = encoded.select("doc", "n_ids")
     if n_buckets is None:
-        n_buckets = bucket_count(encoded)
-    total = encoded.agg(F.sum("n_ids")).first()[0] or 0
-    cut = int(train_fraction * total) if total else 0
-    bounds = sample_bounds(encoded, "doc", n_buckets)
-    placed = prefix_sum(encoded, ["doc"], "n_ids", "_before", range_bucket(F.col("doc"), bounds))
-    k = F.greatest(F.lit(0), F.least(F.col("n_ids"), F.lit(cut) - F.col("_before"))).cast("int")
-    return placed.select("doc", F.slice("ids", F.lit(1), k).alias("train_ids"),
-                         F.slice("ids", k + 1, F.col("n_ids").cast("int") - k).alias("val_ids"))
+        n_buckets = bucket_count(lengths)
+    total = lengths.agg(F.sum("n_ids")).first()[0] or 0
+    cut = int(train_fraction * total)
+    bounds = sample_bounds(lengths, "doc", n_buckets)
+    placed = prefix_sum(lengths, ["doc"], "n_ids", "_before", range_bucket(F.col("doc"), bounds))
+    at = placed.where((F.col("_before") < cut) & (F.col("_before") + F.col("n_ids") >= cut)).first()
+    name, inside = (at["doc"], cut - at["_before"]) if at else (None, 0)
+    k = (F.lit(0) if name is None else F.when(F.col("doc") < name, F.col("n_ids")).when(F.col("doc") == name, inside)
+         .otherwise(0)).cast("int")
+    return encoded.select("doc", F.slice("ids", F.lit(1), k).alias("train_ids"),
+                          F.slice("ids", k + 1, F.col("n_ids").cast("int") - k).alias("val_ids"))
 
 
 def split_rows(split: DataFrame) -> DataFrame:

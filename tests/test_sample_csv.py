@@ -68,3 +68,11 @@ def test_sink_replaces_earlier_output_and_round_trips(spark):
         return tuple("nan" if isinstance(v, float) and v != v else v for v in r)
 
     assert sorted(map(norm, back.collect()), key=str) == sorted(map(norm, df.collect()), key=str)
+
+
+def test_report_text_reads_back_unchanged(spark, tmp_path):
+    from strata.sinks import read_csv_report, write_csv_report
+    rows = [(1, ""), (2, None), (3, '""'), (4, ' a,"b" c '), (5, "null")]
+    report = spark.createDataFrame(rows, "id long, name string")
+    write_csv_report(report, str(tmp_path / "report"))
+    assert sorted(map(tuple, read_csv_report(spark, str(tmp_path / "report"), report.schema).collect())) == rows
