@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import logging
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..outputs import current_run, job_output, new_run, next_run, write_table
 from ..plans import images as P
 from ..session import materialize, scratch_path
 from ..sources.images import image_dir_scan, image_features
@@ -36,15 +38,27 @@ def class_counts(spark: SparkSession, folder: str) -> DataFrame:
     return P.value_counts(_images(spark, folder))
 
 
-def classify_images(spark: SparkSession, folder: str) -> DataFrame:
-    """Train, save the model, log training accuracy and return per-image predictions."""
+def classify_images(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Train and save a classifier and return its prediction for every picture.
+
+    The table ``report`` at ``out`` tells the training accuracy, the number of pictures and the
+    folder of the saved model; :func:`classifier_report` reads it.
+    """
+    out = out or job_output(spark, folder, "traffic_light_classifier")
     feats = materialize(image_features(_images(spark, folder)).select("path", "label", "features"), "image_features")
-    model = P.train_classifier(feats, scratch_path(spark, "traffic_light_model"))
-    preds = P.predict(model, feats)
-    log.info("training accuracy %.4f", P.accuracy(preds))
+    saved = new_run(spark, os.path.join(out, "models"), next_run(spark, os.path.join(out, "report")))
+    preds = materialize(P.predict(P.train_classifier(feats, saved), feats), "predictions")
+    accuracy = F.avg((F.col("label") == F.col("predicted_label")).cast("double")).alias("training_accuracy")
+    write_table(preds.agg(F.count("*").alias("pictures"), accuracy).withColumn("model", F.lit(saved)),
+                os.path.join(out, "report"))
     return preds
 
 
+def classifier_report(spark: SparkSession, out: str) -> DataFrame:
+    """Pictures, training accuracy and model folder of the last training at ``out``."""
+    return spark.read.parquet(current_run(spark, os.path.join(out, "report")))
+
+
 def cross_validate_images(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out predictions of the classifier; accuracy per fold and overall is written beside them."""
     images = _images(spark, folder).withColumn("fold", P.content_fold(F.col("content"), 5))

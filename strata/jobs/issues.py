@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ..operators.joins import broadcast_if_small
 from ..plans import issues as I
 from ..session import materialize, scratch_path
+from ..outputs import job_output, newest_rows, next_run, write_table
 from ..sinks import write_json_lines
 from ..sources.issues import flatten_pages, issue_union, quarantined_pages
 from ..tables import read_table
@@ -136,12 +137,10 @@ def generate_issues(spark: SparkSession, folder: str) -> DataFrame:
     return I.issue_generate(_requests(spark, folder))
 
 
-def export_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    """Write create-issue payloads as JSON Lines and return the lines read back."""
+def export_payloads(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write create-issue payloads as JSON Lines at ``out``, replacing earlier ones, and return the lines read back."""
     payloads = I.issue_payload(I.issue_generate(_requests(spark, folder)))
-    path = scratch_path(spark, "issue_payloads")
-    write_json_lines(payloads, path)
-    lines = spark.read.text(path)
+    lines = spark.read.text(write_json_lines(payloads, out or job_output(spark, folder, "issue_payloads")))
     return lines.select(F.get_json_object("value", "$.issue_key").alias("issue_key"),
                         F.concat(F.lit('{"fields":'), F.get_json_object("value", "$.fields"), F.lit("}"))
                         .alias("payload"))
@@ -173,19 +172,20 @@ def issue_link_graph(spark: SparkSession, folder: str) -> DataFrame:
     return I.link_graph(issues, links)
 
 
-def seed_issues(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole seeding job, one report row per batch request (output in a new folder)."""
+def seed_issues(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The whole seeding job, one report row per batch request; its tables are kept at ``out``."""
     return run_issue_seed(spark, read_table(spark, folder, "issue_batches"), read_table(spark, folder, "projects"),
-                          read_table(spark, folder, "workflow_transitions"), scratch_path(spark, "issue_seed"))
+                          read_table(spark, folder, "workflow_transitions"),
+                          out or job_output(spark, folder, "issue_seed"))
 
 
 def run_issue_seed(spark: SparkSession, batches: DataFrame, projects: DataFrame, workflow_table: DataFrame,
                    out: str) -> DataFrame:
     """Validate, resolve, create, link and move for every request; report per request.
 
-    Created issues, links and moves are written below ``out`` partitioned by
-    ``request_id`` with dynamic partition overwrite, so re-running a request replaces
-    its rows instead of creating its issues twice.
+    Created issues, links and moves are kept in tables below ``out``, which
+    :func:`seeded_table` reads. Re-running a request replaces its rows instead of creating
+    its issues twice; a rerun that is rejected leaves them as they are.
     """
     p1 = F.col("in_progress_pct")
     p2 = F.coalesce(F.col("done_pct"), F.lit(I.DEFAULT_DONE_PCT))
@@ -204,14 +204,12 @@ def run_issue_seed(spark: SparkSession, batches: DataFrame, projects: DataFrame,
     workflow = I.transition_resolve(workflow_table)
     moves = materialize(I.status_apply(quotas, workflow), "seed_moves")
 
-    def write(df: DataFrame, name: str) -> None:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("request_id")
-         .parquet(os.path.join(out, name)))
-
-    write(issues, "issues")
-    write(links, "links")
-    write(moves.select("request_id", "issue_key", F.col("status").alias("old_status"), "target_status",
-                       "new_status", "outcome"), "moves")
+    run = next_run(spark, os.path.join(out, "requests"))
+    changes = moves.select("request_id", "issue_key", F.col("status").alias("old_status"), "target_status",
+                           "new_status", "outcome")
+    done_requests = requests.where(F.col("outcome") == "resolved").select("request_id", "project_key")
+    for name, table in (("issues", issues), ("links", links), ("moves", changes), ("requests", done_requests)):
+        write_table(table, os.path.join(out, name), run)  # requests last: only then does the run count
 
     created = issues.groupBy("request_id").agg(F.count(F.lit(1)).alias("created"))
     link_counts = links.groupBy("request_id").agg(
@@ -240,6 +238,11 @@ def run_issue_seed(spark: SparkSession, batches: DataFrame, projects: DataFrame,
         F.coalesce("moved_done", zero).cast("int").alias("moved_done"))
 
 
+def seeded_table(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """``issues``, ``links`` or ``moves`` of all seeding runs at ``out``, each request as last run."""
+    return newest_rows(spark, os.path.join(out, name), "request_id", ledger=os.path.join(out, "requests"))
+
+
 def issue_descriptions(spark: SparkSession, folder: str) -> DataFrame:
     """The rich-text description document of every generated issue, as JSON."""
     generated = I.issue_generate(_requests(spark, folder))

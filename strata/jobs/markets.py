@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..plans import screener as S
+from ..outputs import job_output, write_table
 from ..sinks import write_csv_report, read_csv_report
-from ..session import scratch_path
-from ..sources.panels import joined_panel, melt_panel, panel_ingest
+from ..sources.panels import ISO_MONTHS, joined_panel, melt_panel, panel_ingest, read_panel_csv
 from ..tables import read_table
 
 
@@ -145,17 +145,24 @@ def pickup_score(spark: SparkSession, folder: str) -> DataFrame:
     return _scored(spark, folder).select("region_id", "pickup_score")
 
 
-def screen_markets(spark: SparkSession, folder: str) -> DataFrame:
+def screen_markets(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The full screener report, best pickup score first.
 
-    The report is written as a Parquet table below the checkpoint folder (replacing an
-    earlier one) and the written table is returned.
+    The report is written as a Parquet table at ``out``, where it replaces an earlier one, and
+    the written table is returned.
     """
-    home, rent = _panels(spark, folder)
-    report = S.market_screener(home, rent)
-    path = scratch_path(spark, "market_report")
-    report.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).orderBy(*S.report_order())
+    report = write_table(S.market_screener(*_panels(spark, folder)), out or job_output(spark, folder, "market_report"))
+    return report.orderBy(*S.report_order())
+
+
+def screen_panel_files(spark: SparkSession, home: str, rent: str, out: str, months: str = ISO_MONTHS) -> DataFrame:
+    """Screen two wide CSV panels as vendors publish them and write the report as CSV at ``out``.
+
+    ``months`` matches the headings of month columns. Returns the report read back, best first.
+    """
+    report = S.market_screener(read_panel_csv(spark, home), read_panel_csv(spark, rent), pattern=months)
+    write_csv_report(report, out)
+    return read_csv_report(spark, out, report.schema).orderBy(*S.report_order())
 
 
 def top_markets(spark: SparkSession, folder: str, n: int = 25) -> DataFrame:
@@ -163,11 +170,11 @@ def top_markets(spark: SparkSession, folder: str, n: int = 25) -> DataFrame:
     return S.rank_top_n(S.market_screener(home, rent), n)
 
 
-def export_report_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the report as a headed CSV folder and return the rows read back."""
+def export_report_csv(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the report as headed CSV files at ``out``, replacing earlier ones, and return the rows read back."""
     home, rent = _panels(spark, folder)
     report = S.market_screener(home, rent)
-    path = scratch_path(spark, "market_report_csv")
+    path = out or job_output(spark, folder, "market_report_csv")
     write_csv_report(report, path)
     back = read_csv_report(spark, path, report.schema)
     return back.select("region_id", "region_name", "state_name", "date", "pickup_score",

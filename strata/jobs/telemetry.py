@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..plans import anomaly as A
 from ..plans import forecast as FC
 from ..plans import telemetry as P
+from ..outputs import job_output
 from ..session import materialize, scratch_path
 from ..sinks import read_csv_report, write_csv_report
 from ..streaming import telemetry as stream
@@ -24,10 +25,10 @@ def _trace(spark: SparkSession, folder: str) -> DataFrame:
     return P.clean_trace(_samples(spark, folder))
 
 
-def ingest_trace(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the raw samples into a clean trace table (written, then read back)."""
+def ingest_trace(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Stream the raw samples into the clean trace table at ``out``; later runs add what is new."""
     return stream.ingest_trace(spark, os.path.join(folder, "gps_samples.parquet"),
-                               scratch_path(spark, "telemetry_ingest"))
+                               out or job_output(spark, folder, "telemetry"))
 
 
 def gradient(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,14 +115,13 @@ def synthetic_traces(spark: SparkSession, folder: str) -> DataFrame:
     return generate_trace(counts)
 
 
-def export_samples_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the raw samples as a headed CSV folder and return the rows read back.
+def export_samples_csv(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the raw samples as headed CSV files at ``out`` and return the rows read back.
 
-    The folder is written below the checkpoint folder (replacing earlier output, one
-    part file per task, no index column), and reading it with the sample schema gives
-    the stored rows back, times to the microsecond.
+    The files replace earlier output (one part file per task, no index column), and reading
+    them with the sample schema gives the stored rows back, times to the microsecond.
     """
     samples = _samples(spark, folder)
-    path = scratch_path(spark, "gps_samples_csv")
+    path = out or job_output(spark, folder, "gps_samples_csv")
     write_csv_report(samples, path)
     return read_csv_report(spark, path, samples.schema)

@@ -20,6 +20,7 @@ from ..functions.numbers import clean_number
 from ..operators.joins import broadcast_if_small
 
 MONTH_PATTERN = r"^m_(\d{4})_(\d{2})_(\d{2})$"
+ISO_MONTHS = r"^(\d{4})-(\d{2})-(\d{2})$"  # headings like 2020-01-31
 REGION_KEYS = ("region_id", "region_name", "state_name")
 
 
@@ -169,11 +170,15 @@ def last_month(df: DataFrame, pattern: str = MONTH_PATTERN) -> dt.date:
 def read_panel_csv(spark: SparkSession, path: str, id_types: dict[str, str] | None = None) -> DataFrame:
     """Read a headed wide panel CSV (file or folder).
 
+    Headings in capitals such as ``RegionID`` or ``StateName`` become ``region_id`` and ``state_name``.
     Month cells stay text and are cleaned by the melt (a bad number becomes NULL);
     ``id_types`` casts region columns, by default ``region_id`` and ``size_rank`` to bigint.
     """
     from ..sinks import CSV_OPTIONS
     df = spark.read.options(**CSV_OPTIONS).option("inferSchema", False).csv(path)
+    plain = [re.sub(r"(?<=[a-z])(?=[A-Z])", "_", name).lower() for name in df.columns]
+    if len(set(plain)) == len(plain):
+        df = df.toDF(*plain)
     types = id_types if id_types is not None else {"region_id": "bigint", "size_rank": "bigint"}
     for name, kind in types.items():
         if name in df.columns:

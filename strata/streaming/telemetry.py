@@ -1,15 +1,13 @@
 """Streaming ingest of raw GPS samples.
 
 Samples are read as a file stream with the declared schema. Each micro-batch splits
-impossible clocks into a quarantine table and appends the remaining arrivals to a
-staging table. Writes are keyed by the micro-batch id and replace that batch's folder,
-so a restart from the checkpoint replays a batch without duplicating it; the stream
-itself resumes from its checkpoint without losing files.
-
-Exact repeats are dropped in the stream with ``dropDuplicatesWithinWatermark``
-(state bounded by the watermark on arrival time). Keeping the earliest of several
-re-sends and the per-trip gradient need whole trips, and late blocks arrive hours
-after the rest of a trip, so the final trace is a batch step over the staged arrivals.
+impossible clocks into a quarantine table and adds the remaining arrivals to a staging
+table, as the run with the number of the micro-batch. A restart from the checkpoint
+therefore replays a batch without duplicating it, and no file is lost or read twice.
+
+Keeping the earliest of several re-sends and the per-trip gradient need whole trips, and
+late blocks arrive hours after the rest of a trip. The trace is therefore a batch step over
+the staged arrivals. It rebuilds only the trips that have new ones.
 """
 
 from __future__ import annotations
@@ -19,6 +17,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.joins import broadcast_if_small
+from ..outputs import complete_runs, newest_rows, read_runs, write_table
 from ..plans.telemetry import late_arrivals, with_acceleration
 from ..sources.telemetry import GPS_SCHEMA, clean_samples, valid_clock
 
@@ -30,16 +30,12 @@ def stream_path(path: str) -> str:
     return path
 
 
-def _write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(os.path.join(root, f"batch={batch_id}"))
-
-
 def stage_arrivals(spark: SparkSession, source: str, staging: str, quarantine: str, checkpoint: str,
                    max_files_per_trigger: int | None = None) -> None:
     """Run the ingest stream until every available file is processed.
 
     ``source`` is a Parquet file, folder or glob of raw samples; ``staging`` and
-    ``quarantine`` receive one folder per micro-batch. Every row is kept, however late it
+    ``quarantine`` receive one run per micro-batch. Every row is kept, however late it
     arrives; repeats are dropped when the staged rows are read as a whole.
     """
     reader = spark.readStream.schema(GPS_SCHEMA)
@@ -49,8 +45,8 @@ def stage_arrivals(spark: SparkSession, source: str, staging: str, quarantine: s
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         ok = F.coalesce(valid_clock(), F.lit(False))
-        _write_batch(batch.where(~ok), quarantine, batch_id)
-        _write_batch(batch.where(ok), staging, batch_id)
+        write_table(batch.where(~ok), quarantine, batch_id)
+        write_table(batch.where(ok), staging, batch_id)
 
     query = (raw.writeStream.foreachBatch(handle)
              .option("checkpointLocation", checkpoint)
@@ -59,27 +55,46 @@ def stage_arrivals(spark: SparkSession, source: str, staging: str, quarantine: s
 
 
 def read_staged(spark: SparkSession, staging: str) -> DataFrame:
-    return spark.read.schema(GPS_SCHEMA).parquet(staging)
+    """Every staged arrival, repeats included."""
+    if not complete_runs(spark, staging):
+        return spark.createDataFrame([], GPS_SCHEMA)
+    return read_runs(spark, staging).drop("run")
 
 
-def trace_from_staged(spark: SparkSession, staging: str) -> DataFrame:
+def build_trace(samples: DataFrame) -> DataFrame:
     """The clean trace: earliest arrival per ``(trip_id, ts)`` plus acceleration."""
-    kept = clean_samples(read_staged(spark, staging))
-    return with_acceleration(kept).select(
+    return with_acceleration(clean_samples(samples)).select(
         "vehicle_id", "trip_id", "ts", "latitude", "longitude", "speed_kmh", "acceleration_ms2", "received_at")
 
 
+def update_trace(spark: SparkSession, staging: str, trace: str) -> None:
+    """Rebuild the trips that have arrivals staged since the last update.
+
+    An update has the number of the last micro-batch in it, so the next one goes on from there
+    even where a job stopped between staging and updating.
+    """
+    staged, done = max(complete_runs(spark, staging), default=-1), max(complete_runs(spark, trace), default=-1)
+    if staged <= done:
+        return
+    samples = read_staged(spark, staging)
+    if done >= 0:
+        changed = read_runs(spark, staging, after=done).select(F.col("trip_id").alias("_trip")).distinct()
+        samples = samples.join(broadcast_if_small(changed), F.col("trip_id").eqNullSafe(F.col("_trip")), "left_semi")
+    write_table(build_trace(samples), trace, staged)
+
+
 def ingest_trace(spark: SparkSession, source: str, out_root: str) -> DataFrame:
-    """Stream ``source`` into ``out_root`` and write the final trace table there.
+    """Stream ``source`` into ``out_root`` and return the trace table kept there.
 
-    Re-running with the same ``out_root`` resumes the stream from its checkpoint.
+    Running it again with the same ``out_root`` reads only new files and rebuilds only their trips.
     """
-    staging = os.path.join(out_root, "arrivals")
+    staging, trace = os.path.join(out_root, "arrivals"), os.path.join(out_root, "trace")
     stage_arrivals(spark, source, staging, os.path.join(out_root, "quarantine"),
                    os.path.join(out_root, "_checkpoint"))
-    trace_path = os.path.join(out_root, "trace")
-    trace_from_staged(spark, staging).write.mode("overwrite").parquet(trace_path)
-    return spark.read.parquet(trace_path)
+    update_trace(spark, staging, trace)
+    if not complete_runs(spark, trace):
+        return build_trace(read_staged(spark, staging))
+    return newest_rows(spark, trace, "trip_id")
 
 
 def late_arrival_stream(spark: SparkSession, source: str, out_root: str, late_after_s: float = 60.0) -> DataFrame:

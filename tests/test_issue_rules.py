@@ -153,7 +153,7 @@ def test_large_request_is_generated_in_chunks(spark):
 
 def test_rerunning_a_seed_request_does_not_duplicate_it(spark, sf001, tmp_path):
     import os
-    from strata.jobs.issues import run_issue_seed
+    from strata.jobs.issues import run_issue_seed, seeded_table
     from strata.tables import read_table
     batches = read_table(spark, sf001, "issue_batches")
     projects = read_table(spark, sf001, "projects")
@@ -162,9 +162,14 @@ def test_rerunning_a_seed_request_does_not_duplicate_it(spark, sf001, tmp_path):
     first = {r["request_id"]: r["created"] for r in run_issue_seed(spark, batches, projects, workflow, out).collect()}
     one = batches.where(F.col("request_id") == min(k for k, v in first.items() if v > 0))
     run_issue_seed(spark, one, projects, workflow, out).collect()
-    issues = spark.read.parquet(os.path.join(out, "issues"))
+    issues = seeded_table(spark, out, "issues")
     assert issues.count() == sum(first.values())
     assert issues.select("issue_key").distinct().count() == issues.count()
+    # A run that stopped before it was complete leaves some issues behind, which don't count.
+    issues.limit(3).write.parquet(os.path.join(out, "issues", "run=2", "try=stopped"))
+    assert seeded_table(spark, out, "issues").count() == sum(first.values())
+    run_issue_seed(spark, one.withColumn("issue_count", F.lit(-1)), projects, workflow, out).collect()
+    assert seeded_table(spark, out, "issues").count() == sum(first.values())
 
 
 def test_csv_report_round_trip_and_overwrite(spark, tmp_path):
