@@ -12,13 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.draws import draw_index, hash_order, uniform_draw
 from ..functions.text import strip_outer_whitespace
 from ..operators.joins import broadcast_if_small
-from ..operators.ordering import prefix_sum
 from ..operators.topk import first_k_per_group
 
 TODO, IN_PROGRESS, DONE = "To Do", "In Progress", "Done"
@@ -73,32 +72,48 @@ def project_status_counts(issues: DataFrame, statuses: Sequence[str] = WORKFLOW_
 
 # ---------------------------------------------------------------- lookups
 
-def _substrings(text: Column) -> Column:
-    """Every non-empty substring of ``text`` (distinct)."""
-    return F.array_distinct(F.flatten(F.transform(
-        F.sequence(F.lit(1), F.length(text)),
-        lambda i: F.transform(F.sequence(i, F.length(text)), lambda j: F.substring(text, i, j - i + 1)))))
+# Characters of the substrings that projects are looked up by.
+GRAM = 3
+
+
+def _small_or_merged(df: DataFrame) -> DataFrame:
+    """``df`` to be broadcast if small, or else merged: the other side is larger than Catalyst thinks."""
+    marked = broadcast_if_small(df)
+    return marked if marked is not df else df.hint("merge")
+
+
+def _grams(text: Column, size: Column) -> Column:
+    """The distinct substrings of ``size`` characters (none of a shorter text)."""
+    starts = F.when(F.length(text) >= size, F.sequence(F.lit(1), F.length(text) - size + 1)).otherwise(F.array())
+    return F.array_distinct(F.transform(starts, lambda i: F.substring(text, i, size)))
 
 
 def project_resolve(requests: DataFrame, projects: DataFrame, input_col: str = "project_input") -> DataFrame:
     """Resolve typed project inputs to one key: exact key, exact name, or the only candidate.
 
-    A candidate is a project whose lower-cased key or name contains the input. The
-    containment test is an equi-join against an index of every substring of each
-    project's key and name - a table derived from the small project dimension whose
-    size is checked before it is broadcast - so no nested-loop join is needed.
+    A candidate is a project whose lower-cased key or name contains the input. Projects are
+    indexed by their substrings of up to three characters. Each distinct input is looked up
+    once, by whichever of its own three-character substrings the fewest projects have, and
+    then tested in full.
     """
-    index = projects.select("key", "name", "ord", F.explode(F.array_distinct(F.concat(
-        _substrings(F.lower("key")), _substrings(F.lower("name"))))).alias("_sub"))
+    texts = projects.select("key", "name", "ord", F.lower("key").alias("_k"), F.lower("name").alias("_n"))
+    index = texts.select("*", F.explode(F.array_distinct(F.flatten(F.array(
+        *[F.coalesce(_grams(F.col(text), F.lit(n)), F.array()) for text in ("_k", "_n") for n in (1, 2, GRAM)]))))
+        .alias("_gram"))
     q = requests.select("request_id", F.lower(strip_outer_whitespace(F.col(input_col))).alias("_q"))
-    cands = q.where(F.col("_q").isNotNull() & (F.col("_q") != "")).join(
-        broadcast_if_small(index), F.col("_q") == F.col("_sub"))
-    per = cands.groupBy("request_id").agg(
-        F.min_by("key", F.when(F.lower("key") == F.col("_q"), F.col("ord"))).alias("_by_key"),
-        F.min_by("key", F.when(F.lower("name") == F.col("_q"), F.col("ord"))).alias("_by_name"),
+    inputs = q.where("_q != ''").select("_q").distinct()
+    asked = inputs.select("_q", F.explode(_grams(F.col("_q"), F.least(F.length("_q"), F.lit(GRAM)))).alias("_gram"))
+    common = index.join(_small_or_merged(asked.select("_gram").distinct()), "_gram").groupBy("_gram").count()
+    rarest = asked.join(common, "_gram", "left").groupBy("_q").agg(
+        F.min_by("_gram", F.struct(F.coalesce("count", F.lit(0)), "_gram")).alias("_gram"))
+    cands = index.join(_small_or_merged(rarest), "_gram").where(
+        F.coalesce(F.contains("_k", "_q"), F.lit(False)) | F.coalesce(F.contains("_n", "_q"), F.lit(False)))
+    per = cands.groupBy("_q").agg(
+        F.min_by("key", F.when(F.col("_k") == F.col("_q"), F.col("ord"))).alias("_by_key"),
+        F.min_by("key", F.when(F.col("_n") == F.col("_q"), F.col("ord"))).alias("_by_name"),
         F.count(F.lit(1)).alias("_n"),
         F.array_sort(F.collect_list(F.struct("ord", "key"))).alias("_c"))
-    out = q.join(per, "request_id", "left")
+    out = q.join(per, "_q", "left")
     key = F.coalesce("_by_key", "_by_name", F.when(F.col("_n") == 1, F.col("_c")[0]["key"]))
     outcome = (F.when(key.isNotNull(), F.lit("resolved"))
                .when(F.col("_n") > 1, F.lit("ambiguous")).otherwise(F.lit("not_found")))
@@ -146,29 +161,42 @@ def check_shares(p1: float, p2: float) -> None:
         raise ValueError(f"shares must lie in [0, 1] and sum to at most 1, got {p1} and {p2}")
 
 
+# Bits of the shuffle hash, and those that tell a slice of the histogram.
+HASH_BITS, SLICE_BITS = 52, 16
+
+
 def quota_assign(issues: DataFrame, p1: Column, p2: Column, seed: Column,
                  group_cols: Sequence[str] = (), key: str = "issue_key") -> DataFrame:
     """Shuffle each group's issues by a seeded hash of the key and hand out exact quotas.
 
     The first round_half_even(n * p1) issues get In Progress, the next (up to
-    round_half_even(n * p2), fewer when both exceed n) get Done, the rest NULL. The
-    position in the shuffled order is a bucketed prefix sum over the hash, so a large
-    group is spread over many tasks. ``p1``, ``p2`` and ``seed`` may be columns of
-    ``issues`` (per-group parameters) or literals.
+    round_half_even(n * p2), fewer when both exceed n) get Done, the rest NULL. Issues are
+    never ranked as a whole: a histogram of the hashes tells which two slices the quotas end in,
+    and only these are sorted to find the last issue of each quota. ``p1``, ``p2`` and ``seed``
+    may be columns of ``issues`` (constant within a group) or literals. Keys are unique.
     """
     groups = list(group_cols) or ["_all"]
     staged = issues.withColumn("_h", hash_order(seed, F.lit("quota"), F.col(key)))
     if not group_cols:
         staged = staged.withColumn("_all", F.lit(0))
-    bucket = F.shiftright("_h", 46)
-    placed = prefix_sum(staged, ["_h", key], F.lit(1), "_before", bucket, partition_cols=groups)
-    sizes = staged.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
-    joined = placed.join(broadcast_if_small(sizes), groups)
-    n1, n2 = planned_counts(F.col("_n"), p1, p2)
-    pos = F.col("_before") + 1
-    target = (F.when(pos <= n1, F.lit(IN_PROGRESS))
-              .when(pos <= F.least(F.col("_n"), n1 + n2), F.lit(DONE)))
-    return joined.withColumn("target_status", target).drop("_h", "_before", "_n", "_all")
+    place = F.struct("_h", F.col(key).alias("_key"))
+    sliced = staged.select(*groups, place.alias("_place"), F.shiftright("_h", HASH_BITS - SLICE_BITS).alias("_slice"),
+                           p1.alias("_p1"), p2.alias("_p2"))
+    group = Window.partitionBy(*groups)
+    slices = sliced.groupBy(*groups, "_slice").agg(
+        F.count(F.lit(1)).alias("_size"), F.first("_p1").alias("_p1"), F.first("_p2").alias("_p2")).withColumns({
+            "_upto": F.sum("_size").over(group.orderBy("_slice")), "_all_issues": F.sum("_size").over(group)})
+    n1, n2 = planned_counts(F.col("_all_issues"), F.col("_p1"), F.col("_p2"))
+    slices = slices.select(*groups, "_slice", (F.col("_upto") - F.col("_size")).alias("_before"), "_upto",
+                           n1.alias("_last1"), F.least("_all_issues", n1 + n2).alias("_last2"))
+    ends = slices.where(" or ".join(f"_before < {last} and {last} <= _upto" for last in ("_last1", "_last2")))
+    ranked = (sliced.drop("_p1", "_p2").join(broadcast_if_small(ends), [*groups, "_slice"]).withColumn(
+        "_rank", F.col("_before") + F.row_number().over(Window.partitionBy(*groups, "_slice").orderBy("_place"))))
+    cuts = ranked.groupBy(*groups).agg(*[
+        F.max(F.when(F.col("_rank") == F.col(f"_last{i}"), F.col("_place"))).alias(f"_cut{i}") for i in (1, 2)])
+    target = F.when(place <= F.col("_cut1"), F.lit(IN_PROGRESS)).when(place <= F.col("_cut2"), F.lit(DONE))
+    return (staged.join(broadcast_if_small(cuts), groups, "left").withColumn("target_status", target)
+            .drop("_h", "_cut1", "_cut2", "_all"))
 
 
 def chosen_projects(resolved: DataFrame) -> DataFrame:

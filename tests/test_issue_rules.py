@@ -220,3 +220,33 @@ def test_link_graph_keeps_unlinked_issues(spark):
     got = {r.issue_key: (r.blocks_out, r.blocks_in, r.relates_out, r.relates_in, r.degree)
            for r in I.link_graph(issues, links).collect()}
     assert got == {"A-1": (2, 0, 0, 1, 3), "A-2": (0, 1, 1, 0, 2), "A-3": (0, 1, 0, 0, 1), "B-1": (0, 0, 0, 0, 0)}
+
+
+def test_project_lookup_equals_a_search_of_every_project(spark):
+    # Keys and names made up for the test.
+    projects = [(f"P{i}", f"Team {'ab' * (i % 4)}{i % 7} Übung" if i % 5 else None, i) for i in range(200)]
+    inputs = ["p1", "P19", " team ", "bab3", "x", "übung", "ab", "", None, "team 0 übung", "p1", "zzz9", "P", "m ab"]
+    found = I.project_resolve(spark.createDataFrame(list(enumerate(inputs)), "request_id long, project_input string"),
+                              spark.createDataFrame(projects, "key string, name string, ord int")).collect()
+    assert len(found) == len(inputs)
+    for r in found:
+        q = (inputs[r["request_id"]] or "").strip().lower()
+        near = [(k, n) for k, n, _ in projects if q and (q in k.lower() or q in (n or "").lower())]
+        exact = [k for k, _ in near if k.lower() == q] or [k for k, n in near if (n or "").lower() == q]
+        key = exact[0] if exact else near[0][0] if len(near) == 1 else None
+        assert r["project_key"] == key
+        assert r["candidates"] == ([k for k, _ in near] if near and key is None else None)
+
+
+def test_quotas_follow_the_order_of_the_hash_in_every_group(spark):
+    from strata.functions.draws import hash_order
+    rows = [(g, f"K{g}-{i}", 0.1 * g, 0.5) for g, n in enumerate([1, 2, 700, 3000, 9]) for i in range(n)]
+    issues = spark.createDataFrame(rows, "g long, issue_key string, a double, b double")
+    out = I.quota_assign(issues, F.col("a"), F.col("b"), F.lit(3), group_cols=["g"]).withColumn(
+        "h", hash_order(F.lit(3), F.lit("quota"), F.col("issue_key"))).collect()
+    assert len(out) == len(rows)
+    for g in range(5):
+        part = sorted((r["h"], r["issue_key"], r["target_status"]) for r in out if r["g"] == g)
+        n, first = len(part), round(len(part) * 0.1 * g)
+        second = min(n - first, round(n * 0.5))
+        assert [t for _, _, t in part] == ["In Progress"] * first + ["Done"] * second + [None] * (n - first - second)
