@@ -22,8 +22,10 @@ from ..session import materialize, ship_package
 from ..tables import read_table
 from .ngram_trie import LEAST_CONTEXT, ORDER, SYMBOL_BITS, Trie, log10_of, spelled
 from .repeats import release_shuffles
-from .spans import flat_text, mix
+from .spans import flat_text, mix, slices
 
+# Bytes of text whose n-grams a task holds at once; a longer text is a batch of its own.
+BATCH_BYTES = 8 << 20
 # How many distinct words one task scores.
 WORDS_PER_PART = 400_000
 SMOOTHING = 0.1
@@ -39,7 +41,8 @@ _TEXT_START = np.uint64(0x9E3779B97F4A7C15)
 def _code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row of codes for each document, and a row for each distinct word of the batch."""
     batch_number = TaskContext.get().partitionId() << 24
-    for batch in batches:
+    for batch in (whole.slice(first, last - first) for whole in batches
+                  for first, last in slices(flat_text(whole.column("text"))[1], BATCH_BYTES)):
         words = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(batch.column("text"), "")))
         n = words.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
         flat = words.flatten()
