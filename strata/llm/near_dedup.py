@@ -4,11 +4,19 @@ Rare shingles weigh more than common ones. In a very large group of edits the sh
 itself common, so its weight would shrink until the edits no longer look alike. Texts are
 therefore also sampled and compared without weights.
 
-Texts that share a band of samples are compared, but never all with all. In every bucket a few
-central texts are compared with the others; texts already known to be in one group need no
-further comparison, and a text that was compared with its whole bucket leaves it. Rounds with
-ever more centres go on until no bucket holds two groups, so every pair that shares a bucket
-is either compared or joined through others, unless their sketches differ too much.
+Texts that share a band of samples are in one bucket, where any two might be near copies. They
+are never compared all with all. First each text is compared with one central text of its
+bucket. That leaves buckets whose texts share a passage but are not all alike. There:
+
+- Three texts vote on what is typical: the shingles, with counts, that two of them share.
+- The text that departs least from it is compared with all others. Two near copies whose
+  departures have nothing in common are both near copies of that text too, because the
+  similarity of such a pair depends only on how far each departs.
+- All other near copies share a departure, so texts are dealt into new buckets by their
+  departures, and the steps repeat until no bucket holds two groups. Two near copies differ in
+  a bounded part of their shingles, so a bounded number of the rarest departures is enough.
+
+No pair of a bucket is lost this way, and a round costs two comparisons per text and bucket.
 """
 
 from __future__ import annotations
@@ -25,14 +33,12 @@ from ..session import materialize, ship_package
 from ..tables import read_table
 from .components import connected_components
 from .repeats import BROADCAST_BYTES, pick
-from .spans import signed, text_slices
-from .weighted_minhash import (BANDS, FREQUENCY_ROWS, band_keys, frequency_row, plain_samples, rarity, read_shingles,
-                               similarities, sketches, weighted_samples)
+from .spans import mix, signed, text_slices
+from .weighted_minhash import (BANDS, FREQUENCY_ROWS, Shingles, band_keys, departures, frequency_row, plain_samples,
+                               rarity, read_shingles, similarities, typical_shingles, weighted_samples)
 
 SIMILARITY = 0.8
-# Of the 60 bits of two sketches, on average 6 differ at a similarity of 0.8 and 24 at 0.2. More
-# than 18 differ for one to four in a million pairs at 0.8; such pairs are not compared in full.
-DIFFERENT_BITS = 18
+ROWS_AT_ONCE = 256
 
 
 def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,27 +62,72 @@ def _buckets(shared_idf):
                                 plain_samples(shingles, last - first)):
                     yield pa.RecordBatch.from_arrays([
                         pa.array(signed(band_keys(samples)[some].ravel())),
-                        batch.column("id").take(pa.array(first + np.repeat(some, BANDS))),
-                        pa.array(signed(np.repeat(sketches(samples[some]), BANDS)))], ["bucket", "id", "sketch"])
+                        batch.column("id").take(pa.array(first + np.repeat(some, BANDS)))], ["bucket", "id"])
     return run
 
 
+def _shingles_of(column: pa.Array) -> Shingles:
+    found = [(first, read_shingles(data, offsets)) for first, _, data, offsets in text_slices(column)]
+    return Shingles(np.concatenate([s.text + first for first, s in found]),
+                    *(np.concatenate([s[i] for _, s in found]) for i in (1, 2)))
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, len(batch), ROWS_AT_ONCE):
+            yield batch.slice(at, ROWS_AT_ONCE)
+
+
 def _linked(shared_idf, least: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.slice(at, 256)
-                sides = []
-                for side in ("text_u", "text_v"):
-                    found = [(first, read_shingles(data, offsets))
-                             for first, _, data, offsets in text_slices(part.column(side))]
-                    sides.append(type(found[0][1])(np.concatenate([s.text + first for first, s in found]),
-                                                   *(np.concatenate([s[i] for _, s in found]) for i in (1, 2))))
-                alike = similarities(*sides, shared_idf.value, len(part), plain=True) >= least
-                yield part.select(["u", "v"]).filter(pa.array(alike))
+        for part in _parts(batches):
+            sides = (_shingles_of(part.column(side)) for side in ("text_u", "text_v"))
+            alike = similarities(*sides, shared_idf.value, len(part), plain=True) >= least
+            yield part.select(["u", "v"]).filter(pa.array(alike))
+    return run
+
+
+def _lists(owner: np.ndarray, values: np.ndarray, rows: int) -> pa.Array:
+    return pa.ListArray.from_arrays(np.searchsorted(owner, np.arange(rows + 1)).astype(np.int32), values)
+
+
+def _typical(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in _parts(batches):
+        texts = part.column("texts")
+        voters = np.repeat(np.arange(len(part)), texts.value_lengths().to_numpy())
+        found = typical_shingles(_shingles_of(texts.flatten()), voters)
+        yield pa.RecordBatch.from_arrays(
+            [part.column("circle"), _lists(found.text, signed(found.hashes), len(part)),
+             _lists(found.text, found.counts, len(part))], ["circle", "hashes", "counts"])
+
+
+def _placed(shared_idf, least: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _parts(batches):
+            hashes = part.column("hashes")
+            typical = Shingles(np.repeat(np.arange(len(part)), hashes.value_lengths().to_numpy()),
+                               hashes.flatten().to_numpy().view(np.uint64), part.column("counts").flatten().to_numpy())
+            plain, weighted, row, departed = departures(_shingles_of(part.column("text")), typical, shared_idf.value,
+                                                        len(part), least)
+            circle = part.column("circle").to_numpy().view(np.uint64)
+            yield pa.RecordBatch.from_arrays(
+                [*(part.column(c) for c in ("circle", "id", "group")), pa.array(plain), pa.array(weighted),
+                 _lists(row, signed(mix(mix(circle[row]) ^ departed)), len(part))],
+                ["circle", "id", "group", "plain", "weighted", "buckets"])
     return run
 
 
+def _still_open(members: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` holds texts of two groups."""
+    spread = members.groupBy(key).agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a < b")
+    return members.join(spread.select(key), key)
+
+
+def _regrouped(members: DataFrame, groups: DataFrame) -> DataFrame:
+    return (members.drop("group").join(broadcast_if_small(groups, BROADCAST_BYTES), "id", "left")
+            .withColumn("group", F.coalesce("component", "id")).drop("component"))
+
+
 def group_near_copies(docs: DataFrame, least: float = SIMILARITY, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """``id`` and ``class_id``, the least id among a document's direct and indirect near copies.
@@ -84,12 +135,11 @@ def group_near_copies(docs: DataFrame, least: float = SIMILARITY, id_col: str =
     Two texts are near copies when the Jaccard similarity of their five-word shingles, either
     plain or weighted by TF-IDF over all documents, is at least ``least``; equal texts always are,
     empty ones included. Pairs at 0.8 share a bucket with a probability of 0.9996, more similar ones with a
-    higher one; the test of their sketches then loses up to four in a million. One row comes out per row in. A null id is its own class, with a null class id.
+    higher one. One row comes out per row in. A null id is its own class, with a null class id.
     Repeated rows of one document share a class. Other columns are ignored.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    different_bits = DIFFERENT_BITS + round(30 * max(0.0, SIMILARITY - least))
     texts = pick(docs, id_col, text_col)
     marks = texts.select("id", F.md5(F.coalesce("text", F.lit(""))).alias("digest"))
     firsts = materialize(marks.where("id is not null").groupBy("digest").agg(
@@ -106,7 +156,7 @@ def group_near_copies(docs: DataFrame, least: float = SIMILARITY, id_col: str =
     frequencies[table.column("row").to_numpy()] = table.column("n").to_numpy()
     shared_idf = spark.sparkContext.broadcast(rarity(frequencies, firsts.count()))
 
-    bands = materialize(originals.mapInArrow(_buckets(shared_idf), "bucket long, id long, sketch long"), "bands")
+    bands = materialize(originals.mapInArrow(_buckets(shared_idf), "bucket long, id long"), "bands")
     shared = bands.groupBy("bucket").agg(F.min("id").alias("a"), F.max("id").alias("b"), F.count("*").alias("size"))
     members = materialize(bands.join(shared.where("a < b").select("bucket", "size"), "bucket").distinct(), "members")
     # Texts in large buckets are likely centres: most others were edited from them.
@@ -115,31 +165,41 @@ def group_near_copies(docs: DataFrame, least: float = SIMILARITY, id_col: str =
     found = materialize(originals.join(broadcast_if_small(weight.select("id"), BROADCAST_BYTES), "id", "left_semi")
                         .dropDuplicates(["id"]), "candidate-texts")
 
-    links = later.select(F.col("id").alias("u"), F.col("first").alias("v"))
-    groups, centres = connected_components(links), 1
+    left, right = (broadcast_if_small(found.toDF(side, f"text_{side}"), BROADCAST_BYTES) for side in "uv")
+
+    def near_copies(pairs: DataFrame) -> DataFrame:
+        return materialize(pairs.distinct().join(left, "u").join(right, "v")
+                           .mapInArrow(_linked(shared_idf, least), "u long, v long"), "links")
+
+    centres = members.groupBy("bucket").agg(F.max_by("id", F.struct("weight", -F.col("id"))).alias("centre"))
+    others = materialize(members.join(centres, "bucket").where("id != centre").select("bucket", "id", "centre"), "others")
+    groups = connected_components(later.toDF("u", "v").unionByName(
+        near_copies(others.select(F.col("id").alias("u"), F.col("centre").alias("v")))))
+    members = _regrouped(others.drop("centre"), groups)
     while True:
-        grouped = members.join(groups.withColumnRenamed("component", "known"), "id", "left").withColumn(
-            "group", F.coalesce("known", "id")).drop("known")
-        open_buckets = grouped.groupBy("bucket").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a < b")
-        members = materialize(grouped.join(open_buckets.select("bucket"), "bucket"), "open")
+        members = materialize(_still_open(members, "bucket"), "open")
         if members.isEmpty():
             break
-        chosen = materialize(
-            members.groupBy("bucket", F.pmod(F.xxhash64("id"), F.lit(centres)).alias("share"))
-            .agg(F.max_by(F.struct("id", "group", "sketch"), F.struct("weight", -F.col("id"))).alias("c"))
-            .select("bucket", F.col("c.id").alias("centre"), F.col("c.group").alias("centre_group"),
-                    F.col("c.sketch").alias("centre_sketch")), "centres")
-        left, right = (broadcast_if_small(found.toDF(side, f"text_{side}"), BROADCAST_BYTES) for side in "uv")
-        pairs = (members.join(chosen, "bucket").where("group != centre_group")
-                 .where(F.bit_count(F.col("sketch").bitwiseXOR(F.col("centre_sketch"))) <= different_bits)
-                 .select(F.greatest("id", "centre").alias("u"), F.least("id", "centre").alias("v")).distinct())
-        alike = (pairs.join(left, "u").join(right, "v")
-                 .mapInArrow(_linked(shared_idf, least), "u long, v long"))
-        links = materialize(links.unionByName(alike), "links")
-        groups = connected_components(links)
-        members = (members.join(chosen.select("bucket", F.col("centre").alias("id")), ["bucket", "id"], "left_anti")
-                   .select("bucket", "id", "sketch", "weight"))
-        centres *= 16
+        voters = F.array_sort(F.array(*(F.min(F.struct(F.xxhash64("id", F.lit(i)), "id"))["id"] for i in range(3))))
+        chosen = materialize(members.groupBy("bucket").agg(voters.alias("voters"))
+                             .withColumn("circle", F.xxhash64("voters")), "voters")
+        circles = members.join(chosen.select("bucket", "circle"), "bucket").select("circle", "id", "group").distinct()
+        typical = (chosen.dropDuplicates(["circle"]).select("circle", F.explode("voters").alias("id")).join(found, "id")
+                   .groupBy("circle").agg(F.collect_list("text").alias("texts"))  # three texts
+                   .mapInArrow(_typical, "circle long, hashes array<long>, counts array<long>"))
+        placed = materialize(circles.join(found, "id").join(typical, "circle").mapInArrow(
+            _placed(shared_idf, least),
+            "circle long, id long, group long, plain double, weighted double, buckets array<long>"), "placed")
+        middle = placed.groupBy("circle").agg(*(
+            F.min_by(F.struct("id", "group"), F.struct(by, "id")).alias(by) for by in ("plain", "weighted")))
+        placed = placed.select("circle", "id", "group", "buckets").join(middle, "circle")
+        links = near_copies(placed.select("id", "group", F.explode(F.array("plain", "weighted")).alias("centre"))
+                            .where("group != centre.group").select(F.col("id").alias("u"), F.col("centre.id").alias("v")))
+        members = placed.where("id != plain.id and id != weighted.id").select("circle", "id", "group", "buckets")
+        if not links.isEmpty():
+            groups = connected_components(groups.toDF("u", "v").unionByName(links))
+            members = _regrouped(members, groups)
+        members = _still_open(members, "circle").select(F.explode("buckets").alias("bucket"), "id", "group")
     return (texts.select("id").join(broadcast_if_small(groups, BROADCAST_BYTES), "id", "left")
             .select("id", F.coalesce("component", "id").alias("class_id")))
 

@@ -99,12 +99,6 @@ def band_keys(samples: np.ndarray, bands: int = BANDS) -> np.ndarray:
     return key
 
 
-def sketches(samples: np.ndarray) -> np.ndarray:
-    """One bit of each of up to 64 samples; equal samples give equal bits, others do half the time."""
-    bits = mix(samples.copy()) & np.uint64(1)
-    return (bits << np.arange(samples.shape[1], dtype=np.uint64)).sum(axis=1, dtype=np.uint64)
-
-
 def similarities(left: Shingles, right: Shingles, idf: np.ndarray, pairs: int, plain: bool = False) -> np.ndarray:
     """The weighted Jaccard similarity of each pair of texts (0 when neither has words).
 
@@ -123,3 +117,50 @@ def similarities(left: Shingles, right: Shingles, idf: np.ndarray, pairs: int, p
         return weighted
     common = np.bincount(text[both], minlength=pairs)
     return np.maximum(weighted, common / np.maximum(np.bincount(text, minlength=pairs) - common, 1))
+
+
+def typical_shingles(shingles: Shingles, group: np.ndarray) -> Shingles:
+    """What two or more texts of each group share: the second highest count of every shingle.
+
+    ``group`` is the group of each text, ascending; the result has groups for texts.
+    """
+    text = group[shingles.text]
+    order = np.lexsort([-shingles.counts, shingles.hashes, text])
+    text, hashes, counts = text[order], shingles.hashes[order], shingles.counts[order]
+    first = np.r_[True, (text[1:] != text[:-1]) | (hashes[1:] != hashes[:-1])][:len(text)]
+    second = np.flatnonzero(~first[1:] & first[:-1]) + 1
+    return Shingles(text[second], hashes[second], counts[second])
+
+
+def departures(texts: Shingles, typical: Shingles, idf: np.ndarray, n: int,
+               least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """How far each text is from what is typical, and its rarest shingles with another count.
+
+    The distance adds what the text lacks and ``least`` times what it has in addition, first
+    for sets of shingles, then weighted. Two texts that depart in different shingles only are
+    alike when their distances add up to at most ``1 - least`` of what is typical. The last two
+    arrays are texts and shingles. Texts that are alike differ by at most ``1 / least - 1`` of
+    either, so going that far through the departures, rarest first, meets a shared one if any is.
+    """
+    text, hashes = np.r_[texts.text, typical.text], np.r_[texts.hashes, typical.hashes]
+    order = np.lexsort([hashes, text])
+    begin = np.flatnonzero(np.r_[True, (np.diff(text[order]) != 0) | (np.diff(hashes[order]) != 0)][:len(text)])
+    have = np.r_[texts.counts, np.zeros_like(typical.counts)][order]
+    usual = np.r_[np.zeros_like(texts.counts), typical.counts][order]
+    have, usual = (np.add.reduceat(c, begin) if len(begin) else c for c in (have, usual))
+    text, hashes = text[order][begin], hashes[order][begin]
+    weight = idf[frequency_row(hashes)].astype(np.float64)
+    distances, steps, limits = [], [], []
+    for more, size in ((np.sign(have) - np.sign(usual), np.sign(have)), ((have - usual) * weight, have * weight)):
+        distances.append(np.bincount(text, np.where(more > 0, least * more, -more), minlength=n))
+        steps.append(np.abs(more))
+        limits.append(np.bincount(text, size, minlength=n) * (1 / least - 1) * (1 + 1e-9))
+    odd = np.flatnonzero(have != usual)
+    odd = odd[np.lexsort([hashes[odd], -weight[odd], text[odd]])]
+    row = text[odd]
+    near = np.zeros(len(odd), bool)
+    for step, limit in zip(steps, limits):
+        before = np.cumsum(step[odd]) - step[odd]
+        start = before[np.searchsorted(row, row)] if len(row) else before
+        near |= before - start <= limit[row] + 1e-6
+    return *distances, row[near], hashes[odd[near]]
