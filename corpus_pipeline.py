@@ -3,6 +3,10 @@
 Each stage takes ``(spark, docs, folder)`` and works on what the stage before it kept. All but
 the last return the columns of ``documents``. ``folder`` holds the tables of labels and of
 benchmark items.
+
+Documents may have further columns of any name; they travel along unchanged. Repeated rows of one
+document are kept or dropped together. A null text counts as an empty one and stays null. Rows
+with a null id are never copies of others. An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -43,9 +47,16 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Every document, without the strings that an earlier document holds."""
-    cut = remove_repeated_bytes(docs, as_text=True, carry=[c for c in docs.columns if c not in ("doc_id", "text")])
-    kept = cut.withColumnsRenamed({"id": "doc_id", "kept": "text"})
-    return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    # Other columns travel under neutral names, as theirs may be those of the result.
+    others = {c: f"other_{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")}
+    held = docs.select("doc_id", "text", F.isnull("text").alias("no_text"),
+                       *(F.col(f"`{c}`").alias(name) for c, name in others.items()))
+    cut = remove_repeated_bytes(held, as_text=True, carry=["no_text", *others.values()])
+    text = F.when(~F.col("no_text"), F.col("kept"))
+    columns = {c: F.col(name) for c, name in others.items()} | {"doc_id": F.col("id"), "text": text}
+    if "n_chars" in others:
+        columns["n_chars"] = F.coalesce(F.length(text).cast("long"), F.col(others["n_chars"]))
+    return cut.select(*(columns[c].alias(c) for c in docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
