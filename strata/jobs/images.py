@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ..outputs import current_run, job_output, new_run, next_run, write_table
 from ..plans import images as P
 from ..session import materialize, scratch_path
-from ..sources.images import image_dir_scan, image_features
+from ..sources.images import image_dir_scan, image_features, image_pixels, pixel_features
 from ..tables import read_table
 
 log = logging.getLogger(__name__)
@@ -62,8 +62,8 @@ def classifier_report(spark: SparkSession, out: str) -> DataFrame:
 def cross_validate_images(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out predictions of the classifier; accuracy per fold and overall is written beside them."""
     images = _images(spark, folder).withColumn("fold", P.content_fold(F.col("content"), 5))
-    features = materialize(image_features(images).select("path", "label", "fold", "features"), "fold_features")
-    predictions = materialize(P.cross_validate(features), "held_out_predictions")
+    pictures = materialize(image_pixels(images).select("path", "label", "fold", "pixels"), "fold_pixels")
+    predictions = materialize(P.cross_validate(pixel_features(pictures)), "held_out_predictions")
     report = scratch_path(spark, "held_out_accuracy")
     P.fold_accuracy(predictions).coalesce(1).write.json(report)
     log.warning("held-out accuracy per fold: %s", report)

@@ -4,17 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.png import png_info, rgb_features
+from ..functions.arrays import list_array
+from ..functions.png import png_info, rgb_features, rgb_pixels, scaled
 from ..operators.joins import broadcast_if_small
 from ..session import ship_package
 
 INFO_SCHEMA = T.StructType([T.StructField("width", T.IntegerType()), T.StructField("height", T.IntegerType()),
                             T.StructField("channels", T.IntegerType())])
+# Feature rows are a hundred times as large as most rows, so few go to Spark at once.
+PICTURES_PER_BATCH = 64
 
 
 def read_image_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -62,6 +67,41 @@ def undecodable_count(files: DataFrame, root: str = "lights") -> int:
     return staged.where(F.col("width").isNull()).count()
 
 
+def _few_at_a_time(cells: pa.Array) -> Iterator[list[bytes]]:
+    for at in range(0, len(cells), PICTURES_PER_BATCH):
+        yield cells.slice(at, PICTURES_PER_BATCH).to_pylist()
+
+
+def image_pixels(images: DataFrame, size: int = 64) -> DataFrame:
+    """``pixels``: size*size*3 bytes per image (rows, columns, then RGB).
+
+    A table that is read again should hold these and not the features: Spark's Parquet reader
+    loads thousands of rows at once, and an array of doubles takes many times the memory.
+    """
+    ship_package(images.sparkSession)
+
+    @F.arrow_udf(T.BinaryType())
+    def pixels(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for cells in batches:
+            for blobs in _few_at_a_time(cells):
+                yield pa.array([rgb_pixels(b, size).tobytes() for b in blobs], pa.binary())
+
+    return images.withColumn("pixels", pixels(F.col("content")))
+
+
+def pixel_features(pictures: DataFrame) -> DataFrame:
+    """``features`` as in :func:`image_features`, in place of the ``pixels`` they are made of."""
+    ship_package(pictures.sparkSession)
+
+    @F.arrow_udf(T.ArrayType(T.DoubleType()))
+    def features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for cells in batches:
+            for stored in _few_at_a_time(cells):
+                yield list_array([scaled(np.frombuffer(b, np.uint8)) for b in stored])
+
+    return pictures.withColumn("features", features(F.col("pixels"))).drop("pixels")
+
+
 def image_features(images: DataFrame, size: int = 64) -> DataFrame:
     """``features``: size*size*3 values in [0, 1] per image (rows, columns, then RGB)."""
     ship_package(images.sparkSession)

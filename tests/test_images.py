@@ -8,7 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.functions.png import PASSES, SIGNATURE, decode_png
+from strata.jobs import images as jobs
+from strata.jobs.images import cross_validate_images
 from strata.plans.images import content_fold, cross_validate, fold_accuracy
+from strata.session import materialize
 from strata.sources.images import image_dir_scan, image_features
 
 
@@ -85,3 +88,15 @@ def test_one_class_is_predicted_where_only_one_was_seen(spark):
     features = spark.createDataFrame([("a", 1, 0, [0.5]), ("b", 1, 1, [0.5])],
                                      "path string, label int, fold int, features array<double>")
     assert {(r["predicted_label"], r["prob_red"]) for r in cross_validate(features).collect()} == {(1, 1.0)}
+
+
+@pytest.mark.parametrize("job", [cross_validate_images])
+def test_stored_pictures_take_one_byte_a_value(spark, tmp_path, monkeypatch, job):
+    spark.createDataFrame(pictures(20), "path string, content binary").write.parquet(
+        str(tmp_path / "traffic_images.parquet"))
+    stored = []
+    monkeypatch.setattr(jobs, "materialize", lambda df, name: stored.append(df) or materialize(df, name))
+    assert job(spark, str(tmp_path)).count() == 22
+    assert "array<double>" not in {kind for df in stored for _, kind in df.dtypes}
+    row = stored[0].first()
+    assert len(row["pixels"]) == 64 * 64 * 3
