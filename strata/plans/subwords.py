@@ -1,22 +1,28 @@
 """Subword tokenisation with a tokenizer file the caller supplies.
 
-The tokenizer is loaded once per Python worker (cached by path) inside an
-Arrow-batched iterator pandas UDF, and whole documents are encoded - no truncation
-and no padding.
+The tokenizer is loaded once per Python worker (cached by path) inside an Arrow UDF, and
+whole documents are encoded - no truncation and no padding. Tokens take far more memory than
+their text, so a worker handles a few documents of an Arrow batch at a time and hands their
+tokens over before the next ones.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.arrays import list_array, parts
 from ..session import ship_package
 
 _CACHE: dict[str, object] = {}
+PART_BYTES = 1 << 18  # of text that is encoded together, or one longer document
 
 TOKEN_SCHEMA = T.StructType([
     T.StructField("input_ids", T.ArrayType(T.LongType())),
@@ -36,20 +42,26 @@ def load_tokenizer(path: str):
     return tok
 
 
+def encoded_parts(tok, texts: pa.Array, add_special_tokens: bool = True) -> Iterator[pa.Array]:
+    """The tokens of a few texts at a time, as ``TOKEN_SCHEMA`` rows."""
+    for part in parts(texts, pc.fill_null(pc.binary_length(texts), 0).to_numpy(), PART_BYTES):
+        enc = tok.encode_batch_fast(pc.fill_null(part, "").to_pylist(), add_special_tokens=add_special_tokens)
+        yield pa.StructArray.from_arrays([list_array([np.array(e.ids, np.int64) for e in enc]),
+                                          list_array([np.array(e.type_ids, np.int32) for e in enc]),
+                                          list_array([np.array(e.attention_mask, np.int32) for e in enc])],
+                                         TOKEN_SCHEMA.names)
+
+
 def subword_tokenize(docs: DataFrame, tokenizer_path: str, text_col: str = "text",
                      add_special_tokens: bool = True) -> DataFrame:
     """``(doc, input_ids, token_type_ids, attention_mask)`` per document."""
     ship_package(docs.sparkSession)
 
-    @F.pandas_udf(TOKEN_SCHEMA)
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf(TOKEN_SCHEMA)
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tok = load_tokenizer(tokenizer_path)
         for texts in batches:
-            enc = tok.encode_batch([t if t is not None else "" for t in texts],
-                                   add_special_tokens=add_special_tokens)
-            yield pd.DataFrame({"input_ids": [e.ids for e in enc],
-                                "token_type_ids": [e.type_ids for e in enc],
-                                "attention_mask": [e.attention_mask for e in enc]})
+            yield from encoded_parts(tok, texts, add_special_tokens)
 
     return docs.select("doc", encode(F.col(text_col)).alias("_t")).select("doc", "_t.*")
 
