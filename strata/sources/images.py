@@ -102,13 +102,19 @@ def pixel_features(pictures: DataFrame) -> DataFrame:
     return pictures.withColumn("features", features(F.col("pixels"))).drop("pixels")
 
 
+def feature_parts(blobs: pa.Array, size: int = 64) -> Iterator[pa.Array]:
+    """The features of a few image files at a time."""
+    for few in _few_at_a_time(blobs):
+        yield list_array([rgb_features(b, size) for b in few])
+
+
 def image_features(images: DataFrame, size: int = 64) -> DataFrame:
     """``features``: size*size*3 values in [0, 1] per image (rows, columns, then RGB)."""
     ship_package(images.sparkSession)
 
-    @F.pandas_udf(T.ArrayType(T.DoubleType()))
-    def features(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf(T.ArrayType(T.DoubleType()))
+    def features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for blobs in batches:
-            yield pd.Series([rgb_features(bytes(b), size).tolist() for b in blobs])
+            yield from feature_parts(blobs, size)
 
     return images.withColumn("features", features(F.col("content")))

@@ -4,15 +4,16 @@ import struct
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from strata.functions.png import PASSES, SIGNATURE, decode_png
+from strata.functions.png import PASSES, SIGNATURE, decode_png, rgb_features
 from strata.jobs import images as jobs
 from strata.jobs.images import cross_validate_images
 from strata.plans.images import content_fold, cross_validate, fold_accuracy
 from strata.session import materialize
-from strata.sources.images import image_dir_scan, image_features
+from strata.sources.images import feature_parts, image_dir_scan, image_features
 
 
 def write_png(samples: np.ndarray, color: int, depth: int, interlaced: bool = False, palette: bytes = b"") -> bytes:
@@ -90,6 +91,13 @@ def test_one_class_is_predicted_where_only_one_was_seen(spark):
     assert {(r["predicted_label"], r["prob_red"]) for r in cross_validate(features).collect()} == {(1, 1.0)}
 
 
+def test_features_of_long_batches_are_handed_over_in_parts():
+    blobs = [content for _, content in pictures(150)]
+    found = list(feature_parts(pa.array(blobs, pa.binary()), 4))
+    assert [len(part) for part in found] == [64, 64, len(blobs) - 128]
+    assert np.array_equal([row for part in found for row in part.to_pylist()], [rgb_features(b, 4) for b in blobs])
+
+
 @pytest.mark.parametrize("job", [cross_validate_images])
 def test_stored_pictures_take_one_byte_a_value(spark, tmp_path, monkeypatch, job):
     spark.createDataFrame(pictures(20), "path string, content binary").write.parquet(
