@@ -45,7 +45,8 @@ def classify_images(spark: SparkSession, folder: str, out: str | None = None) ->
     folder of the saved model; :func:`classifier_report` reads it.
     """
     out = out or job_output(spark, folder, "traffic_light_classifier")
-    feats = materialize(image_features(_images(spark, folder)).select("path", "label", "features"), "image_features")
+    pictures = materialize(image_pixels(_images(spark, folder)).select("path", "label", "pixels"), "image_pixels")
+    feats = pixel_features(pictures)
     saved = new_run(spark, os.path.join(out, "models"), next_run(spark, os.path.join(out, "report")))
     preds = materialize(P.predict(P.train_classifier(feats, saved), feats), "predictions")
     accuracy = F.avg((F.col("label") == F.col("predicted_label")).cast("double")).alias("training_accuracy")

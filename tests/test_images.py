@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.png import PASSES, SIGNATURE, decode_png, rgb_features
 from strata.jobs import images as jobs
-from strata.jobs.images import cross_validate_images
+from strata.jobs.images import classify_images, cross_validate_images
 from strata.plans.images import content_fold, cross_validate, fold_accuracy
 from strata.session import materialize
 from strata.sources.images import feature_parts, image_dir_scan, image_features
@@ -98,7 +98,7 @@ def test_features_of_long_batches_are_handed_over_in_parts():
     assert np.array_equal([row for part in found for row in part.to_pylist()], [rgb_features(b, 4) for b in blobs])
 
 
-@pytest.mark.parametrize("job", [cross_validate_images])
+@pytest.mark.parametrize("job", [cross_validate_images, classify_images])
 def test_stored_pictures_take_one_byte_a_value(spark, tmp_path, monkeypatch, job):
     spark.createDataFrame(pictures(20), "path string, content binary").write.parquet(
         str(tmp_path / "traffic_images.parquet"))
