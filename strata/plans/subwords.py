@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -23,6 +22,7 @@ from ..session import ship_package
 
 _CACHE: dict[str, object] = {}
 PART_BYTES = 1 << 18  # of text that is encoded together, or one longer document
+PART_TOKENS = 1 << 17  # decoded together, or one longer document
 
 TOKEN_SCHEMA = T.StructType([
     T.StructField("input_ids", T.ArrayType(T.LongType())),
@@ -66,15 +66,20 @@ def subword_tokenize(docs: DataFrame, tokenizer_path: str, text_col: str = "text
     return docs.select("doc", encode(F.col(text_col)).alias("_t")).select("doc", "_t.*")
 
 
+def decoded_parts(tok, ids: pa.Array) -> Iterator[pa.Array]:
+    """The texts of a few id lists at a time; null lists give empty texts."""
+    for part in parts(ids, pc.fill_null(pc.list_value_length(ids), 0).to_numpy(), PART_TOKENS):
+        yield pa.array(tok.decode_batch([row or [] for row in part.to_pylist()], skip_special_tokens=True), pa.string())
+
+
 def subword_decode(tokens: DataFrame, tokenizer_path: str, ids_col: str = "input_ids") -> DataFrame:
     """``(doc, text)``: ids back to text with special tokens dropped."""
     ship_package(tokens.sparkSession)
 
-    @F.pandas_udf(T.StringType())
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf(T.StringType())
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tok = load_tokenizer(tokenizer_path)
         for ids in batches:
-            seqs = [list(map(int, s)) if s is not None else [] for s in ids]
-            yield pd.Series(tok.decode_batch(seqs, skip_special_tokens=True))
+            yield from decoded_parts(tok, ids)
 
-    return tokens.select("doc", decode(F.col(ids_col)).alias("text"))
+    return tokens.select("doc", decode(F.col(ids_col).cast("array<bigint>")).alias("text"))
