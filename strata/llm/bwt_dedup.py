@@ -4,8 +4,9 @@ Every window of ``window`` bytes belongs to the smallest hash among its inner gr
 windows always belong to equal grams. Runs of windows of one gram are cut out as pieces, equal
 pieces are folded into one, and the pieces of a gram meet in one task. There the pieces are
 split into shards, each shard gets a transform, and the merge of the transforms tells which
-windows are equal. A gram with too many pieces for that is spread over many tasks, and its
-windows are counted one by one. Grams that stand in one document only never travel.
+windows are equal. A gram whose pieces lie in several tasks is brought together and merged
+afterwards. One with too many pieces for that stays spread over many tasks, and its windows are
+counted one by one. Grams that stand in one document only never travel.
 """
 
 from __future__ import annotations
@@ -32,34 +33,49 @@ SHARD_BYTES = 1 << 16
 MERGE_BYTES = 1 << 18  # small enough for a merge to stay in the processor's cache
 GRAM_BYTES = 1 << 22  # a merge takes up to 50 times the memory of its pieces
 SLICE_BYTES = 1 << 17  # the window arrays of a slice stay in the processor's cache
-_OWNERS = ["anchor", "code", "windows", "low", "high", "firsts", "piece"]
+_OWNERS = ["anchor", "code", "windows", "low", "high", "firsts", "gram_at", "piece"]
+_OWNERS_SCHEMA = ("anchor long, code long, windows int, low long, high long, firsts array<long>, gram_at int, "
+                  "piece binary")
 _PLACE_BITS = 28  # a slice's places; the other bits order grams by hash
 
 
-def _window_grams(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(hash of each gram, windows that fit their document, place of each such window's gram)."""
-    n = len(data)
-    left = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(n)
-    grams = np.full(n, ~np.uint64(0))
-    grams[:max(0, n - GRAM + 1)] = gram_hashes(data, GRAM)
-    low = np.full(n + window, ~np.uint64(0))
-    low[:n] = (grams >> np.uint64(_PLACE_BITS) << np.uint64(_PLACE_BITS)) | np.arange(n, dtype=np.uint64)
+def _window_runs(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+    """(hash of each gram; first window, last window and place of the gram of each run of windows).
+
+    A run is all windows that belong to one gram. Runs come in the order of their places.
+    """
+    if len(data) < window:
+        return np.zeros(0, np.uint64), *(np.zeros(0, np.int64) for _ in range(3))
+    grams = gram_hashes(data, GRAM)
+    low = grams >> np.uint64(_PLACE_BITS)
+    low <<= np.uint64(_PLACE_BITS)
+    low |= np.arange(len(grams), dtype=np.uint64)
     span, width = window - GRAM + 1, 1
     while width < span:
         step = min(width, span - width)
         low = np.minimum(low[:-step], low[step:])
         width += step
-    fits = np.flatnonzero(left >= window)
-    return grams, fits, (low[fits] & np.uint64((1 << _PLACE_BITS) - 1)).astype(np.int64)
+    after = np.maximum(offsets[1:] - window + 1, offsets[:-1])  # from here on, windows leave their document
+    outside = ragged(after, offsets[1:] - after)
+    low[outside[:np.searchsorted(outside, len(low))]] = ~np.uint64(0)
+    edge = np.r_[0, np.flatnonzero(low[1:] != low[:-1]) + 1, len(low)]
+    own = low[edge[:-1]]
+    fits = own != ~np.uint64(0)
+    return (grams, edge[:-1][fits], edge[1:][fits] - 1,
+            (own[fits] & np.uint64((1 << _PLACE_BITS) - 1)).astype(np.int64))
+
+
+def _documents_of(places: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The document of each of the ascending ``places``."""
+    return np.repeat(np.arange(len(offsets) - 1), np.diff(np.searchsorted(places, offsets)))
 
 
 def _anchors(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, _, data, offsets in text_slices(batch.column("text"), SLICE_BYTES):
-                grams, _, own = _window_grams(data, offsets, window)
-                own = own[np.r_[True, own[1:] != own[:-1]]] if len(own) else own
-                doc = np.searchsorted(offsets, own, side="right") - 1
+                grams, _, _, own = _window_runs(data, offsets, window)
+                doc = _documents_of(own, offsets)
                 yield pa.RecordBatch.from_arrays([
                     pa.array(signed(grams[own])), batch.column("id").take(pa.array(first + doc)),
                     pa.array((own - offsets[doc]).astype(np.int32)),
@@ -67,28 +83,30 @@ def _anchors(window: int):
     return run
 
 
-def _pieces(window: int):
+def _pieces(window: int, with_text: bool):
+    """The runs of windows whose gram is shared, as pieces of text or only as places."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             places, at = list_column(batch.column("places"))
             for first, last, data, offsets in text_slices(batch.column("text"), SLICE_BYTES):
-                grams, fits, own = _window_grams(data, offsets, window)
+                grams, begin, end, gram = _window_runs(data, offsets, window)
                 shared = np.zeros(len(data), bool)
                 shared[places[at[first]:at[last]] + np.repeat(offsets[:-1], np.diff(at[first:last + 1]))] = True
-                edge = np.flatnonzero(np.r_[True, own[1:] != own[:-1]]) if len(own) else own
-                begin, end = fits[edge], fits[np.r_[edge[1:], len(own)] - 1] + window if len(own) else own
-                keep = shared[own[edge]]
-                begin, end, gram = begin[keep], end[keep], own[edge][keep]
-                doc = np.searchsorted(offsets, gram, side="right") - 1
-                lengths = end - begin
-                pieces = pa.Array.from_buffers(pa.binary(), len(begin), [
-                    None, pa.py_buffer(np.r_[0, np.cumsum(lengths)].astype(np.int32)),
-                    pa.py_buffer(data[ragged(begin, lengths)])])
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(signed(grams[gram])), pa.array(signed(span_hashes(data, begin, end, lane=1))),
-                    batch.column("id").take(pa.array(first + doc)),
-                    pa.array((begin - offsets[doc]).astype(np.int32)), pa.array((gram - begin).astype(np.int32)), pieces,
-                ], ["anchor", "code", "id", "place", "gram_at", "piece"])
+                keep = shared[gram]
+                begin, end, gram = begin[keep], end[keep] + window, gram[keep]
+                doc = _documents_of(gram, offsets)
+                columns = {"anchor": pa.array(signed(grams[gram])),
+                           "code": pa.array(signed(span_hashes(data, begin, end, lane=1))),
+                           "id": batch.column("id").take(pa.array(first + doc))}
+                if with_text:
+                    lengths = end - begin
+                    columns |= {"gram_at": pa.array((gram - begin).astype(np.int32)),
+                                "piece": pa.Array.from_buffers(pa.binary(), len(begin), [
+                                    None, pa.py_buffer(np.r_[0, np.cumsum(lengths)].astype(np.int32)),
+                                    pa.py_buffer(data[ragged(begin, lengths)])])}
+                else:
+                    columns["place"] = pa.array((begin - offsets[doc]).astype(np.int32))
+                yield pa.RecordBatch.from_pydict(columns)
     return run
 
 
@@ -155,19 +173,21 @@ def _passed_on(table: pa.Table, window: int) -> pa.Table:
     """Pieces that are not merged here, in the columns of those that are."""
     windows = pc.subtract(pc.binary_length(table.column("piece")), window - 1).cast(pa.int32())
     return pa.table([table.column("anchor"), table.column("code"), windows, table.column("first"), table.column("last"),
-                     pa.nulls(len(table), pa.list_(pa.int64())), table.column("piece")], _OWNERS)
+                     pa.nulls(len(table), pa.list_(pa.int64())), table.column("gram_at"), table.column("piece")], _OWNERS)
 
 
-def _merge_pieces(window: int):
+def _merge_pieces(window: int, whole: bool = False):
     """Merge the pieces of each gram, from rows sorted by gram.
 
-    The first and the last gram of the partition may go on in the next one, and a gram may have
-    more than ``GRAM_BYTES`` of pieces. Their pieces are passed on as they are.
+    Unless partitions hold ``whole`` grams, the first and the last gram of the partition may go on
+    in the next one, and a gram may have more than ``GRAM_BYTES`` of pieces. Their pieces are
+    passed on as they are.
     """
     def merged(table: pa.Table) -> Iterator[pa.RecordBatch]:
         if len(table):
             out = _first_owners(table, window)
-            yield pa.RecordBatch.from_arrays([*out.columns, pa.nulls(len(out), pa.binary())], _OWNERS)
+            yield pa.RecordBatch.from_arrays([*out.columns, pa.nulls(len(out), pa.int32()),
+                                              pa.nulls(len(out), pa.binary())], _OWNERS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -181,17 +201,19 @@ def _merge_pieces(window: int):
                 table = pa.Table.from_batches(held)
                 anchor = table.column("anchor").to_numpy()
                 passed = anchor[0] if passed is None else passed
-                skip = int(np.searchsorted(anchor, passed, side="right"))
+                skip = 0 if whole else int(np.searchsorted(anchor, passed, side="right"))
                 done = max(skip, int(np.searchsorted(anchor, anchor[-1])))  # the last gram may go on
                 yield from _passed_on(table.slice(0, skip), window).to_batches()
                 yield from merged(table.slice(skip, done - skip))
                 rest = table.slice(done)
-                if rest.column("piece").nbytes > GRAM_BYTES:
+                if not whole and rest.column("piece").nbytes > GRAM_BYTES:
                     yield from _passed_on(rest, window).to_batches()
                     passed, rest = anchor[-1], rest.slice(len(rest))
                 held, size = rest.to_batches(), 0
         table = pa.Table.from_batches(held) if held else None
-        if table:
+        if table and whole:
+            yield from merged(table)
+        elif table:
             anchor = table.column("anchor").to_numpy()
             skip = int(np.searchsorted(anchor, anchor[0] if passed is None else passed, side="right"))
             done = max(skip, int(np.searchsorted(anchor, anchor[-1])))
@@ -201,6 +223,20 @@ def _merge_pieces(window: int):
     return run
 
 
+def _merge_rest(pieces: DataFrame, window: int) -> DataFrame:
+    """What a merge tells about the pieces that the first merge passed on."""
+    large = materialize(pieces.groupBy("anchor").agg(F.sum(F.octet_length("piece")).alias("bytes"))
+                        .where(F.col("bytes") > GRAM_BYTES).select("anchor"), "large-grams")
+    large = broadcast_if_small(large, BROADCAST_BYTES)
+    found = (pieces.join(large, "anchor", "left_anti")
+             .select("anchor", "code", "gram_at", "piece", F.col("low").alias("first"), F.col("high").alias("last"))
+             .repartition("anchor").sortWithinPartitions("anchor")
+             .mapInArrow(_merge_pieces(window, whole=True), _OWNERS_SCHEMA).drop("gram_at", "piece"))
+    if large.isEmpty():
+        return found
+    return found.unionByName(_count_windows(pieces.drop("gram_at").join(large, "anchor", "left_semi"), window))
+
+
 def _count_windows(pieces: DataFrame, window: int) -> DataFrame:
     """What a merge tells about the pieces, from the least id of each single window."""
     windows = pieces.withColumn("at", F.explode(F.sequence(F.lit(1), F.col("windows")))).withColumn(
@@ -285,21 +321,21 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     originals = without(texts, copies)
     places = shared_places(originals.mapInArrow(_anchors(window), PLACES))
     release_shuffles(docs.sparkSession)
-    pieces = (originals.join(broadcast_if_small(places, BROADCAST_BYTES), "id")
-              .mapInArrow(_pieces(window), "anchor long, code long, id long, place int, gram_at int, piece binary"))
-    distinct = pieces.groupBy("anchor", "code", "gram_at", "piece").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    merged = materialize(distinct.repartitionByRange("anchor", "code").sortWithinPartitions("anchor", "code").mapInArrow(
-        _merge_pieces(window),
-        "anchor long, code long, windows int, low long, high long, firsts array<long>, piece binary"), "owners")
+    placed = originals.join(broadcast_if_small(places, BROADCAST_BYTES), "id")
+    distinct = placed.mapInArrow(_pieces(window, with_text=True), "anchor long, code long, id long, gram_at int, piece binary") \
+        .groupBy("anchor", "code", "gram_at", "piece").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    merged = materialize(distinct.repartitionByRange("anchor", "code").sortWithinPartitions("anchor", "code")
+                         .mapInArrow(_merge_pieces(window), _OWNERS_SCHEMA), "owners")
     release_shuffles(docs.sparkSession)
-    owners = merged.where("piece is null").drop("piece").unionByName(
-        _count_windows(merged.where("piece is not null"), window))
+    owners = materialize(merged.where("piece is null").drop("gram_at", "piece").unionByName(
+        _merge_rest(merged.where("piece is not null"), window)), "all-owners")
     span = lambda start, end: F.struct(start.cast("int").alias("start"), end.cast("int").alias("end"))
     offsets = F.filter(F.sequence(F.lit(0), F.col("windows") - 1), lambda i: F.get("firsts", i) < F.col("id"))
     spans = F.when(F.col("high") < F.col("id"),
                    F.array(span(F.col("place"), F.col("place") + F.col("windows") - 1 + window))).otherwise(
         F.transform(offsets, lambda i: span(F.col("place") + i, F.col("place") + i + window)))
-    repeated = (pieces.drop("piece", "gram_at").join(owners, ["anchor", "code"]).where("low < id")
+    pieces = placed.mapInArrow(_pieces(window, with_text=False), "anchor long, code long, id long, place int")
+    repeated = (pieces.join(owners, ["anchor", "code"]).where("low < id")
                 .groupBy("id").agg(F.flatten(F.collect_list(spans)).alias("spans"))
                 .mapInArrow(_join_spans, "id long, spans array<struct<start:int,end:int>>")
                 .withColumn("copy", F.lit(False)))

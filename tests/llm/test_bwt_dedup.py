@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from samples import documents, odd_texts, prose
+from strata.llm import bwt_dedup
 from strata.llm.bwt_dedup import GRAM_BYTES, _merge_pieces, equal_windows, remove_repeated_bytes, repeated_strings
 from strata.llm.bwt_merge import merge, transform
 from strata.tables import read_table
@@ -90,6 +91,22 @@ def test_a_common_footer_after_differing_texts_matches_the_definition(spark):
     assert got == by_hand(enumerate(texts))
 
 
+@pytest.mark.parametrize("gram_bytes, counted", [(GRAM_BYTES, False), (200, True)])
+def test_only_pieces_of_very_large_grams_are_counted_by_windows(spark, monkeypatch, gram_bytes, counted):
+    seen, count = [], bwt_dedup._count_windows
+    monkeypatch.setattr(bwt_dedup, "GRAM_BYTES", gram_bytes)
+    monkeypatch.setattr(bwt_dedup, "_count_windows", lambda pieces, window: (
+        seen.append(pieces.count()), count(pieces, window))[1])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so that grams span tasks
+    texts = [prose(i % 250, 12) + f" {i % 7} All rights reserved by the makers of this page" for i in range(600)]
+    try:
+        got = {r.id: (r.n_bytes, sum(s.length for s in r.removed), len(r.removed), bytes(r.kept))
+               for r in remove_repeated_bytes(documents(spark, texts)).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert got == by_hand(enumerate(texts)) and (sum(seen) > 0) == counted
+
+
 def test_stored_documents_match_the_definition(spark, folder):
     rows = [(r.doc_id, r.text) for r in read_table(spark, folder, "documents").collect()]
     want = {i: (n, gone, runs, hashlib.sha256(kept).hexdigest()) for i, (n, gone, runs, kept) in by_hand(rows).items()}
