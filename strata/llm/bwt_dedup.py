@@ -322,8 +322,9 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     places = shared_places(originals.mapInArrow(_anchors(window), PLACES))
     release_shuffles(docs.sparkSession)
     placed = originals.join(broadcast_if_small(places, BROADCAST_BYTES), "id")
-    distinct = placed.mapInArrow(_pieces(window, with_text=True), "anchor long, code long, id long, gram_at int, piece binary") \
-        .groupBy("anchor", "code", "gram_at", "piece").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    distinct = placed.mapInArrow(
+        _pieces(window, with_text=True), "anchor long, code long, id long, gram_at int, piece binary").groupBy(
+        "anchor", "code", "gram_at", "piece").agg(F.min("id").alias("first"), F.max("id").alias("last"))
     merged = materialize(distinct.repartitionByRange("anchor", "code").sortWithinPartitions("anchor", "code")
                          .mapInArrow(_merge_pieces(window), _OWNERS_SCHEMA), "owners")
     release_shuffles(docs.sparkSession)
