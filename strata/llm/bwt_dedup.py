@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.joins import broadcast_if_small
-from ..session import materialize, ship_package
+from ..session import limit_batches, materialize, ship_package
 from ..tables import read_table
 from .bwt_merge import merge, transform
 from .repeats import (BROADCAST_BYTES, PLACES, covered, later_copies, list_column, pick, ragged, release_shuffles,
@@ -315,6 +315,7 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     if window < GRAM + 8:
         raise ValueError(f"a window needs at least {GRAM + 8} bytes, not {window}")
     ship_package(docs.sparkSession)
+    limit_batches(docs.sparkSession)
     rows = pick(docs, id_col, text_col, carry)
     texts = rows.select("id", "text")
     copies = later_copies(texts)
