@@ -18,6 +18,8 @@ SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 15, 4
 # Document frequencies are kept for hashed shingles, which bounds their table.
 FREQUENCY_ROWS = 1 << 18
+OUTLINE_BITS = (512, 2048)  # for a text's shingles and for their weights
+WEIGHT_UNIT = 4.0
 _DRAWS = 1 << 14
 _SALT = np.uint64(0x9E3779B97F4A7C15)
 
@@ -34,12 +36,13 @@ def read_shingles(data: np.ndarray, offsets: np.ndarray, size: int = SHINGLE_WOR
     """Runs of ``size`` words; a shorter text is one shingle, a text without words has none."""
     starts, ends, first = word_spans(data, offsets)
     words, n = span_hashes(data, starts, ends), np.diff(first)
-    text = np.repeat(np.arange(len(n)), np.where(n > 0, np.maximum(n - size + 1, 1), 0))
-    many = np.bincount(text, minlength=len(n))
+    many = np.where(n > 0, np.maximum(n - size + 1, 1), 0)
+    text = np.repeat(np.arange(len(n)), many)
     begin = first[text] + np.arange(len(text)) - np.repeat(np.cumsum(many) - many, many)
     hashes = span_hashes(words, begin, np.minimum(begin + size, first[text + 1]))
-    order = np.lexsort([hashes, text])
-    text, hashes = text[order], hashes[order]
+    ends = np.cumsum(many)
+    for start, end in zip(ends - many, ends):
+        hashes[start:end].sort()
     new = np.flatnonzero(np.r_[True, (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])]) if len(text) else text
     return Shingles(text[new], hashes[new], np.diff(np.r_[new, len(text)]))
 
@@ -105,14 +108,51 @@ def sketches(samples: np.ndarray) -> np.ndarray:
     return (bits << np.arange(samples.shape[1], dtype=np.uint64)).sum(axis=1, dtype=np.uint64)
 
 
+def outlines(shingles: Shingles, idf: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """(bits, amounts) of each text, once for its set of shingles and once for their weights.
+
+    Each bit is the parity of what falls on it, so two texts differ in about as many bits as they
+    differ in shingles, or in units of weight, until the bits fill up.
+    """
+    units = np.floor(shingles.counts * idf[frequency_row(shingles.hashes)] / WEIGHT_UNIT
+                     + (shingles.hashes & np.uint64(1023)).astype(float) / 1024).astype(np.int64)
+    amounts = np.stack([np.bincount(shingles.text, minlength=texts),
+                        np.bincount(shingles.text, units, minlength=texts)], axis=1).astype(np.float32)
+    many = np.repeat(np.arange(len(units)), units)
+    nth = np.arange(len(many)) - np.repeat(np.cumsum(units) - units, units)
+    bits = []
+    for size, text, places in zip(OUTLINE_BITS, (shingles.text, shingles.text[many]), (
+            shingles.hashes, mix(shingles.hashes[many] + (nth + 1).astype(np.uint64) * _SALT))):
+        place = text * size + (places % np.uint64(size)).astype(np.int64)
+        odd = np.bincount(place, minlength=texts * size) & 1
+        bits.append(np.packbits(odd.astype(bool).reshape(texts, size), axis=1))
+    return np.concatenate(bits, axis=1), amounts
+
+
+def may_be_alike(left: np.ndarray, right: np.ndarray, amounts: np.ndarray, least: float) -> np.ndarray:
+    """Whether texts with these outlines can have a plain or weighted similarity of ``least``.
+
+    ``amounts`` are the sums over both texts. A pair that is alike fails both tests with a
+    probability below one in a million.
+    """
+    size = np.array(OUTLINE_BITS)
+    differ = np.stack([part.sum(axis=1, dtype=np.int64) for part in np.split(
+        np.bitwise_count(left ^ right), [OUTLINE_BITS[0] // 64], axis=1)], axis=1)
+    most = amounts * ((1 - least) / (1 + least))
+    most[:, 1] += 2.5 * np.sqrt(most[:, 1]) + 1  # weights are rounded to units
+    expected = size / 2 * (1 - np.exp(-2 / size * most))
+    spread = np.minimum(most * np.sqrt(2 / size), np.sqrt(size) / 2)
+    return (differ <= np.minimum(most, expected + 5 * spread + 1)).any(axis=1)
+
+
 def similarities(left: Shingles, right: Shingles, idf: np.ndarray, pairs: int, plain: bool = False) -> np.ndarray:
-    """The weighted Jaccard similarity of each pair of texts (0 when neither has words).
+    """The weighted Jaccard similarity of each of up to 65,536 pairs of texts (0 when neither has words).
 
     With ``plain``, the similarity of their sets of shingles where that is higher.
     """
     text = np.r_[left.text, right.text]
     hashes = np.r_[left.hashes, right.hashes]
-    order = np.lexsort([hashes, text])
+    order = np.argsort(text.astype(np.uint64) << np.uint64(48) | hashes >> np.uint64(16))
     counts = np.r_[left.counts, right.counts][order]
     text, hashes = text[order], hashes[order]
     both = np.flatnonzero((text[1:] == text[:-1]) & (hashes[1:] == hashes[:-1])) if len(text) else text

@@ -5,10 +5,12 @@ import numpy as np
 import pyarrow as pa
 
 from samples import documents, odd_texts, prose
+from strata.llm import near_dedup
 from strata.llm.components import connected_components
 from strata.llm.near_dedup import group_near_copies, near_copy_classes
 from strata.llm.spans import flat_text
-from strata.llm.weighted_minhash import (FREQUENCY_ROWS, read_shingles, similarities, weighted_samples)
+from strata.llm.weighted_minhash import (FREQUENCY_ROWS, may_be_alike, outlines, read_shingles, similarities,
+                                         weighted_samples)
 from strata.tables import read_table
 
 
@@ -94,6 +96,34 @@ def test_samples_agree_as_often_as_texts_are_alike():
     assert np.allclose((samples[1:] == samples[0]).mean(axis=1), alike, atol=0.04)
 
 
+def test_outlines_keep_pairs_that_are_alike_and_drop_unlike_ones():
+    base, texts = prose(9, 150).split(), []
+    for i in range(120):  # made-up edits of one text, many of them just less alike than the limit
+        words = list(base)
+        for k in range(1 + i % 5):
+            words[(37 * i + 29 * k) % 150] = f"new{i}x{k}"
+        texts.append(" ".join(words))
+    found = read_shingles(*flat_text(pa.array(texts)))
+    idf = np.random.default_rng(1).uniform(1, 9, FREQUENCY_ROWS).astype(np.float32)
+    bits, amounts = outlines(found, idf, 120)
+    bits = bits.view(np.uint64)
+    u, v = np.triu_indices(120, 1)
+    side = lambda rows: read_shingles(*flat_text(pa.array([texts[i] for i in rows])))
+    likeness = similarities(side(u), side(v), idf, len(u), plain=True)
+    kept = may_be_alike(bits[u], bits[v], amounts[u] + amounts[v], 0.8)
+    assert (likeness >= 0.8).any() and kept[likeness >= 0.8].all()
+    assert (likeness < 0.65).any() and kept[likeness < 0.65].mean() < 0.01
+
+
+def test_pairs_of_a_cut_bucket_are_all_compared(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "CELL_TEXTS", 4)
+    monkeypatch.setattr(near_dedup, "DIFFERENT_BITS", -1)  # no pair is linked through a central text
+    base = prose(8, 300).split()
+    texts = [" ".join([*base[:9 * i], "edited", *base[9 * i + 1:]]) for i in range(30)]
+    got = {r.id: r.class_id for r in group_near_copies(documents(spark, [*texts, prose(3, 300)])).collect()}
+    assert got == {i: 0 for i in range(30)} | {30: 30}
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     rows = [(i, i + 1) for i in range(100, 160)] + [(7, 7), (5, 900), (900, 5)] + [(500, 501 + i) for i in range(50)]
     got = {r.id: r.component for r in connected_components(spark.createDataFrame(rows, "u long, v long")).collect()}
