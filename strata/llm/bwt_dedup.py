@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.joins import broadcast_if_small
-from ..session import limit_batches, materialize, ship_package
+from ..session import gives_back_memory, limit_batches, materialize, ship_package
 from ..tables import read_table
 from .bwt_merge import merge, transform
 from .repeats import (BROADCAST_BYTES, PLACES, covered, later_copies, list_column, pick, ragged, release_shuffles,
@@ -71,6 +71,7 @@ def _documents_of(places: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _anchors(window: int):
+    @gives_back_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, _, data, offsets in text_slices(batch.column("text"), SLICE_BYTES):
@@ -85,6 +86,7 @@ def _anchors(window: int):
 
 def _pieces(window: int, with_text: bool):
     """The runs of windows whose gram is shared, as pieces of text or only as places."""
+    @gives_back_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             places, at = list_column(batch.column("places"))
@@ -189,6 +191,7 @@ def _merge_pieces(window: int, whole: bool = False):
             yield pa.RecordBatch.from_arrays([*out.columns, pa.nulls(len(out), pa.int32()),
                                               pa.nulls(len(out), pa.binary())], _OWNERS)
 
+    @gives_back_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         size, passed = 0, None
@@ -251,6 +254,7 @@ def _count_windows(pieces: DataFrame, window: int) -> DataFrame:
         "anchor", "code", "windows", F.array_min("firsts").alias("low"), F.array_max("firsts").alias("high"), "firsts")
 
 
+@gives_back_memory
 def _join_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document's spans, sorted and with those that touch made one."""
     for batch in batches:
@@ -270,6 +274,7 @@ def _join_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _cut(window: int, as_text: bool):
+    @gives_back_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             copy = batch.column("copy").fill_null(False).to_numpy(zero_copy_only=False)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.joins import broadcast_if_small
-from ..session import limit_batches, materialize, ship_package
+from ..session import gives_back_memory, limit_batches, materialize, ship_package
 from ..tables import read_table
 from .components import connected_components
 from .repeats import BROADCAST_BYTES, pick, ragged, release_shuffles
@@ -36,6 +36,7 @@ CELL_TEXTS = 4096         # about half of the texts that are compared by outline
 PAIRS_AT_ONCE = 1 << 16
 
 
+@gives_back_memory
 def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(FREQUENCY_ROWS, np.int64)
     for batch in batches:
@@ -48,6 +49,7 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _buckets(shared_idf):
+    @gives_back_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, data, offsets in text_slices(batch.column("text")):
@@ -63,6 +65,7 @@ def _buckets(shared_idf):
 
 
 def _linked(shared_idf, least: float):
+    @gives_back_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 256):
@@ -79,6 +82,7 @@ def _linked(shared_idf, least: float):
 
 
 def _outlined(shared_idf):
+    @gives_back_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, data, offsets in text_slices(batch.column("text")):
@@ -105,6 +109,7 @@ def _compared(least: float):
             u, v = ids[left[alike]], ids[right[alike]]
             yield pa.RecordBatch.from_arrays([pa.array(np.maximum(u, v)), pa.array(np.minimum(u, v))], ["u", "v"])
 
+    @gives_back_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in batches:

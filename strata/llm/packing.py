@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.joins import broadcast_if_small
-from ..session import materialize, ship_package
+from ..session import gives_back_memory, limit_batches, materialize, ship_package
 from ..tables import read_table
 from .patterns import plan_packing
 from .repeats import pick
@@ -70,6 +70,7 @@ def checksums(ids: np.ndarray, first: int, capacity: int) -> list[int]:
 
 
 def _encode(definition, capacity: int, end_id: int):
+    @gives_back_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already uses every core
         fast, exact = _encoders(definition.value)
@@ -102,6 +103,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
     """
     spark = docs.sparkSession
     ship_package(spark)
+    limit_batches(spark)
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = spark.sparkContext.broadcast(f.read())
     encoded = materialize(

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.joins import broadcast_if_small
-from ..session import materialize
+from ..session import gives_back_memory, materialize
 
 BROADCAST_BYTES = 48 << 20
 PLACES = "anchor long, id long, place int"
@@ -41,6 +41,7 @@ def without(texts: DataFrame, ids: DataFrame) -> DataFrame:
     return texts.join(broadcast_if_small(ids, BROADCAST_BYTES), "id", "left_anti")
 
 
+@gives_back_memory
 def _in_company(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows whose anchor also occurs under another id, from rows sorted by anchor.
 

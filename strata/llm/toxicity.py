@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import ship_package
+from ..session import gives_back_memory, limit_batches, ship_package
 from ..tables import read_table
 from .recurrent import Weights, text_logits, train
 from .spans import flat_text, text_slices
@@ -57,9 +57,11 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic",
 def toxicity(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
     """The probability, 0 to 1, that a text is toxic. A null or empty text is scored too."""
     ship_package(spark)
+    limit_batches(spark)
     shared = spark.sparkContext.broadcast(tuple(model))
 
     @F.pandas_udf("double")
+    @gives_back_memory
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         weights, known, shift = shared.value
         for batch in batches:
