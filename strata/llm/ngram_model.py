@@ -10,6 +10,7 @@ never saw.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,16 +22,18 @@ from pyspark.sql import functions as F
 from ..session import materialize, ship_package
 from ..tables import read_table
 from .ngram_trie import LEAST_CONTEXT, ORDER, SYMBOL_BITS, Trie, log10_of, spelled
-from .repeats import release_shuffles
-from .spans import flat_text, mix, slices
+from .repeats import list_column, release_shuffles
+from .spans import flat_text, mix, signed, slices, span_hashes
 
 # Bytes of text whose n-grams a task holds at once; a longer text is a batch of its own.
 BATCH_BYTES = 8 << 20
 # How many distinct words one task scores.
 WORDS_PER_PART = 400_000
 SMOOTHING = 0.1
-# How many distinct n-grams of batches one part of the n-gram counts takes in.
+# How many words or n-grams that batches ask for one part of the answers takes in.
 GRAMS_PER_PART = 1_000_000
+# Batches ask for their n-grams in so many turns, by hash, so only a share of them is on disk at once.
+TURNS = 3
 # For each n-gram length from two words on: so many observations speak for the shorter context.
 # Of the weights tried (5 to 2000 and 1 to 2000), these make held-out texts most likely.
 CONTEXT_WEIGHTS = (2000.0, 5.0)
@@ -38,8 +41,20 @@ WORD_ORDER = 1 + len(CONTEXT_WEIGHTS)  # words in the longest n-gram
 _TEXT_START = np.uint64(0x9E3779B97F4A7C15)
 
 
+def _stored(table: pa.RecordBatch) -> bytes:
+    """A table as compressed bytes, which are small on disk and in every shuffle."""
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write(table)
+    return out.getvalue().to_pybytes()
+
+
+def _restored(value: pa.BinaryScalar) -> pa.Table:
+    return pa.ipc.open_stream(value.as_buffer()).read_all()
+
+
 def _code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row of codes for each document, and a row for each distinct word of the batch."""
+    """A row for each batch: its texts as codes, and the distinct words that the codes stand for."""
     batch_number = TaskContext.get().partitionId() << 24
     for batch in (whole.slice(first, last - first) for whole in batches
                   for first, last in slices(flat_text(whole.column("text"))[1], BATCH_BYTES)):
@@ -55,25 +70,32 @@ def _code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         train = batch.column("train").to_numpy(zero_copy_only=False).astype(float)
         counts = np.bincount(codes, train[doc], minlength=end + 1)
         counts[end] = train.sum()
-        offsets = np.searchsorted(doc, np.arange(len(batch) + 1))
-        chunk = lambda size: pa.array(np.full(size, batch_number))
-        yield pa.RecordBatch.from_arrays([
-            chunk(len(batch)), batch.column("id"), batch.column("train"),
-            pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer((4 * offsets).astype(np.int32)),
-                                                            pa.py_buffer(codes)]),
-            *(pa.nulls(len(batch), t) for t in (pa.int32(), pa.string(), pa.int64()))],
-            ["chunk", "id", "train", "codes", "place", "word", "n"])
-        for at in range(0, end + 1, 100_000):
-            part = coded.dictionary.slice(at, 100_000)
-            size = len(part)
-            yield pa.RecordBatch.from_arrays([
-                chunk(size), *(pa.nulls(size, t) for t in (pa.int64(), pa.bool_(), pa.binary())),
-                pa.array(np.arange(at, at + size, dtype=np.int32)), part,
-                pa.array(counts[at:at + size].astype(np.int64))],
-                ["chunk", "id", "train", "codes", "place", "word", "n"])
+        offsets = np.searchsorted(doc, np.arange(len(batch) + 1)).astype(np.int32)
+        texts = pa.RecordBatch.from_arrays([batch.column("id"), batch.column("train"),
+                                            pa.ListArray.from_arrays(pa.array(offsets), pa.array(codes))],
+                                           ["id", "train", "codes"])
+        words = pa.RecordBatch.from_arrays([coded.dictionary, pa.array(counts.astype(np.int64))], ["word", "n"])
+        yield pa.RecordBatch.from_pydict({"batch": [batch_number], "tokens": [len(codes) + len(batch)],
+                                          "distinct": [len(words)], "texts": [_stored(texts)],
+                                          "words": [_stored(words)]})
         batch_number += 1
 
 
+def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct words of each batch, with their counts in training."""
+    for batch in batches:
+        for row in batch.column("words"):
+            yield from _restored(row).to_batches(max_chunksize=100_000)
+
+
+def _keys(words: pa.ChunkedArray) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    data, offsets = flat_text(words)
+    return np.concatenate([np.zeros(0, np.uint64), *(
+        span_hashes(data[offsets[i]:offsets[j]], offsets[i:j] - offsets[i], offsets[i + 1:j + 1] - offsets[i])
+        for i, j in slices(offsets))])
+
+
 def _grams(table: pa.Table) -> pa.Table:
     """The distinct n-grams of one part of the vocabulary, with their counts in training."""
     grams, at = spelled(*flat_text(table.column("word")))
@@ -96,27 +118,27 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _spell(words: pa.Table, answers: pa.Table) -> pa.Table:
-    """The log10 probability that the characters of each word follow one another."""
+    """What it costs that the characters of each word follow one another."""
     grams, at = spelled(*flat_text(words.column("word")))
     known = answers.column("gram").to_numpy()
     order = np.argsort(known)
     cost = answers.column("cost").to_numpy()[order][np.searchsorted(known[order], grams)]
-    return pa.table({"word": words.column("word"), "n": words.column("n"),
-                     "spelling": log10_of(np.add.reduceat(cost.astype(np.int64), at[:-1]))})
+    return pa.table({"key": signed(_keys(words.column("word"))), "n": words.column("n"),
+                     "cost": np.add.reduceat(cost.astype(np.int64), at[:-1])})
 
 
-def _word_grams(docs: pa.Table, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray], list[np.ndarray]]:
+def _word_grams(texts: pa.Table, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray], list[np.ndarray]]:
     """(word of each token, where texts begin, places that end an n-gram, hashes of these n-grams).
 
     The last two have one entry for each length from two words on. The start of a text counts as
     a word, and its end is the last of ``keys``, which holds a hash for each word of the batch.
     """
-    data, offsets = flat_text(docs.column("codes"))
-    begin = offsets // 4 + np.arange(len(offsets))
+    codes, offsets = list_column(texts.column("codes").combine_chunks())
+    begin = offsets + np.arange(len(offsets))
     word = np.full(begin[-1], len(keys) - 1, np.int64)
     inner = np.ones(len(word), bool)
     inner[begin[1:] - 1] = False
-    word[inner] = np.frombuffer(data.tobytes(), np.uint32)
+    word[inner] = codes
     place = np.arange(len(word)) - np.repeat(begin[:-1], np.diff(begin))
     own = keys[word]
     ends, grams, shorter = [], [], own
@@ -130,68 +152,113 @@ def _word_grams(docs: pa.Table, keys: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return word, begin, ends, grams
 
 
-def _by_place(words: pa.Table, name: str) -> np.ndarray:
-    values = words.column(name).to_numpy()
-    out = np.zeros(len(values), values.dtype)
-    out[words.column("place").to_numpy()] = values
-    return out
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers with their highest bytes together, which compress well."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _unpacked(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    size = np.dtype(kind).itemsize
+    return [np.frombuffer(row.as_buffer(), np.uint8).reshape(size, -1).T.copy().view(kind).ravel() for row in column]
+
+
+def _asked(batch: int, part_bits: int, hashes: np.ndarray, **values: np.ndarray) -> pa.RecordBatch:
+    """Sorted hashes, as steps from one to the next, and their values; cut into parts by their first bits."""
+    part = (hashes >> np.uint64(64 - part_bits)).astype(np.int32)
+    at = np.flatnonzero(np.r_[True, part[1:] != part[:-1]][:len(part)])
+    cut = lambda column: pa.array([_packed(v) for v in np.split(column, at[1:])[:len(at)]], pa.binary())
+    steps = np.diff(hashes, prepend=np.uint64(0))
+    steps[at] = hashes[at]
+    return pa.RecordBatch.from_pydict({"batch": np.full(len(at), batch), "part": part[at], "hashes": cut(steps)}
+                                      | {name: cut(column) for name, column in values.items()})
 
 
-def _packed(hashes: np.ndarray) -> bytes:
-    """Sorted hashes as the bytes of their steps, highest bytes together, which compress well."""
-    return np.diff(hashes, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+def _hashes(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """(the hashes of all rows that ``_asked`` made, where the rows after the first begin)."""
+    rows = [np.cumsum(steps, dtype=np.uint64) for steps in _unpacked(table.column("hashes"), np.uint64)]
+    return np.concatenate(rows), np.cumsum([len(r) for r in rows])[:-1]
 
 
-def _unpacked(data: bytes) -> np.ndarray:
-    return np.cumsum(np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel(), dtype=np.uint64)
+def _answers(table: pa.Table, at: np.ndarray, **values: np.ndarray) -> pa.Table:
+    return pa.table({"batch": table.column("batch"), "part": table.column("part")} | {
+        name: pa.array([_packed(v) for v in np.split(column, at)], pa.binary()) for name, column in values.items()})
 
 
-def _ask(part_bits: int):
-    """The distinct word n-grams of a batch in order, cut into parts, with their counts in training."""
-    def run(docs: pa.Table, words: pa.Table) -> pa.Table:
-        _, begin, ends, grams = _word_grams(docs, _by_place(words, "key").view(np.uint64))
-        train = np.repeat(docs.column("train").to_numpy().astype(float), np.diff(begin))
-        grams, code = np.unique(np.concatenate(grams), return_inverse=True)
-        n = np.bincount(code, train[np.concatenate(ends)], minlength=len(grams)).astype(np.float32)
-        part = (grams >> np.uint64(64 - part_bits)).astype(np.int32)
-        at = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
-        cut = lambda values, write: pa.array([write(v) for v in np.split(values, at[1:])], pa.binary())
-        return pa.table({"chunk": pa.array(np.full(len(at), docs.column("chunk")[0].as_py())),
-                         "part": part[at], "grams": cut(grams, _packed), "n": cut(n, np.ndarray.tobytes)})
+def _ask_words(part_bits: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, words in zip(batch.column("batch").to_pylist(), batch.column("words")):
+                yield _asked(number, part_bits, np.sort(_keys(_restored(words).column("word"))))
     return run
 
 
-def _count(table: pa.Table) -> pa.Table:
+def _look_up(asked: pa.Table, words: pa.Table) -> pa.Table:
+    """Count and spelling of each word that the batches ask for, in the order they ask."""
+    hashes, at = _hashes(asked)
+    keys = words.column("key").to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    row = order[np.searchsorted(keys[order], hashes)]
+    return _answers(asked, at, seen=words.column("n").to_numpy()[row], cost=words.column("cost").to_numpy()[row])
+
+
+def _ask_grams(part_bits: int, turn: int):
+    """The distinct word n-grams of each batch that have their turn, with their counts in training."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, texts, words in zip(*(batch.column(c) for c in ("batch", "texts", "words"))):
+                texts = _restored(texts)
+                _, begin, ends, grams = _word_grams(texts, _keys(_restored(words).column("word")))
+                train = np.repeat(texts.column("train").to_numpy().astype(float), np.diff(begin))[np.concatenate(ends)]
+                grams = np.concatenate(grams)
+                due = (grams >> np.uint64(32)) * np.uint64(TURNS) >> np.uint64(32) == turn
+                grams, code = np.unique(grams[due], return_inverse=True)
+                yield _asked(number.as_py(), part_bits, grams, n=np.bincount(code, train[due], len(grams)).astype(np.float32))
+    return run
+
+
+def _count(asked: pa.Table) -> pa.Table:
     """How often training holds each n-gram that the batches ask for, in the order they ask."""
-    grams = np.concatenate([_unpacked(row.as_py()) for row in table.column("grams")])
-    n, offsets = flat_text(table.column("n"))
-    _, code = np.unique(grams, return_inverse=True)
-    counts = np.bincount(code, np.frombuffer(n.tobytes(), np.float32))[code].astype(np.float32)
-    return pa.table({"batch": table.column("chunk"), "part": table.column("part"), "counts": pa.array(
-        [c.tobytes() for c in np.split(counts, offsets[1:-1] // 4)], pa.binary())})
-
-
-def _score_texts(docs: pa.Table, found: pa.Table) -> pa.Table:
-    words = found.filter(pc.is_valid(found.column("place")))
-    answers = found.filter(pc.is_valid(found.column("part"))).sort_by("part")
-    seen, score = _by_place(words, "n").astype(float), _by_place(words, "score") * np.log(10)
-    word, begin, ends, grams = _word_grams(docs, _by_place(words, "key").view(np.uint64))
-    _, code = np.unique(np.concatenate(grams), return_inverse=True)
-    counts = np.frombuffer(flat_text(answers.column("counts"))[0].tobytes(), np.float32)[code].astype(float)
-    chance, shorter = score[word], seen[word]
-    for weight, end, n in zip(CONTEXT_WEIGHTS, ends, np.split(counts, np.cumsum([len(e) for e in ends])[:-1])):
-        context = np.roll(shorter, 1)
-        if len(end) == len(word):
-            context[begin[:-1]] = seen[-1]  # as many texts begin as end
-        with np.errstate(divide="ignore"):
-            chance[end] = (np.logaddexp(np.log(n), np.log(weight) + chance[end])
-                           - np.log(context[end] + weight))
-        shorter = np.zeros(len(word))
-        shorter[end] = n
-    total = lambda values: np.add.reduceat(values, begin[:-1])
-    return pa.table({"id": docs.column("id"), "train": docs.column("train"), "n_tokens": np.diff(begin),
-                     "n_known": total((seen > 0).astype(np.int64)[word]),
-                     "base": total(np.log10(seen + SMOOTHING)[word]), "score": total(chance) / np.log(10)})
+    hashes, at = _hashes(asked)
+    _, code = np.unique(hashes, return_inverse=True)
+    counts = np.bincount(code, np.concatenate(_unpacked(asked.column("n"), np.float32)))
+    return _answers(asked, at, counts=counts[code].astype(np.float32))
+
+
+def _score_texts(distinct: int, tokens: int):
+    """Score the texts of a batch, given the answers to all that it asked."""
+    # A word's frequency is smoothed by its spelling, which counts as much as one observation of
+    # every distinct word. Long unseen words are too unlikely for anything but logarithms.
+    weight = float(max(distinct, 1))
+
+    def run(coded: pa.Table, answers: pa.Table) -> pa.Table:
+        texts, keys = _restored(coded.column("texts")[0]), _keys(_restored(coded.column("words")[0]).column("word"))
+        answers = answers.sort_by([("part", "ascending"), ("turn", "ascending")])
+        found = lambda name, kind: np.concatenate(
+            [np.zeros(0, kind), *_unpacked(answers.column(name).drop_null(), kind)])
+        order = np.argsort(keys)
+        seen, spelling = np.zeros(len(keys)), np.zeros(len(keys))
+        seen[order], spelling[order] = found("seen", np.int64), log10_of(found("cost", np.int64))
+        score = np.where(seen > 0, np.log10(seen + weight * 10.0 ** spelling), np.log10(weight) + spelling)
+        score = (score - np.log10(tokens + weight)) * np.log(10)
+        word, begin, ends, grams = _word_grams(texts, keys)
+        _, code = np.unique(np.concatenate(grams), return_inverse=True)
+        counts = found("counts", np.float32)[code].astype(float)
+        chance, shorter = score[word], seen[word]
+        counts = np.split(counts, np.cumsum([len(e) for e in ends])[:-1])
+        for context_weight, end, n in zip(CONTEXT_WEIGHTS, ends, counts):
+            context = np.roll(shorter, 1)
+            if len(end) == len(word):
+                context[begin[:-1]] = seen[-1]  # as many texts begin as end
+            with np.errstate(divide="ignore"):
+                chance[end] = (np.logaddexp(np.log(n), np.log(context_weight) + chance[end])
+                               - np.log(context[end] + context_weight))
+            shorter = np.zeros(len(word))
+            shorter[end] = n
+        total = lambda values: np.add.reduceat(values, begin[:-1])
+        return pa.table({"id": texts.column("id"), "train": texts.column("train"), "n_tokens": np.diff(begin),
+                         "n_known": total((seen > 0).astype(np.int64)[word]),
+                         "base": total(np.log10(seen + SMOOTHING)[word]), "score": total(chance) / np.log(10)})
+    return run
 
 
 def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -211,9 +278,9 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"),
                         F.coalesce(train, F.lit(False)).alias("train"))
     coded = materialize(texts.mapInArrow(
-        _code, "chunk long, id long, train boolean, codes binary, place int, word string, n long"), "coded")
-    asked = coded.where("word is not null").select("chunk", "place", "word", "n")
-    counted = materialize(asked.groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
+        _code, "batch long, tokens long, distinct long, texts binary, words binary"), "coded")
+    counted = materialize(coded.select("words").mapInArrow(_words, "word string, n long")
+                          .groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
     size = counted.agg(F.count("*").alias("all"), F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"),
                        F.count_if(F.col("n") > 0).alias("distinct")).first()
 
@@ -222,30 +289,31 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     grams = vocabulary.groupBy("part").applyInArrow(_grams, "part int, gram long, n long")
     nearest = F.shiftright("gram", SYMBOL_BITS * (ORDER + 1 - LEAST_CONTEXT))
     answers = grams.repartition(nearest).mapInArrow(_answer, "part int, gram long, cost int")
-    scored = materialize(vocabulary.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(
-        _spell, "word string, n long, spelling double"), "spellings")
-    # A word's frequency is smoothed by its spelling, which counts as much as one observation of
-    # every distinct word. Long unseen words are too unlikely for anything but logarithms.
-    weight = float(max(size["distinct"], 1))
-    mass = F.when(F.col("n") > 0, F.log10(F.col("n") + weight * F.pow(F.lit(10.0), "spelling"))).otherwise(
-        float(np.log10(weight)) + F.col("spelling"))
-    scored = scored.withColumn("score", mass - float(np.log10(size["tokens"] + weight)))
-
-    key = F.xxhash64("word").alias("key")
-    back = (asked.drop("n").join(scored.drop("spelling"), "word")
-            .select(F.col("chunk").alias("batch"), "place", key, "n", "score"))
-    coded_texts = coded.where("codes is not null").select("chunk", "id", "train", "codes")
-    tokens = coded_texts.agg(F.sum(F.length("codes") / 4 + 1)).first()[0] or 0
-    part_bits = max(5, int(tokens * (WORD_ORDER - 1) / GRAMS_PER_PART).bit_length())
+    spellings = materialize(vocabulary.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(
+        _spell, "key long, n long, cost long"), "spellings")
     release_shuffles(spark)
-    answers = materialize(coded_texts.groupBy("chunk")
-                          .cogroup(asked.select(F.col("chunk").alias("batch"), "place", key).groupBy("batch"))
-                          .applyInArrow(_ask(part_bits), "chunk long, part int, grams binary, n binary")
-                          .groupBy("part").applyInArrow(_count, "batch long, part int, counts binary"), "contexts")
+
+    # Batches ask for what they need by hash and get the answers in the same order.
+    asks = coded.agg(F.coalesce(F.sum("distinct"), F.lit(0)).alias("words"),
+                     F.coalesce(F.sum("tokens"), F.lit(0)).alias("tokens")).first()
+    part_bits = max(5, (asks["words"] // GRAMS_PER_PART).bit_length())
+    asked = coded.select("batch", "words").mapInArrow(_ask_words(part_bits), "batch long, part int, hashes binary")
+    by_part = spellings.withColumn("part", F.shiftrightunsigned("key", 64 - part_bits).cast("int"))
+    found = [materialize(asked.groupBy("part").cogroup(by_part.groupBy("part")).applyInArrow(
+        _look_up, "batch long, part int, seen binary, cost binary"), "words")]
+    part_bits = max(5, (asks["tokens"] * (WORD_ORDER - 1) // GRAMS_PER_PART).bit_length())
+    for turn in range(TURNS):
+        release_shuffles(spark)
+        asked = coded.select("batch", "texts", "words").mapInArrow(
+            _ask_grams(part_bits, turn), "batch long, part int, hashes binary, n binary")
+        found.append(materialize(asked.groupBy("part").applyInArrow(_count, "batch long, part int, counts binary"),
+                                 "contexts"))
     release_shuffles(spark)
-    found = (coded_texts.groupBy("chunk")
-             .cogroup(back.unionByName(answers, allowMissingColumns=True).groupBy("batch"))
-             .applyInArrow(_score_texts, "id long, train boolean, n_tokens long, n_known long, base double, score double"))
+    answers = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
+                     (f.withColumn("turn", F.lit(i)) for i, f in enumerate(found)))
+    found = coded.groupBy("batch").cogroup(answers.groupBy("batch")).applyInArrow(
+        _score_texts(size["distinct"], size["tokens"]),
+        "id long, train boolean, n_tokens long, n_known long, base double, score double")
     scale = float(np.log10(size["tokens"] + SMOOTHING * (size["distinct"] + 1)))
     return found.select("id", "train", "n_tokens", "n_known", F.lit(size["tokens"]).cast("long").alias("train_tokens"),
                         (F.col("base") - F.col("n_tokens") * scale).alias("base_score"), "score")

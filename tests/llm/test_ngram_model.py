@@ -4,11 +4,12 @@ from collections import Counter
 from math import isclose, log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from samples import documents, odd_texts
-from strata.llm.ngram_model import CONTEXT_WEIGHTS, score_texts, text_scores
+from strata.llm.ngram_model import CONTEXT_WEIGHTS, TURNS, _ask_grams, _hashes, _stored, score_texts, text_scores
 from strata.llm.ngram_trie import ORDER, SYMBOL_BITS, SYMBOLS, Increasing, Trie, log10_of, spelled
 from strata.tables import read_table
 
@@ -117,3 +118,17 @@ def test_increasing_sequences(n, top):
     place = kept.find(asked, np.zeros(2 * n, int), np.full(2 * n, n))
     assert ((place >= 0) == np.isin(asked, values)).all()
     assert (values[place[place >= 0]] == asked[place >= 0]).all()
+
+
+def test_batches_ask_for_a_share_of_their_ngrams_at_a_time():
+    words = [f"w{i}" for i in range(300)]
+    codes = np.random.default_rng(1).integers(0, 300, 20_000).astype(np.uint32)
+    texts = pa.RecordBatch.from_pydict({"id": [1], "train": [True], "codes": pa.array([codes])})
+    batch = pa.RecordBatch.from_pydict({"batch": [7], "texts": [_stored(texts)], "words": [_stored(
+        pa.RecordBatch.from_pydict({"word": [*words, ""], "n": [1] * 301}))]})
+    asked = [pa.Table.from_batches(_ask_grams(5, turn)(iter([batch]))) for turn in range(TURNS)]
+    hashes = [_hashes(table)[0] for table in asked]
+    tokens = ["<start>", *codes.tolist(), ""]
+    distinct = {tuple(tokens[i:i + n]) for n in (2, 3) for i in range(len(tokens) - n + 1)}
+    assert len(set(np.concatenate(hashes).tolist())) == sum(map(len, hashes)) == len(distinct)
+    assert max(table.nbytes for table in asked) < 0.4 * sum(table.nbytes for table in asked)
