@@ -212,7 +212,8 @@ def _ask_grams(part_bits: int, turn: int):
                 grams = np.concatenate(grams)
                 due = (grams >> np.uint64(32)) * np.uint64(TURNS) >> np.uint64(32) == turn
                 grams, code = np.unique(grams[due], return_inverse=True)
-                yield _asked(number.as_py(), part_bits, grams, n=np.bincount(code, train[due], len(grams)).astype(np.float32))
+                n = np.bincount(code, train[due], len(grams)).astype(np.float32)
+                yield _asked(number.as_py(), part_bits, grams, n=n)
     return run
 
 
